@@ -24,7 +24,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakewatch.functions.grid import grid_id
-from wakewatch.operators.tracks import DEFAULT_CHUNK_SECONDS, run_matches, streak_rows, with_previous
+from wakewatch.operators.tracks import (
+    DEFAULT_CHUNK_SECONDS,
+    map_sorted_groups,
+    run_matches,
+    streak_rows,
+    with_previous,
+)
 from wakewatch.schema import EVENT_COLUMNS, EVENT_SCHEMA
 
 
@@ -256,7 +262,7 @@ def increasing_speed(pos: DataFrame, n: int = 5, chunk_seconds: int = DEFAULT_CH
     rep = _ensure_prepared(pos)
     rows = streak_rows(rep, "mmsi", F.col("speed") > 0, ["id"], chunk_seconds)
     rows = rows.select("mmsi", "_streak", "id", "ts", "grid_id", "lat", "lon", "speed")
-    return rows.groupBy("mmsi", "_streak").applyInPandas(_increasing_in_streak, EVENT_SCHEMA)
+    return map_sorted_groups(rows, ["mmsi", "_streak"], ["ts", "id"], _increasing_in_streak, EVENT_SCHEMA)
 
 
 __all__ = [

@@ -374,3 +374,38 @@ def global_row_numbers(df: DataFrame, key: str, chunk_seconds: int = DEFAULT_CHU
         .withColumn("_g", (F.col("_offset") + F.col("_rn")).cast("long"))
         .drop("_offset", "_rn")
     )
+
+
+def map_sorted_groups(df: DataFrame, keys: list[str], order: list[str], fn, schema: T.StructType) -> DataFrame:
+    """Apply `fn(pandas group) -> pandas rows` to every group of `keys`, groups arriving sorted by `order`.
+
+    Like `groupBy(keys).applyInPandas`, but many groups share one pass over a partition's Arrow batches,
+    which matters when groups are many and small (streaks of a cell or vessel).  One group is buffered at a
+    time, so each group must fit in a Python worker's memory.
+    """
+    names = [f.name for f in schema.fields]
+
+    def run(batches):
+        pending = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            gid = pdf[keys].astype(str).agg("|".join, axis=1) if len(keys) > 1 else pdf[keys[0]].astype(str)
+            change = (gid != gid.shift()).to_numpy()
+            starts = list(change.nonzero()[0]) + [len(pdf)]
+            for a, b in zip(starts[:-1], starts[1:]):
+                part = pdf.iloc[a:b]
+                if pending is not None and a == 0 and str(gid.iloc[0]) == pending[0]:
+                    pending = (pending[0], pd.concat([pending[1], part], ignore_index=True))
+                    continue
+                if pending is not None:
+                    out = fn(pending[1])
+                    if len(out):
+                        yield out[names]
+                pending = (str(gid.iloc[a]), part.reset_index(drop=True))
+        if pending is not None:
+            out = fn(pending[1])
+            if len(out):
+                yield out[names]
+
+    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)

@@ -22,6 +22,7 @@ RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -30,6 +31,9 @@ def build_session(master: str | None = None, app: str = "wakewatch", conf: dict
     b = SparkSession.builder.appName(app)
     if master:
         b = b.master(master)
+        if master.startswith("local"):
+            # In local mode the driver is also the only executor.
+            b = b.config("spark.driver.memory", "8g")
     for k, v in {**RECOMMENDED_CONF, **(conf or {})}.items():
         b = b.config(k, v)
     return b.getOrCreate()
