@@ -1,0 +1,158 @@
+"""Event-time replay of a report stream through the batch detectors.
+
+Reports arrive in arrival order, possibly hours late.  Sequence detectors need each key's reports in
+`(ts, id)` order, so every micro-batch:
+
+1. drops reports more than the allowance D below the largest `ts` seen in earlier batches (they can no
+   longer be placed in order);
+2. adds the rest to a pending buffer and *releases* the buffered reports whose `ts` is at most
+   `max ts seen - D` - no report still to come can sort before them;
+3. runs the batch detectors over the released reports plus each key's *tail* - the trailing reports that
+   fix the detectors' open state (see `tail_rows`) - and keeps the events completed by a released report;
+4. writes the events under `<out>/batch=<id>` and the new buffer, tails and marks as a state version
+   `<state>/v=<id>`.
+
+Micro-batches are replayed by Spark after a failure; every write is keyed by the batch id and overwrites,
+and each batch reads the latest state version older than itself, so a replayed batch produces the same
+files (exactly once).  State lives in tables, not in the driver, and the detectors keep their time-chunked
+plans, so a hot key is still spread over many tasks.  `flush` releases everything when a stream ends.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from wakewatch.schema import POSITION_SCHEMA
+
+Detect = Callable[[DataFrame], DataFrame]
+Tail = Callable[[DataFrame], DataFrame]
+
+_MARK_SCHEMA = T.StructType([T.StructField("max_ts", T.LongType()), T.StructField("release", T.LongType())])
+FLUSH_BATCH = 2**62
+
+
+def _hadoop(spark: SparkSession):
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    return jvm, conf
+
+
+def _versions(spark: SparkSession, state_dir: str) -> list[int]:
+    jvm, conf = _hadoop(spark)
+    p = jvm.org.apache.hadoop.fs.Path(state_dir)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        return []
+    out = []
+    for s in fs.listStatus(p):
+        name = s.getPath().getName()
+        if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{state_dir}/{name}/_COMMITTED")):
+            out.append(int(name[2:]))
+    return sorted(out)
+
+
+def _commit(spark: SparkSession, path: str) -> None:
+    jvm, conf = _hadoop(spark)
+    p = jvm.org.apache.hadoop.fs.Path(f"{path}/_COMMITTED")
+    fs = p.getFileSystem(conf)
+    fs.create(p, True).close()
+
+
+class Replay:
+    """State and output folders of one replayed stream.
+
+    `detect(reports) -> events` runs the batch detectors; `tail(reports) -> reports` keeps, per key, the
+    trailing reports needed to continue them.  Only events completed by a released report are written.
+    `extra` carries one more state table between batches:
+    `extra(events, previous_extra) -> (rows_to_write, new_extra)`.
+    """
+
+    def __init__(self, spark: SparkSession, state_dir: str, out_dir: str, detect: Detect, tail: Tail,
+                 allowance_s: int, row_schema: T.StructType = POSITION_SCHEMA, extra=None,
+                 extra_schema: T.StructType | None = None):
+        self.spark, self.state_dir, self.out_dir = spark, state_dir.rstrip("/"), out_dir.rstrip("/")
+        self.detect, self.tail, self.allowance = detect, tail, int(allowance_s)
+        self.row_schema = row_schema
+        self.extra, self.extra_schema = extra, extra_schema
+
+    # -------------------------------------------------------------------------------------------- state io
+    def _load(self, before: int):
+        vs = [v for v in _versions(self.spark, self.state_dir) if v < before]
+        empty = self.spark.createDataFrame([], self.row_schema)
+        if not vs:
+            extra = self.spark.createDataFrame([], self.extra_schema) if self.extra_schema else None
+            return empty, empty, None, None, extra
+        base = f"{self.state_dir}/v={vs[-1]}"
+        r = self.spark.read
+        mark = r.schema(_MARK_SCHEMA).parquet(f"{base}/mark").first()
+        extra = r.schema(self.extra_schema).parquet(f"{base}/extra") if self.extra_schema else None
+        return (r.schema(self.row_schema).parquet(f"{base}/pending"), r.schema(self.row_schema).parquet(f"{base}/tail"),
+                mark["max_ts"], mark["release"], extra)
+
+    def _save(self, batch_id: int, pending: DataFrame, tail: DataFrame, max_ts, release, extra) -> None:
+        base = f"{self.state_dir}/v={batch_id}"
+        pending.write.mode("overwrite").parquet(f"{base}/pending")
+        tail.write.mode("overwrite").parquet(f"{base}/tail")
+        if extra is not None:
+            extra.write.mode("overwrite").parquet(f"{base}/extra")
+        self.spark.createDataFrame([(max_ts, release)], _MARK_SCHEMA).write.mode("overwrite").parquet(f"{base}/mark")
+        _commit(self.spark, base)
+
+    # ----------------------------------------------------------------------------------------------- steps
+    def process(self, batch: DataFrame, batch_id: int, final: bool = False) -> None:
+        """Handle one micro-batch (see module docstring)."""
+        pending, tail, max_ts, release, extra = self._load(batch_id)
+        new = batch.select(*[f.name for f in self.row_schema.fields])
+        if release is not None:
+            new = new.where(F.col("ts") >= F.lit(release))
+        batch_max = batch.agg(F.max("ts")).first()[0]
+        seen = [v for v in (max_ts, batch_max) if v is not None]
+        max_ts2 = max(seen) if seen else None
+        if final:
+            release2 = 2**62
+        elif max_ts2 is None:
+            release2 = release
+        else:
+            release2 = max_ts2 - self.allowance
+            if release is not None:
+                release2 = max(release2, release)
+        buf = pending.unionByName(new)
+        if release2 is None:
+            released = buf.limit(0)
+            still = buf
+        else:
+            released = buf.where(F.col("ts") <= F.lit(release2))
+            still = buf.where(F.col("ts") > F.lit(release2))
+        # The context is read by every detector: keep it in executor memory for this batch only.
+        ctx = tail.unionByName(released.withColumn("_new", F.lit(True)), allowMissingColumns=True)
+        ctx = ctx.withColumn("_new", F.coalesce(F.col("_new"), F.lit(False))).persist()
+        try:
+            rows = ctx.drop("_new")
+            ids = ctx.where("_new").select(F.col("id").alias("id_end"))
+            events = self.detect(rows).join(ids, "id_end", "left_semi")
+            out_events, extra2 = (events, None) if self.extra is None else self.extra(events, extra)
+            out_events.write.mode("overwrite").parquet(f"{self.out_dir}/batch={batch_id}")
+            self._save(batch_id, still, self.tail(rows), max_ts2, release2, extra2)
+        finally:
+            ctx.unpersist()
+
+    def flush(self) -> None:
+        """Release every buffered report (end of stream) and write the last events."""
+        self.process(self.spark.createDataFrame([], self.row_schema), FLUSH_BATCH, final=True)
+
+    def results(self) -> DataFrame:
+        """Everything written so far (all batches)."""
+        return self.spark.read.parquet(self.out_dir).drop("batch")
+
+    def start(self, stream: DataFrame, checkpoint: str, trigger: dict | None = None):
+        """Start the streaming query; progress is checkpointed at `checkpoint`."""
+        w = stream.writeStream.foreachBatch(lambda df, bid: self.process(df, bid)).option(
+            "checkpointLocation", checkpoint
+        )
+        if trigger:
+            w = w.trigger(**trigger)
+        return w.start()
