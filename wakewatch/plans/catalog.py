@@ -408,6 +408,8 @@ def empty_cargo_vessels(spark, folder, is_empty=None):
 
 
 def vessel_type_inference(spark, folder):
+    """Predicted type group for vessels without a usable static type (features are checkpointed)."""
+    output_dir(spark, "vessel_type_inference")
     return _infer(_pos(spark, folder), _t(spark, folder, "ais_static"), _t(spark, folder, "ship_type_codes"))
 
 

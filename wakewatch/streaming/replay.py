@@ -133,10 +133,13 @@ class Replay:
         try:
             rows = ctx.drop("_new")
             ids = ctx.where("_new").select(F.col("id").alias("id_end"))
-            events = self.detect(rows).join(ids, "id_end", "left_semi")
-            out_events, extra2 = (events, None) if self.extra is None else self.extra(events, extra)
-            out_events.write.mode("overwrite").parquet(f"{self.out_dir}/batch={batch_id}")
-            self._save(batch_id, still, self.tail(rows), max_ts2, release2, extra2)
+            events = self.detect(rows).join(ids, "id_end", "left_semi").persist()
+            try:
+                out_events, extra2 = (events, None) if self.extra is None else self.extra(events, extra)
+                out_events.write.mode("overwrite").parquet(f"{self.out_dir}/batch={batch_id}")
+                self._save(batch_id, still, self.tail(rows), max_ts2, release2, extra2)
+            finally:
+                events.unpersist()
         finally:
             ctx.unpersist()
 
