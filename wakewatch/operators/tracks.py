@@ -184,22 +184,25 @@ def run_matches(
 
     g = with_ghosts(prepared, key, chunk_seconds)
     real = ~F.col("_ghost")
-    g = (
-        g.withColumn("_rn", F.sum(F.when(real, 1).otherwise(0)).over(w.rowsBetween(_UP, 0)))
-        .withColumn("_P", F.sum(F.when(real, F.col("_v")).otherwise(0.0)).over(w.rowsBetween(_UP, 0)))
-        .withColumn("_pb", F.col("_P") - F.col("_v"))
-        .withColumn("prev", F.lag(F.struct(F.col("mmsi"), F.col("_R"))).over(w))
-    )
+    upto = w.rowsBetween(_UP, 0)
+    before = w.rowsBetween(_UP, -1)
+    # Level 1: place in chunk, prefix sums, previous row, first row.
+    g = g.select(
+        "*",
+        F.sum(F.when(real, 1).otherwise(0)).over(upto).alias("_rn"),
+        F.sum(F.when(real, F.col("_v")).otherwise(0.0)).over(upto).alias("_P"),
+        F.lag(F.struct(F.col("mmsi"), F.col("_R"))).over(w).alias("prev"),
+    ).withColumn("_pb", F.col("_P") - F.col("_v"))
     g = g.withColumn("_C", F.coalesce(close, F.lit(False)))
     g = g.withColumn("_cand", real & F.coalesce(F.col("prev._R"), F.lit(False)) & F.col("_C"))
-    g = (
-        g.withColumn("_lnr", F.max(F.when(real & ~F.col("_R"), F.col("_rn"))).over(w.rowsBetween(_UP, -1)))
-        .withColumn("_lnc", F.max(F.when(real & ~F.col("_cand"), F.col("_rn"))).over(w.rowsBetween(_UP, 0)))
-        .withColumn(
-            "_after_nr",
-            F.when(real & (F.col("_rn") >= 2) & ~F.coalesce(F.col("prev._R"), F.lit(True)), _start_struct()),
-        )
-        .withColumn("_first", F.first(F.when(real, _start_struct()), ignorenulls=True).over(w.rowsBetween(_UP, 0)))
+    # Level 2: last breaking row, last non-candidate, the row after a break, the chunk's first row.
+    after_nr = F.when(real & (F.col("_rn") >= 2) & ~F.coalesce(F.col("prev._R"), F.lit(True)), _start_struct())
+    g = g.select(
+        "*",
+        F.max(F.when(real & ~F.col("_R"), F.col("_rn"))).over(before).alias("_lnr"),
+        F.max(F.when(real & ~F.col("_cand"), F.col("_rn"))).over(upto).alias("_lnc"),
+        F.last(after_nr, ignorenulls=True).over(upto).alias("_snr"),
+        F.first(F.when(real, _start_struct()), ignorenulls=True).over(upto).alias("_first"),
     )
     lead_par = (F.col("_rn") - 1) % 2
     in_par = (F.col("_rn") - F.col("_lnc") - 1) % 2 == 0
@@ -208,12 +211,19 @@ def run_matches(
     ).withColumn(
         "_acc_o", F.col("_cand") & F.when(F.col("_lnc").isNotNull(), in_par).otherwise(lead_par == 0)
     )
+    # Level 3: last accepted close before each row, and whether the previous row was one.
+    g = g.select(
+        "*",
+        *[F.max(F.when(F.col(f"_acc_{h}"), F.col("_rn"))).over(before).alias(f"_lacc_{h}") for h in ("n", "o")],
+        *[F.coalesce(F.lag(f"_acc_{h}").over(w), F.lit(False)).alias(f"_pacc_{h}") for h in ("n", "o")],
+    )
+    # Level 4: the row after the last accepted close; then the start of the run each row belongs to.
+    g = g.select(
+        "*",
+        *[F.last(F.when(F.col(f"_pacc_{h}"), _start_struct()), ignorenulls=True).over(upto).alias(f"_sacc_{h}")
+          for h in ("n", "o")],
+    )
     for h in ("n", "o"):
-        g = g.withColumn(f"_lacc_{h}", F.max(F.when(F.col(f"_acc_{h}"), F.col("_rn"))).over(w.rowsBetween(_UP, -1)))
-        g = g.withColumn(f"_after_acc_{h}", F.when(F.coalesce(F.lag(f"_acc_{h}").over(w), F.lit(False)), _start_struct()))
-    g = g.withColumn("_snr", F.last("_after_nr", ignorenulls=True).over(w.rowsBetween(_UP, 0)))
-    for h in ("n", "o"):
-        g = g.withColumn(f"_sacc_{h}", F.last(f"_after_acc_{h}", ignorenulls=True).over(w.rowsBetween(_UP, 0)))
         s_nr = F.col("_lnr") + 1
         s_acc = F.col(f"_lacc_{h}") + 1
         g = g.withColumn(

@@ -23,6 +23,11 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
+def zone_cells(points: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
+    """Distinct cells of a point layer (ports, site centroids): `grid_id`."""
+    return points.select(grid_id(lon, lat).alias("grid_id")).distinct()
+
+
 def port_cells(ports: DataFrame) -> DataFrame:
     """Cells holding at least one port: `grid_id, n_ports`."""
     return ports.groupBy(grid_id("lon", "lat").alias("grid_id")).agg(F.count(F.lit(1)).alias("n_ports"))

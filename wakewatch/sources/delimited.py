@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wakewatch.schema import POSITION_SCHEMA
@@ -21,3 +22,11 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType = POSITI
         .schema(schema)
         .csv(path)
     )
+
+
+def read_points_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Headerless comma-separated points, longitude first; extra columns are ignored."""
+    raw = spark.read.option("header", False).option("mode", "DROPMALFORMED").csv(path)
+    return raw.select(F.col("_c0").cast("double").alias("lon"), F.col("_c1").cast("double").alias("lat")).where(
+        F.col("lon").isNotNull() & F.col("lat").isNotNull()
+    )

@@ -133,13 +133,18 @@ class Replay:
         try:
             rows = ctx.drop("_new")
             ids = ctx.where("_new").select(F.col("id").alias("id_end"))
-            events = self.detect(rows).join(ids, "id_end", "left_semi").persist()
-            try:
-                out_events, extra2 = (events, None) if self.extra is None else self.extra(events, extra)
-                out_events.write.mode("overwrite").parquet(f"{self.out_dir}/batch={batch_id}")
-                self._save(batch_id, still, self.tail(rows), max_ts2, release2, extra2)
-            finally:
-                events.unpersist()
+            events = self.detect(rows).join(ids, "id_end", "left_semi")
+            if self.extra is None:
+                events.write.mode("overwrite").parquet(f"{self.out_dir}/batch={batch_id}")
+                extra2 = None
+            else:
+                # Write the batch's events next to its state and continue from the written table, which
+                # keeps the pairing plans small.
+                ev_path = f"{self.state_dir}/events/batch={batch_id}"
+                events.write.mode("overwrite").parquet(ev_path)
+                out_rows, extra2 = self.extra(self.spark.read.parquet(ev_path), extra)
+                out_rows.write.mode("overwrite").parquet(f"{self.out_dir}/batch={batch_id}")
+            self._save(batch_id, still, self.tail(rows), max_ts2, release2, extra2)
         finally:
             ctx.unpersist()
 
