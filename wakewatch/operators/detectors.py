@@ -202,30 +202,46 @@ def slow_motion(pos: DataFrame, lo: float = 0.5, hi: float = 1.0, n: int = 10,
 # -------------------------------------------------------------------------------------- increasing speed
 
 
+def next_not_above(s: np.ndarray) -> np.ndarray:
+    """For each p, the first k > p with s[k] <= s[p] (len(s) when none), vectorised.
+
+    Range minima over power-of-two blocks let every position jump, from the largest block down, over
+    blocks whose minimum is still above its value (binary lifting): O(n log n) numpy work.
+    """
+    n = len(s)
+    mins = [s.astype(float)]
+    width = 1
+    while width * 2 <= n:
+        prev = mins[-1]
+        nxt = np.full(n, np.inf)
+        nxt[: n - width] = np.minimum(prev[: n - width], prev[width:])
+        mins.append(nxt)
+        width *= 2
+    pos = np.arange(1, n + 1)
+    for lvl in range(len(mins) - 1, -1, -1):
+        step = 1 << lvl
+        ok = pos + step <= n
+        idx = np.where(ok, pos, 0)
+        jump = ok & (mins[lvl][idx] > s)
+        pos = np.where(jump, pos + step, pos)
+    return pos
+
+
 def _increasing_in_streak(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values(["ts", "id"], kind="mergesort").reset_index(drop=True)
     s = pdf["speed"].to_numpy(dtype=float)
     n = len(s)
-    # next_le[i]: first k > i with s[k] <= s[i] (n when none) - a monotonic-stack scan.
-    next_le = np.full(n, n, dtype=np.int64)
-    stack: list[int] = []
-    for k in range(n):
-        while stack and s[k] <= s[stack[-1]]:
-            next_le[stack.pop()] = k
-        stack.append(k)
-    starts, ends = [], []
-    for i in range(n - 5):
-        if not (0 < s[i] < s[i + 1]):
-            continue
-        j = next_le[i + 1]
-        if j - 1 >= i + 5:
-            ks = np.arange(i + 5, j, dtype=np.int64)
-            starts.append(np.full(len(ks), i, dtype=np.int64))
-            ends.append(ks)
-    if not starts:
+    if n < 6:
         return pd.DataFrame({c: pd.Series(dtype=t) for c, t in _EVENT_PD_TYPES.items()})
-    si = np.concatenate(starts)
-    ei = np.concatenate(ends)
+    nle = next_not_above(s)
+    i = np.arange(n - 1)
+    starts = i[(s[i] > 0) & (s[i + 1] > s[i])]
+    stop = nle[starts + 1]  # first later report not above s1
+    count = np.maximum(stop - (starts + 5), 0)
+    si = np.repeat(starts, count)
+    first = np.repeat(starts + 5, count)
+    offs = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+    ei = first + offs
     return pd.DataFrame(
         {
             "event_type": "increasing_speed",

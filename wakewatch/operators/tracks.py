@@ -396,23 +396,25 @@ def map_sorted_groups(df: DataFrame, keys: list[str], order: list[str], fn, sche
     names = [f.name for f in schema.fields]
 
     def run(batches):
-        pending = None
+        pending = None  # (key tuple, rows) of the group still open at the end of the last batch
         for pdf in batches:
             if pdf.empty:
                 continue
-            gid = pdf[keys].astype(str).agg("|".join, axis=1) if len(keys) > 1 else pdf[keys[0]].astype(str)
-            change = (gid != gid.shift()).to_numpy()
+            k = pdf[keys]
+            change = (k != k.shift()).any(axis=1).to_numpy()
+            change[0] = True
             starts = list(change.nonzero()[0]) + [len(pdf)]
             for a, b in zip(starts[:-1], starts[1:]):
                 part = pdf.iloc[a:b]
-                if pending is not None and a == 0 and str(gid.iloc[0]) == pending[0]:
-                    pending = (pending[0], pd.concat([pending[1], part], ignore_index=True))
+                key = tuple(k.iloc[a])
+                if pending is not None and key == pending[0]:
+                    pending = (key, pd.concat([pending[1], part], ignore_index=True))
                     continue
                 if pending is not None:
                     out = fn(pending[1])
                     if len(out):
                         yield out[names]
-                pending = (str(gid.iloc[a]), part.reset_index(drop=True))
+                pending = (key, part.reset_index(drop=True))
         if pending is not None:
             out = fn(pending[1])
             if len(out):
