@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from wakewatch.functions.grid import grid_id
 from wakewatch.operators.tracks import (
     DEFAULT_CHUNK_SECONDS,
+    group_bounds,
     map_sorted_groups,
     run_matches,
     streak_rows,
@@ -227,16 +228,17 @@ def next_not_above(s: np.ndarray) -> np.ndarray:
     return pos
 
 
-def _increasing_in_streak(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values(["ts", "id"], kind="mergesort").reset_index(drop=True)
+def _increasing_in_streaks(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Matches in complete streaks (rows sorted by vessel, streak, ts, id), vectorised across streaks."""
+    _, _, end = group_bounds(pdf, ["mmsi", "_streak"])
     s = pdf["speed"].to_numpy(dtype=float)
     n = len(s)
     if n < 6:
         return pd.DataFrame({c: pd.Series(dtype=t) for c, t in _EVENT_PD_TYPES.items()})
     nle = next_not_above(s)
     i = np.arange(n - 1)
-    starts = i[(s[i] > 0) & (s[i + 1] > s[i])]
-    stop = nle[starts + 1]  # first later report not above s1
+    starts = i[(i + 1 < end[i]) & (s[i] > 0) & (s[i + 1] > s[i])]
+    stop = np.minimum(nle[starts + 1], end[starts])  # first later report not above s1, within the streak
     count = np.maximum(stop - (starts + 5), 0)
     si = np.repeat(starts, count)
     first = np.repeat(starts + 5, count)
@@ -278,7 +280,7 @@ def increasing_speed(pos: DataFrame, n: int = 5, chunk_seconds: int = DEFAULT_CH
     rep = _ensure_prepared(pos)
     rows = streak_rows(rep, "mmsi", F.col("speed") > 0, ["id"], chunk_seconds)
     rows = rows.select("mmsi", "_streak", "id", "ts", "grid_id", "lat", "lon", "speed")
-    return map_sorted_groups(rows, ["mmsi", "_streak"], ["ts", "id"], _increasing_in_streak, EVENT_SCHEMA)
+    return map_sorted_groups(rows, ["mmsi", "_streak"], ["ts", "id"], _increasing_in_streaks, EVENT_SCHEMA)
 
 
 __all__ = [

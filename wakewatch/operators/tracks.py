@@ -387,37 +387,48 @@ def global_row_numbers(df: DataFrame, key: str, chunk_seconds: int = DEFAULT_CHU
 
 
 def map_sorted_groups(df: DataFrame, keys: list[str], order: list[str], fn, schema: T.StructType) -> DataFrame:
-    """Apply `fn(pandas group) -> pandas rows` to every group of `keys`, groups arriving sorted by `order`.
+    """Apply `fn(rows) -> rows` to complete groups of `keys`, rows sorted by `keys` then `order`.
 
-    Like `groupBy(keys).applyInPandas`, but many groups share one pass over a partition's Arrow batches,
-    which matters when groups are many and small (streaks of a cell or vessel).  One group is buffered at a
-    time, so each group must fit in a Python worker's memory.
+    Like `groupBy(keys).applyInPandas`, but `fn` receives many complete groups at once (one Arrow batch's
+    worth), so it can work across groups with vectorised numpy; `group_bounds` gives each row's group.  A
+    group split across batches is held back until it is complete, so each group must fit in a Python
+    worker's memory.
     """
     names = [f.name for f in schema.fields]
 
     def run(batches):
-        pending = None  # (key tuple, rows) of the group still open at the end of the last batch
+        pending = None
         for pdf in batches:
             if pdf.empty:
                 continue
+            if pending is not None and len(pending):
+                pdf = pd.concat([pending, pdf], ignore_index=True)
             k = pdf[keys]
-            change = (k != k.shift()).any(axis=1).to_numpy()
-            change[0] = True
-            starts = list(change.nonzero()[0]) + [len(pdf)]
-            for a, b in zip(starts[:-1], starts[1:]):
-                part = pdf.iloc[a:b]
-                key = tuple(k.iloc[a])
-                if pending is not None and key == pending[0]:
-                    pending = (key, pd.concat([pending[1], part], ignore_index=True))
-                    continue
-                if pending is not None:
-                    out = fn(pending[1])
-                    if len(out):
-                        yield out[names]
-                pending = (key, part.reset_index(drop=True))
-        if pending is not None:
-            out = fn(pending[1])
+            last = k.iloc[-1]
+            in_last = (k == last).all(axis=1).to_numpy()
+            pending = pdf[in_last].reset_index(drop=True)
+            done = pdf[~in_last].reset_index(drop=True)
+            if len(done):
+                out = fn(done)
+                if len(out):
+                    yield out[names]
+        if pending is not None and len(pending):
+            out = fn(pending)
             if len(out):
                 yield out[names]
 
     return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
+
+
+def group_bounds(pdf: pd.DataFrame, keys: list[str]):
+    """For rows sorted by `keys`: (group number, first row index, end row index) of each row's group."""
+    import numpy as np
+
+    n = len(pdf)
+    change = (pdf[keys] != pdf[keys].shift()).any(axis=1).to_numpy()
+    if n:
+        change[0] = True
+    gno = np.cumsum(change) - 1
+    firsts = np.nonzero(change)[0]
+    ends = np.append(firsts[1:], n)
+    return gno, firsts[gno], ends[gno]
