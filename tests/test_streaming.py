@@ -51,5 +51,5 @@ def test_monthly_counts_stream(spark, data_dir, tmp_path):
     stream = spark.readStream.schema(POSITION_SCHEMA).option("recursiveFileLookup", True).parquet(src)
     q = SJ.stream_messages_per_month(stream, str(tmp_path / "out"), str(tmp_path / "ck"), {"availableNow": True})
     q.awaitTermination()
-    got = sorted(tuple(r) for r in spark.read.parquet(str(tmp_path / "out")).collect())
+    got = sorted(tuple(r) for r in SJ.current_monthly_counts(spark, str(tmp_path / "out")).collect())
     assert got == sorted(tuple(r) for r in messages_per_month(pos).collect())

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakewatch.operators.tracks import with_previous
+from wakewatch.session import write_once
 
 CURRENT_COLUMNS = ["mmsi", "static_id", "t", "imonumber", "callsign", "shipname", "shiptype", "draught", "destination"]
 
@@ -115,5 +116,5 @@ def upsert_vessel_static(spark: SparkSession, table_path: str, batch: DataFrame)
         )
     n = int(cur_path.rsplit("v=", 1)[1]) + 1 if cur_path else 1
     out = f"{table_path.rstrip('/')}/v={n:08d}"
-    merged.select(*CURRENT_COLUMNS).write.mode("overwrite").parquet(out)
+    write_once(merged.select(*CURRENT_COLUMNS), out)
     return spark.read.parquet(out)

@@ -443,7 +443,7 @@ def ingest_raw_feed(spark, folder):
     """Raw feed lines parsed to reports; reports and quarantined lines are written as tables."""
     feed = _t(spark, folder, "ais_feed")
     out = output_dir(spark, "ingest_raw_feed")
-    FD.feed_rejects(feed).where(F.col("topic") == FD.RAW_TOPIC).write.mode("overwrite").parquet(f"{out}/quarantine")
+    FD.feed_rejects(feed).where(F.col("topic") == FD.RAW_TOPIC).write.mode("errorifexists").parquet(f"{out}/quarantine")
     return jobs.write_table(FD.ingest_raw(feed), f"{out}/positions")
 
 
@@ -451,7 +451,7 @@ def ingest_gridded_feed(spark, folder):
     """Gridded feed lines parsed to reports; reports and quarantined lines are written as tables."""
     feed = _t(spark, folder, "ais_feed")
     out = output_dir(spark, "ingest_gridded_feed")
-    FD.feed_rejects(feed).where(F.col("topic") == FD.GRIDDED_TOPIC).write.mode("overwrite").parquet(
+    FD.feed_rejects(feed).where(F.col("topic") == FD.GRIDDED_TOPIC).write.mode("errorifexists").parquet(
         f"{out}/quarantine"
     )
     return jobs.write_table(FD.ingest_gridded(feed), f"{out}/positions")

@@ -1,7 +1,8 @@
 """Jobs that write their results: text reports, feed lines, quarantine tables and deduplicated tables.
 
-Every writer replaces earlier output at its path (`mode("overwrite")`).  Jobs write a Parquet table first
-and render text from that table, so the detection work runs once per job.
+Each run of a job writes into a new run folder under its output folder; the newest run replaces earlier
+output for readers (`wakewatch.session.latest_run_folder`), and nothing is deleted.  Jobs write a Parquet
+table first and render text from that table, so the detection work runs once per job.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakewatch.functions.grid import grid_id
+from wakewatch.session import new_run_folder
 from wakewatch.functions.text import format_double
 from wakewatch.operators import detectors as D
 from wakewatch.operators import encounters as E
@@ -21,14 +23,14 @@ WIDE = ",   "
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Write `df` as Parquet at `path` (replacing it) and return the written table."""
-    df.write.mode("overwrite").parquet(path)
+    """Write `df` as Parquet at a new `path` and return the written table."""
+    df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
 def write_text(lines: DataFrame, path: str, column: str = "text") -> None:
-    """Write one text record per row (records may hold several lines), replacing earlier output."""
-    lines.select(F.col(column).alias("value")).write.mode("overwrite").text(path)
+    """Write one text record per row (records may hold several lines) at a new `path`."""
+    lines.select(F.col(column).alias("value")).write.mode("errorifexists").text(path)
 
 
 def alert_text(alerts: DataFrame) -> DataFrame:
@@ -40,23 +42,27 @@ def alert_text(alerts: DataFrame) -> DataFrame:
 
 
 def write_alerts(alerts: DataFrame, out_dir: str) -> DataFrame:
-    """Write alerts as a table (`<out>/table`) and as text (`<out>/text`); returns the table."""
-    table = write_table(alerts, f"{out_dir}/table")
-    write_text(alert_text(table), f"{out_dir}/text")
+    """Write alerts as a table and as text in a new run folder under `out_dir` (the newest run replaces
+    earlier output for readers of `latest_run_folder`); returns the table."""
+    run = new_run_folder(alerts.sparkSession, out_dir)
+    table = write_table(alerts, f"{run}/table")
+    write_text(alert_text(table), f"{run}/text")
     return table
 
 
 def far_from_ports_job(feed: DataFrame, ports: DataFrame, out_dir: str) -> DataFrame:
     """Open-sea job: parse the raw feed, drop reports in port cells, write labelled 11-field lines.
 
-    Writes `<out>/lines` (text), `<out>/table` (msg_id, line) and `<out>/quarantine` (unreadable lines).
+    Writes, in a new run folder under `out_dir`, `lines` (text), `table` (msg_id, line) and `quarantine`
+    (unreadable lines); the newest run replaces earlier output for readers of `latest_run_folder`.
     """
+    run = new_run_folder(feed.sparkSession, out_dir)
     kept = far_from_ports(ingest_raw(feed), port_cells(ports))
     lines = kept.select("msg_id", render_line(GRIDDED_FIELDS, label=LABEL).alias("line"))
-    table = write_table(lines, f"{out_dir}/table")
-    write_text(table, f"{out_dir}/lines", "line")
+    table = write_table(lines, f"{run}/table")
+    write_text(table, f"{run}/lines", "line")
     rej = feed_rejects(feed).where(F.col("topic") == "ais.raw")
-    rej.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    rej.write.mode("errorifexists").parquet(f"{run}/quarantine")
     return table
 
 
@@ -112,10 +118,12 @@ def detector_texts(pos: DataFrame) -> DataFrame:
 def detector_reports_job(spark: SparkSession, pos: DataFrame, ports: DataFrame, out_dir: str) -> DataFrame:
     """Detector job: the eight text detectors on the open-sea reports, one text report per detector.
 
-    Writes `<out>/table` (detector, id_end, text) and `<out>/<detector>` text folders.
+    Writes, in a new run folder under `out_dir`, `table` (detector, id_end, text) and one text folder per
+    detector; the newest run replaces earlier output for readers of `latest_run_folder`.
     """
+    run = new_run_folder(spark, out_dir)
     open_sea = far_from_ports(pos, port_cells(ports)).drop("grid_id")
-    table = write_table(detector_texts(open_sea), f"{out_dir}/table")
+    table = write_table(detector_texts(open_sea), f"{run}/table")
     for name in [r[0] for r in table.select("detector").distinct().collect()]:
-        write_text(table.where(F.col("detector") == name), f"{out_dir}/{name}")
+        write_text(table.where(F.col("detector") == name), f"{run}/{name}")
     return table

@@ -61,3 +61,42 @@ def scratch_path(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of `job` under the shared folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/wakewatch/{job}/{uuid.uuid4().hex}"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def write_once(df, path: str, fmt: str = "parquet") -> None:
+    """Write `df` at `path` unless a committed write (`_SUCCESS`) is already there.
+
+    Used where a retried step must produce the same files: a finished earlier attempt is kept as it is,
+    an unfinished one (no `_SUCCESS`, no data files under Spark's commit protocol) is written over by
+    appending, so nothing is ever deleted.
+    """
+    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return
+    df.write.mode("append").format(fmt).save(path)
+
+
+def new_run_folder(spark: SparkSession, out_dir: str) -> str:
+    """A fresh folder for one run of a job under `out_dir`; the newest run supersedes earlier ones."""
+    import time
+
+    return f"{out_dir.rstrip('/')}/run={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_run_folder(spark: SparkSession, out_dir: str) -> str | None:
+    """The newest completed run folder under `out_dir` (its `_SUCCESS`-marked outputs)."""
+    fs, p, _ = _fs(spark, out_dir)
+    if not fs.exists(p):
+        return None
+    runs = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith("run="))
+    return f"{out_dir.rstrip('/')}/{runs[-1]}" if runs else None

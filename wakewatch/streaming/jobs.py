@@ -22,6 +22,7 @@ from wakewatch.operators.reports import month_of
 from wakewatch.operators.zones import far_from_ports, port_cells, protected_area_cells
 from wakewatch.operators.zones import protected_area_entries
 from wakewatch.sources import feed as FD
+from wakewatch.session import write_once
 from wakewatch.streaming.replay import Replay
 
 DAY = 86400
@@ -34,8 +35,8 @@ def stream_feed_ingest(feed_stream: DataFrame, out_dir: str, checkpoint: str, tr
     """Parse both feed topics continuously: reports to `<out>/positions`, bad lines to `<out>/quarantine`."""
     def write(df: DataFrame, bid: int) -> None:
         ok, rej = FD.ingest_feed(df)
-        ok.write.mode("overwrite").parquet(f"{out_dir}/positions/batch={bid}")
-        rej.write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={bid}")
+        write_once(ok, f"{out_dir}/positions/batch={bid}")
+        write_once(rej, f"{out_dir}/quarantine/batch={bid}")
 
     w = feed_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (w.trigger(**trigger) if trigger else w).start()
@@ -48,24 +49,38 @@ def stream_far_from_ports(feed_stream: DataFrame, ports: DataFrame, out_dir: str
 
     def write(df: DataFrame, bid: int) -> None:
         raw = df.where(F.col("topic") == FD.RAW_TOPIC)
-        far_from_ports(FD.ingest_raw(raw), cells).write.mode("overwrite").parquet(f"{out_dir}/positions/batch={bid}")
-        FD.feed_rejects(raw).write.mode("overwrite").parquet(f"{out_dir}/quarantine/batch={bid}")
+        write_once(far_from_ports(FD.ingest_raw(raw), cells), f"{out_dir}/positions/batch={bid}")
+        write_once(FD.feed_rejects(raw), f"{out_dir}/quarantine/batch={bid}")
 
     w = feed_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return (w.trigger(**trigger) if trigger else w).start()
 
 
 def stream_messages_per_month(pos_stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
-    """Running messages per UTC month; the month counts are the only state."""
+    """Running messages per UTC month; the month counts are the only state.
+
+    Each batch writes the complete table as `<out>/batch=<id>`; the highest batch is the current table
+    (`current_monthly_counts`).
+    """
     agg = pos_stream.groupBy(month_of(F.col("ts")).alias("month")).agg(F.count(F.lit(1)).alias("n_messages"))
 
     def write(df: DataFrame, bid: int) -> None:
-        df.write.mode("overwrite").parquet(out_dir)
+        write_once(df, f"{out_dir}/batch={bid:020d}")
 
     w = agg.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     return (w.trigger(**trigger) if trigger else w).start()
 
 
+def current_monthly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest complete table written by `stream_messages_per_month`."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(out_dir)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    done = sorted(s.getPath().getName() for s in fs.listStatus(p)
+                  if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{out_dir}/{s.getPath().getName()}/_SUCCESS")))
+    return spark.read.parquet(f"{out_dir}/{done[-1]}")
+
+
 # --------------------------------------------------------------------------------------------- replayed
 
 

@@ -12,9 +12,9 @@ Reports arrive in arrival order, possibly hours late.  Sequence detectors need e
 4. writes the events under `<out>/batch=<id>` and the new buffer, tails and marks as a state version
    `<state>/v=<id>`.
 
-Micro-batches are replayed by Spark after a failure; every write is keyed by the batch id and overwrites,
-and each batch reads the latest state version older than itself, so a replayed batch produces the same
-files (exactly once).  State lives in tables, not in the driver, and the detectors keep their time-chunked
+Micro-batches are replayed by Spark after a failure; every write is keyed by the batch id, a committed
+write is kept (`write_once`), and each batch reads the latest state version older than itself, so a
+replayed batch yields the same files (exactly once) and nothing is deleted.  State lives in tables, not in the driver, and the detectors keep their time-chunked
 plans, so a hot key is still spread over many tasks.  `flush` releases everything when a stream ends.
 """
 
@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wakewatch.schema import POSITION_SCHEMA
+from wakewatch.session import write_once
 
 Detect = Callable[[DataFrame], DataFrame]
 Tail = Callable[[DataFrame], DataFrame]
@@ -95,11 +96,11 @@ class Replay:
 
     def _save(self, batch_id: int, pending: DataFrame, tail: DataFrame, max_ts, release, extra) -> None:
         base = f"{self.state_dir}/v={batch_id}"
-        pending.write.mode("overwrite").parquet(f"{base}/pending")
-        tail.write.mode("overwrite").parquet(f"{base}/tail")
+        write_once(pending, f"{base}/pending")
+        write_once(tail, f"{base}/tail")
         if extra is not None:
-            extra.write.mode("overwrite").parquet(f"{base}/extra")
-        self.spark.createDataFrame([(max_ts, release)], _MARK_SCHEMA).write.mode("overwrite").parquet(f"{base}/mark")
+            write_once(extra, f"{base}/extra")
+        write_once(self.spark.createDataFrame([(max_ts, release)], _MARK_SCHEMA), f"{base}/mark")
         _commit(self.spark, base)
 
     # ----------------------------------------------------------------------------------------------- steps
@@ -135,15 +136,15 @@ class Replay:
             ids = ctx.where("_new").select(F.col("id").alias("id_end"))
             events = self.detect(rows).join(ids, "id_end", "left_semi")
             if self.extra is None:
-                events.write.mode("overwrite").parquet(f"{self.out_dir}/batch={batch_id}")
+                write_once(events, f"{self.out_dir}/batch={batch_id}")
                 extra2 = None
             else:
                 # Write the batch's events next to its state and continue from the written table, which
                 # keeps the pairing plans small.
                 ev_path = f"{self.state_dir}/events/batch={batch_id}"
-                events.write.mode("overwrite").parquet(ev_path)
+                write_once(events, ev_path)
                 out_rows, extra2 = self.extra(self.spark.read.parquet(ev_path), extra)
-                out_rows.write.mode("overwrite").parquet(f"{self.out_dir}/batch={batch_id}")
+                write_once(out_rows, f"{self.out_dir}/batch={batch_id}")
             self._save(batch_id, still, self.tail(rows), max_ts2, release2, extra2)
         finally:
             ctx.unpersist()
