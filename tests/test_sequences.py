@@ -121,3 +121,11 @@ def test_edge_cases(spark):
     assert [(r["id_start"], r["id_end"], r["measure"]) for r in acc] == [(0, 1, None)]
     # Empty input.
     assert D.stopped(pos([1]).limit(0)).count() == 0
+
+
+def test_optional_angle_rules(spark):
+    rows = [{"speed": 1.0, "heading": h} for h in [359, 1, 511, 20]]
+    pos = make_positions(spark, rows)
+    assert _matches(D.sharp_turn(pos)) == [(0, 1), (1, 2), (2, 3)]
+    assert _matches(D.sharp_turn(pos, circular=True)) == [(1, 2), (2, 3)]
+    assert _matches(D.sharp_turn(pos, circular=True, skip_unavailable=True)) == []

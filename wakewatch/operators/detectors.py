@@ -101,11 +101,26 @@ def reporting_gap(pos: DataFrame, seconds: int = 1200, chunk_seconds: int = DEFA
     return _pair_events(p, "gap", dt >= seconds, dt)
 
 
-def sharp_turn(pos: DataFrame, degrees: int = 15, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """Heading changes above `degrees` after a moving report; angles do not wrap, 511 is a number."""
+def angle_between(a: Column, b: Column) -> Column:
+    """Smallest angle between two headings in degrees (359 and 1 are 2 apart)."""
+    d = F.abs(a - b) % 360
+    return F.least(d, F.lit(360) - d)
+
+
+def sharp_turn(pos: DataFrame, degrees: int = 15, circular: bool = False, skip_unavailable: bool = False,
+               chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Heading changes above `degrees` after a moving report.
+
+    By default angles do not wrap (359 to 1 is a 358-degree turn) and the "not available" heading 511 is a
+    number; `circular=True` measures the smaller angle and `skip_unavailable=True` ignores pairs with 511.
+    """
     p = _pairs(pos, chunk_seconds)
-    d = F.abs(F.col("heading") - F.col("prev.heading"))
-    return _pair_events(p, "turn", (F.col("prev.speed") > 0) & (d > degrees), d)
+    h, ph = F.col("heading"), F.col("prev.heading")
+    d = angle_between(h, ph) if circular else F.abs(h - ph)
+    cond = (F.col("prev.speed") > 0) & (d > degrees)
+    if skip_unavailable:
+        cond = cond & (h != 511) & (ph != 511)
+    return _pair_events(p, "turn", cond, d)
 
 
 # ---------------------------------------------------------------------------------------------------- runs
@@ -171,11 +186,17 @@ def drift_angle() -> Column:
     return F.when(d > 180, F.lit(360.0) - d).otherwise(d)
 
 
-def drift(pos: DataFrame, angle: float = 45.0, speed: float = 5.0,
+def drift(pos: DataFrame, angle: float = 45.0, speed: float = 5.0, skip_unavailable: bool = False,
           chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """Drifting: heading and course differ by more than `angle`, closed by the next report above `speed`."""
+    """Drifting: heading and course differ by more than `angle`, closed by the next report above `speed`.
+
+    `skip_unavailable=True` does not count a report with heading 511 or course 360 as drifting.
+    """
     a = drift_angle()
-    return _run_events(pos, "drift", "mmsi", a > angle, F.col("speed") > speed, a, "first", chunk_seconds)
+    run = a > angle
+    if skip_unavailable:
+        run = run & (F.col("heading") != 511) & (F.col("course") != 360)
+    return _run_events(pos, "drift", "mmsi", run, F.col("speed") > speed, a, "first", chunk_seconds)
 
 
 # ------------------------------------------------------------------------------------------- slow motion

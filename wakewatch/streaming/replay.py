@@ -14,8 +14,9 @@ Reports arrive in arrival order, possibly hours late.  Sequence detectors need e
 
 Micro-batches are replayed by Spark after a failure; every write is keyed by the batch id, a committed
 write is kept (`write_once`), and each batch reads the latest state version older than itself, so a
-replayed batch yields the same files (exactly once) and nothing is deleted.  State lives in tables, not in the driver, and the detectors keep their time-chunked
-plans, so a hot key is still spread over many tasks.  `flush` releases everything when a stream ends.
+replayed batch yields the same files (exactly once) and nothing is deleted.  State lives in tables, not in
+the driver, and the detectors keep their time-chunked plans, so a hot key is still spread over many tasks.
+`flush` releases everything when a stream ends.
 """
 
 from __future__ import annotations
