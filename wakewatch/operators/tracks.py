@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -236,7 +237,14 @@ def run_matches(
 
     # Chunk summaries from each chunk's last row.
     is_last = F.lead(F.lit(1)).over(w).isNull()
-    last_rows = g.withColumn("_is_last", is_last).where("_is_last")
+    # Both the chunk summaries and the closing rows come from the same windowed rows; keep only those few
+    # marked rows cached in memory so the windows run once (evicted blocks are recomputed, never spilled).
+    marked = (
+        g.withColumn("_is_last", is_last)
+        .where(F.col("_is_last") | F.col("_acc_n") | F.col("_acc_o"))
+        .persist(StorageLevel.MEMORY_ONLY)
+    )
+    last_rows = marked.where("_is_last")
 
     def exit_kind(h: str) -> Column:
         open_after = F.col("_R") & ~F.col(f"_acc_{h}")
@@ -256,7 +264,7 @@ def run_matches(
     key_type = prepared.schema[key].dataType
     entry = fold_by_key(summary, key, _run_step(key), lambda: ("N", None, 0), _fold_schema(key, key_type))
 
-    closes = g.where(F.col("_acc_n") | F.col("_acc_o")).select(
+    closes = marked.where(F.col("_acc_n") | F.col("_acc_o")).select(
         F.col(key), "_chunk", "_rn", "_P", "_acc_n", "_acc_o", "_start_n", "_start_o", "_first",
         *[F.col(c).alias(f"e_{c}") for c in _START_FIELDS if c != "m0"],
         F.col("m0").alias("e_m0"),
