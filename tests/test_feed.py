@@ -63,3 +63,19 @@ def test_export_reads_back(spark, data_dir):
     )
     assert back.drop("grid_id").exceptAll(expect).count() == 0
     assert expect.exceptAll(back.drop("grid_id")).count() == 0
+
+
+def test_kafka_records_decode_to_feed_rows(spark):
+    from datetime import datetime
+
+    from wakewatch.sources.streams import decode_kafka
+
+    # Made-up Kafka records: two partitions, raw and gridded topics.
+    recs = spark.createDataFrame(
+        [("ais.raw", 0, 5, datetime(2025, 10, 1), bytearray(b"227000001,0,-128,1.5,90.0,91,-4.5,48.3,1759276800")),
+         ("ais.gridded", 1, 5, datetime(2025, 10, 1), bytearray(b"227000001,0,-128,1.5,90.0,91,-4.5,48.3,1759276800,7"))],
+        "topic string, partition int, offset long, timestamp timestamp, value binary",
+    )
+    rows = decode_kafka(recs)
+    assert rows.select("msg_id").distinct().count() == 2
+    assert FD.ingest_raw(rows).count() == 1 and FD.ingest_gridded(rows).first()["grid_id"] == 7
