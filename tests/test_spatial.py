@@ -55,3 +55,19 @@ def test_visits_are_maximal_stretches(spark, data_dir):
     got = {(r["mmsi"], r["sitecode"], r["id_start"], r["id_end"], r["n_points"])
            for r in SP.protected_site_visits(pos, sites).collect()}
     assert got == exp
+
+
+def test_zone_cells_from_points_file(spark, tmp_path):
+    from wakewatch.functions.grid import DEFAULT_GRID
+    from wakewatch.operators.zones import zone_cells
+    from wakewatch.sources.delimited import read_points_csv
+
+    # Made-up point file: longitude first, an extra column, a repeated cell and a junk line.
+    p = tmp_path / "points.csv"
+    p.write_text("-4.4657183,48.38249,port A\n-4.4657183,48.38249\nnot,a point\n-4.3268433,48.098625\n")
+    cells = sorted(r[0] for r in zone_cells(read_points_csv(spark, str(p))).collect())
+    from pyspark.sql import functions as F
+
+    exp = spark.createDataFrame([(-4.4657183, 48.38249), (-4.3268433, 48.098625)], "lon double, lat double")
+    assert cells == sorted(r[0] for r in exp.select(DEFAULT_GRID.cell(F.col("lon"), F.col("lat"))).collect())
+    assert cells == [795653, 885643]

@@ -27,6 +27,6 @@ def read_delimited(spark: SparkSession, path: str, schema: T.StructType = POSITI
 def read_points_csv(spark: SparkSession, path: str) -> DataFrame:
     """Headerless comma-separated points, longitude first; extra columns are ignored."""
     raw = spark.read.option("header", False).option("mode", "DROPMALFORMED").csv(path)
-    return raw.select(F.col("_c0").cast("double").alias("lon"), F.col("_c1").cast("double").alias("lat")).where(
+    return raw.select(F.col("_c0").try_cast("double").alias("lon"), F.col("_c1").try_cast("double").alias("lat")).where(
         F.col("lon").isNotNull() & F.col("lat").isNotNull()
     )
