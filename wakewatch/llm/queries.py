@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakewatch.llm import packing, sentence_bpe, sharding, token_files
+from wakewatch.llm import packing, pii, quality, sentence_bpe, sharding, token_files, toxicity
 from wakewatch.session import scratch_path
 
 
@@ -20,6 +20,33 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, by a model that never sees the labels of a quarter of them."""
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 4 == 2
+    docs = _table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    labels = _table(spark, folder, "labels").select("doc_id", "toxic")
+    model = toxicity.train(docs.where(~F.col("held_out")).join(labels, "doc_id"))
+    scored = docs.select("doc_id", "held_out", toxicity.toxicity(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Spans of personal data in every document, and how many there are of each kind."""
+    found = _table(spark, folder, "documents").select("doc_id", pii.personal_data("text").alias("found"))
+    counts = [pii.count_kind(F.col("found"), kind).alias(f"n_{kind}") for kind in pii.KINDS]
+    plain = pii.span_list(F.filter("found", lambda s: ~s["disguised"]))
+    return found.select("doc_id", *counts, F.sha2(plain, 256).alias("base_sha256"), pii.span_list(F.col("found")).alias("spans"))
+
+
+def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts over every document's text and whether it is kept under the thresholds of its language and source."""
+    path = scratch_path(spark, "measured_documents")
+    quality.measure(_table(spark, folder, "documents").select("doc_id", "lang", "source", "text")).drop("text").write.parquet(path)
+    measured = spark.read.parquet(path)
+    judged = quality.judge(measured, quality.thresholds(measured))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Documents in 16 equal shards by key, with the shard that each would have among 17."""
     text = F.encode(F.coalesce("text", F.lit("")), "utf-8")
