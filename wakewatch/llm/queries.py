@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakewatch.llm import packing, pii, quality, sentence_bpe, sharding, token_files, toxicity
+from wakewatch.llm import packing, pii, quality, sentence_bpe, set_join, sharding, token_files, toxicity
 from wakewatch.session import scratch_path
 
 
@@ -30,6 +30,11 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with the class that near copies of five-word shingles link them to, and their number of links."""
+    return set_join.near_duplicates(_table(spark, folder, "documents"))
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Spans of personal data in every document, and how many there are of each kind."""
     found = _table(spark, folder, "documents").select("doc_id", pii.personal_data("text").alias("found"))
