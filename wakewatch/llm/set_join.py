@@ -99,15 +99,17 @@ def buckets(sets: DataFrame, runs: int, most: int) -> DataFrame:
     A bucket of over `most` sets is split unless it has reached the last depth.  Buckets with the same members
     get the same id.
     """
-    ends, open_sets, begin = [], sets.select("row", "keys", F.explode(F.sequence(F.lit(0), F.lit(BRANCHES * runs - 1))).alias("k")), 0
+    ends, begin = [], 0
+    placed = sets.select("row", F.posexplode(F.slice("keys", 1, BRANCHES * runs)).alias("k", "node"))
     for depth in range(1, DEPTH + 1):
-        placed = open_sets.withColumn("node", F.get("keys", F.col("k") + begin))
         sizes = placed.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("row") % (1 << 40)).alias("members")).where("n > 1")
         met = placed.join(sizes, "node")
         final = F.lit(True) if depth == DEPTH else F.col("n") <= most
         ends.append(met.where(final).select("row", F.struct(F.xxhash64("n", "members").alias("id"), "n").alias("bucket")))
         begin += runs * BRANCHES**depth
-        open_sets = met.where(~final).select("row", "keys", F.explode(F.array(F.col("k") * 2, F.col("k") * 2 + 1)).alias("k"))
+        # Only members of large buckets need their further keys.
+        children = met.where(~final).select("row", F.explode(F.array(F.col("k") * 2, F.col("k") * 2 + 1)).alias("k"))
+        placed = children.join(sets, "row").select("row", "k", F.get("keys", F.col("k") + begin).alias("node"))
     return functools.reduce(DataFrame.union, ends).groupBy("row").agg(F.sort_array(F.collect_set("bucket")).alias("met"))
 
 
@@ -188,9 +190,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, recall: float = 0.
     documents = stored(token_sets(docs, runs, key, text).withColumn("row", F.monotonically_increasing_id()), "documents")
     classes = documents.groupBy("set_id").agg(F.min("row").alias("row"), F.count(F.lit(1)).alias("copies"), F.min("key").alias("first_key"))
     classes = stored(classes, "classes")
-    one_each = documents.join(classes.select("row", "copies"), "row")
-    met = buckets(one_each.select("row", "keys"), runs, most)
-    members = one_each.select("row", "size", "copies", "tokens").join(met, "row")
+    one_each = classes.select("row", "copies")
+    met = stored(buckets(documents.select("row", "keys").join(one_each, "row"), runs, most), "met")
+    members = documents.select("row", "size", "tokens").join(met.join(one_each, "row"), "row")
     similar = stored(similar_sets(members, similarity, most), "similar")
     components = connected_components(similar.select(F.col("row").alias("src"), F.col("near").alias("dst")))
     links = similar.groupBy("row").agg(F.sum("links").alias("links"))
