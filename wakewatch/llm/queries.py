@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakewatch.llm import packing, pii, quality, sentence_bpe, set_join, sharding, token_files, toxicity
+from wakewatch.llm import packing, pii, quality, sentence_bpe, set_join, sharding, token_files, toxicity, vector_links, warc
 from wakewatch.session import scratch_path
 
 
@@ -43,6 +43,13 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", *counts, F.sha2(plain, 256).alias("base_sha256"), pii.span_list(F.col("found")).alias("spans"))
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to web archives and read back: its payload's size and digest, and the page it repeats."""
+    path = scratch_path(spark, "archives")
+    warc.write_archives(_table(spark, folder, "pages"), path, date="1970-01-01T00:00:00Z")
+    return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
 def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Counts over every document's text and whether it is kept under the thresholds of its language and source."""
     path = scratch_path(spark, "measured_documents")
@@ -81,3 +88,8 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces of documents in training sequences of 4096 tokens."""
     pieces = packing.pack_documents(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"), end_id=2)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings with their number of near copies under the same label, and the one that stays for each group."""
+    return vector_links.near_vectors(_table(spark, folder, "embeddings"))

@@ -96,20 +96,20 @@ def token_sets(docs: DataFrame, runs: int, key: str = "doc_id", text: str = "tex
 def buckets(sets: DataFrame, runs: int, most: int) -> DataFrame:
     """`row` and `met`: the buckets of at least two sets that each set ends in, with their sizes.
 
-    A bucket of over `most` sets is split unless it has reached the last depth.  Buckets with the same members
-    get the same id.
+    A bucket of over `most` sets is split unless it has reached the last depth or its own split from a larger one
+    left it nearly whole, as among near copies.  Buckets with the same members get the same id.
     """
     ends, begin = [], 0
-    placed = sets.select("row", F.posexplode(F.slice("keys", 1, BRANCHES * runs)).alias("k", "node"))
+    placed = sets.select("row", F.posexplode(F.slice("keys", 1, BRANCHES * runs)).alias("k", "node"), F.lit(float("inf")).alias("parent"))
     for depth in range(1, DEPTH + 1):
         sizes = placed.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64("row") % (1 << 40)).alias("members")).where("n > 1")
         met = placed.join(sizes, "node")
-        final = F.lit(True) if depth == DEPTH else F.col("n") <= most
+        final = F.lit(True) if depth == DEPTH else (F.col("n") <= most) | F.col("n").between(0.75 * F.col("parent"), F.col("parent"))
         ends.append(met.where(final).select("row", F.struct(F.xxhash64("n", "members").alias("id"), "n").alias("bucket")))
         begin += runs * BRANCHES**depth
         # Only members of large buckets need their further keys.
-        children = met.where(~final).select("row", F.explode(F.array(F.col("k") * 2, F.col("k") * 2 + 1)).alias("k"))
-        placed = children.join(sets, "row").select("row", "k", F.get("keys", F.col("k") + begin).alias("node"))
+        children = met.where(~final).select("row", F.col("n").cast("double").alias("parent"), F.explode(F.array(F.col("k") * 2, F.col("k") * 2 + 1)).alias("k"))
+        placed = children.join(sets, "row").select("row", "k", F.get("keys", F.col("k") + begin).alias("node"), "parent")
     return functools.reduce(DataFrame.union, ends).groupBy("row").agg(F.sort_array(F.collect_set("bucket")).alias("met"))
 
 
