@@ -8,6 +8,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def gather(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -23,16 +24,18 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def slices_by_size(sizes: list[int], most: int) -> Iterator[slice]:
-    """Consecutive slices of rows whose sizes sum to about `most`; a larger row stands alone."""
+def text_parts(texts: pa.Array, most_bytes: int) -> Iterator[tuple[slice, list[str]]]:
+    """Consecutive runs of texts of about `most_bytes`, as Python strings; a larger text stands alone.
+
+    Null counts as empty.  Only one run is held as strings at a time.
+    """
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_pylist()
     begin = total = 0
-    for k, size in enumerate(sizes):
-        if total and total + size > most:
-            yield slice(begin, k)
-            begin, total = k, 0
+    for end, size in enumerate([*sizes, most_bytes]):
+        if end > begin and (total + size > most_bytes or end == len(sizes)):
+            yield slice(begin, end), ["" if t is None else t for t in texts.slice(begin, end - begin).to_pylist()]
+            begin, total = end, 0
         total += size
-    if begin < len(sizes):
-        yield slice(begin, len(sizes))
 
 
 def list_array(flat: np.ndarray, lengths: np.ndarray) -> pa.Array:
@@ -53,7 +56,7 @@ class WordIds:
     holds more than `most_words` words, so that it stays bounded on any corpus; results don't depend on it.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most_words: int = 1_000_000):
+    def __init__(self, encode_new: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most_words: int = 400_000):
         self.encode_new, self.most_words = encode_new, most_words
         self.clear()
 

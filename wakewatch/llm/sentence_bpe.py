@@ -20,12 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakewatch.llm.ragged import WordIds, flat_list, gather, list_array, offsets_of, slices_by_size
+from wakewatch.llm.ragged import WordIds, flat_list, gather, list_array, offsets_of, text_parts
 
 SPACE = "▁"
 UNKNOWN_TEXT = " ⁇ "
 NEVER = np.iinfo(np.int32).max
-CHARS_AT_ONCE = 2_000_000
+BYTES_AT_ONCE = 2_000_000
 
 
 def _replace_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -149,10 +149,9 @@ class SentenceBpe:
         return symbols.astype(np.int32), np.bincount(word, minlength=n_words)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        rows = ["" if t is None else t for t in texts.to_pylist()]
         out = []
-        for part in slices_by_size([len(t) for t in rows], CHARS_AT_ONCE):
-            marked = [t and SPACE + t.replace(" ", SPACE) for t in rows[part]]
+        for _, rows in text_parts(texts, BYTES_AT_ONCE):
+            marked = [t and SPACE + t.replace(" ", SPACE) for t in rows]
             out.append(list_array(*self.words.encode(list(map(self.splitter.findall, marked)))))
         return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
 

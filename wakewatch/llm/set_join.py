@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wakewatch.llm.blocks import in_blocks, map_places, meeting, smallest_linked
-from wakewatch.llm.ragged import slices_by_size
+from wakewatch.llm.ragged import text_parts
 from wakewatch.operators.graph import connected_components
 from wakewatch.session import scratch_path
 
@@ -36,23 +36,10 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: str) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-        self[word] = found = xxhash.xxh3_64_intdigest(word)
-        return found
-
-
-@functools.cache
-def _word_hashes() -> _WordHashes:
-    return _WordHashes()
-
-
-def shingles(text: str | None) -> np.ndarray:
+def shingles(text: str) -> np.ndarray:
     """Distinct hashes of the text's runs of five words, ascending; a shorter text is one run of its words."""
-    words = (text or "").split()
-    hashes = np.fromiter(map(_word_hashes().__getitem__, words), np.uint64, len(words))
+    words = text.split()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
     n = max(1, len(hashes) - WORDS + 1)
     state = np.zeros(n, np.uint64)
     for k in range(min(WORDS, len(hashes))):
@@ -77,9 +64,8 @@ def token_sets(docs: DataFrame, runs: int, key: str = "doc_id", text: str = "tex
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for part in slices_by_size([len(t or "") for t in texts], 4_000_000):
-                sets = [shingles(t) for t in texts[part]]
+            for part, texts in text_parts(batch.column(1), 4_000_000):
+                sets = [shingles(t) for t in texts]
                 keys = [np.concatenate(path_keys(s, runs)).view(np.int64) for s in sets]
                 columns = [
                     batch.column(0)[part],

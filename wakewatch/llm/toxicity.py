@@ -17,19 +17,19 @@ from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakewatch.llm.ragged import offsets_of, slices_by_size
+from wakewatch.llm.ragged import offsets_of, text_parts
 
 ORDERS = (3, 4, 5, 6)
 BITS = 18
-CHARS_AT_ONCE = 1_000_000
+BYTES_AT_ONCE = 1_000_000
 
 
-def ngram_buckets(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def ngram_buckets(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each n-gram length: the hash bucket of the n-gram that begins at each character, and the texts' offsets.
 
     Texts are lower-cased and laid end to end, each closed by zeros, which keep n-grams within one text.
     """
-    rows = [(t or "").lower() + "\0" * ORDERS[-1] for t in texts]
+    rows = [t.lower() + "\0" * ORDERS[-1] for t in texts]
     offsets = offsets_of(np.fromiter(map(len, rows), np.int64, len(rows)))
     chars = np.frombuffer("".join(rows).encode("utf-32-le", "surrogatepass"), np.uint32)
     state = np.zeros(len(chars), np.uint32)
@@ -46,7 +46,7 @@ class ToxicityModel:
     weights: np.ndarray  # by feature: log odds that its presence adds
     intercept: float
 
-    def present(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def present(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Pairs of text and feature that occur, each once."""
         pairs = []
         for buckets, offsets in ngram_buckets(texts):
@@ -56,11 +56,11 @@ class ToxicityModel:
             pairs.append(np.unique(text * len(self.weights) + found[at]))
         return np.divmod(np.unique(np.concatenate(pairs)), len(self.weights))
 
-    def score(self, texts: list[str | None]) -> np.ndarray:
+    def score(self, texts: pa.Array) -> np.ndarray:
         out = np.empty(len(texts))
-        for part in slices_by_size([len(t or "") for t in texts], CHARS_AT_ONCE):
-            text, feature = self.present(texts[part])
-            odds = self.intercept + np.bincount(text, self.weights[feature], minlength=part.stop - part.start)
+        for part, rows in text_parts(texts, BYTES_AT_ONCE):
+            text, feature = self.present(rows)
+            odds = self.intercept + np.bincount(text, self.weights[feature], minlength=len(rows))
             out[part] = 1 / (1 + np.exp(-np.clip(odds, -50, 50)))
         return out
 
@@ -123,6 +123,6 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(model.score(texts.to_pylist()))
+        return pa.array(model.score(texts))
 
     return score(text)

@@ -13,11 +13,11 @@ import re
 import numpy as np
 import pyarrow as pa
 
-from wakewatch.llm.ragged import WordIds, slices_by_size
+from wakewatch.llm.ragged import WordIds, text_parts
 
 # Letters whose lower case and composed form are one character each; then punctuation.
 PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]*)([.,;:!?|]*)")
-CHARS_AT_ONCE = 4_000_000
+BYTES_AT_ONCE = 4_000_000
 
 
 class WordBpe:
@@ -30,23 +30,26 @@ class WordBpe:
         byte_level = self.library.pre_tokenizer
         letters = "".join(map(chr, [*range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x100)]))
         self.byte_form = {ord(c): "".join(p for p, _ in byte_level.pre_tokenize_str(c)) for c in letters}
-        self.parts: dict[str, list[int]] = {"": []}
+        self.marks: dict[str, list[int]] = {"": []}
         self.words = WordIds(self._encode_new)
 
-    def _part(self, text: str) -> list[int]:
-        ids = self.parts.get(text)
-        if ids is None:
-            if len(self.parts) > 1_000_000:
-                self.parts = {"": []}
-            ids = self.parts[text] = [t.id for t in self.library.model.tokenize(text.translate(self.byte_form))]
-        return ids
+    def _ids(self, text: str) -> list[int]:
+        return [t.id for t in self.library.model.tokenize(text.translate(self.byte_form))]
+
+    def _mark_ids(self, marks: str) -> list[int]:
+        """Ids of punctuation; short runs are few and remembered."""
+        if len(marks) > 3:
+            return self._ids(marks)
+        if marks not in self.marks:
+            self.marks[marks] = self._ids(marks)
+        return self.marks[marks]
 
     def _encode_new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         out: list[list[int]] = []
         other = []
         for k, word in enumerate(words):
             if plain := PLAIN.fullmatch(word):
-                out.append(self._part(plain[1].lower()) + self._part(plain[2]))
+                out.append((self._ids(plain[1].lower()) if plain[1] else []) + self._mark_ids(plain[2]))
             else:
                 other.append(k)
                 out.append([])
@@ -57,9 +60,8 @@ class WordBpe:
 
     def encode(self, texts: pa.Array, end_id: int | None = None):
         """(slice of rows, flat ids, lengths) for runs of texts; `end_id` closes each text.  Null counts as empty."""
-        rows = ["" if t is None else t for t in texts.to_pylist()]
-        for part in slices_by_size([len(t) for t in rows], CHARS_AT_ONCE):
-            flat, lengths = self.words.encode([t.replace("\n", " ").split(" ") for t in rows[part]])
+        for part, rows in text_parts(texts, BYTES_AT_ONCE):
+            flat, lengths = self.words.encode([t.replace("\n", " ").split(" ") for t in rows])
             if end_id is not None:
                 flat, lengths = np.insert(flat, np.cumsum(lengths), end_id), lengths + 1
             yield part, flat, lengths
