@@ -11,7 +11,7 @@ from brute import (
     expected_slow_motion,
     normalise,
 )
-from conftest import make_positions
+from positions import make_positions
 
 from wakewatch.operators import detectors as D
 from wakewatch.operators import encounters as E

@@ -33,7 +33,7 @@ def test_encounters_replay_equals_batch(spark, data_dir):
 
 
 def test_tail_keeps_trailing_streaks(spark):
-    from conftest import make_positions
+    from positions import make_positions
 
     pos = make_positions(spark, [{"speed": s} for s in [0, 0, 3, 0.2, 0.1, 6, 7]])
     kept = sorted(r["id"] for r in SJ.tail_rows(pos, "mmsi", [F.col("speed") < 0.5, F.col("speed") > 5]).collect())
