@@ -56,7 +56,7 @@ class WordIds:
     holds more than `most_words` words, so that it stays bounded on any corpus; results don't depend on it.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most_words: int = 400_000):
+    def __init__(self, encode_new: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most_words: int = 200_000):
         self.encode_new, self.most_words = encode_new, most_words
         self.clear()
 

@@ -173,6 +173,7 @@ def read_archives(spark: SparkSession, path: str, key_type: str = "bigint") -> D
 
     text = pa.string()
     schema = pa.schema({"page_id": text, "url": text, "record_type": text, "payload_digest": text, "payload_bytes": pa.int64(), "refers_to": text, "payload": pa.binary()})
-    archives = spark.read.parquet(f"{path}/contents").select("archive").repartition("archive")
+    archives = spark.read.parquet(f"{path}/contents").select("archive")
+    archives = archives.repartition(max(1, archives.count()), "archive")
     found = archives.mapInArrow(read, "page_id string, url string, record_type string, payload_digest string, payload_bytes bigint, refers_to string, payload binary")
     return found.withColumns({c: F.col(c).cast(key_type) for c in ("page_id", "refers_to")})
