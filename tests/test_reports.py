@@ -55,6 +55,11 @@ def test_connected_components_match_union_find(spark):
     assert got == {1: (1, 4), 2: (1, 4), 3: (1, 4), 10: (1, 4), 4: (4, 2), 5: (4, 2), 7: (7, 3), 8: (7, 3), 9: (7, 3)}
 
 
+def test_a_long_chain_is_one_group(spark):
+    df = spark.createDataFrame([(k, k + 1) for k in range(1, 150)], "mmsi int, other_mmsi int")
+    assert {(r["group_id"], r["group_size"]) for r in graph.encounter_groups(df).collect()} == {(1, 150)}
+
+
 def test_type_inference_beats_majority_on_held_out_vessels(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.1")
     pos = spark.read.parquet(f"{folder}/ais_positions.parquet")

@@ -129,3 +129,19 @@ def test_optional_angle_rules(spark):
     assert _matches(D.sharp_turn(pos)) == [(0, 1), (1, 2), (2, 3)]
     assert _matches(D.sharp_turn(pos, circular=True)) == [(1, 2), (2, 3)]
     assert _matches(D.sharp_turn(pos, circular=True, skip_unavailable=True)) == []
+
+
+def test_large_ids_and_tables_that_grow(spark, tmp_path):
+    """Ids above 2**53 come back whole, and a second call sees files added to the table."""
+    from wakewatch.operators import detectors
+
+    def stop(first_id, mmsi):
+        return make_positions(spark, [{"id": first_id + k, "mmsi": mmsi, "speed": 0.0 if k < 8 else 9.0, "ts": 600 * k} for k in range(12)])
+
+    path = str(tmp_path / "positions")
+    large = 2**53 + 1
+    stop(large, 1).write.parquet(path)
+    first = detectors.stopped(spark.read.parquet(path)).collect()
+    assert first and all(r["id_start"] >= large and r["id_end"] > r["id_start"] for r in first)
+    stop(large + 1000, 2).write.mode("append").parquet(path)
+    assert len(detectors.stopped(spark.read.parquet(path)).collect()) == 2 * len(first)

@@ -15,7 +15,6 @@ from wakewatch.functions.geo import haversine_m
 from wakewatch.functions.grid import grid_id
 from wakewatch.operators.static import current_vessel_static
 from wakewatch.operators.tracks import DEFAULT_CHUNK_SECONDS, with_previous
-from wakewatch.operators.zones import checked_broadcast
 
 # Speed code meaning "not available".
 SPEED_UNAVAILABLE = 102.3
@@ -70,7 +69,7 @@ def overspeed_vessel_types(pos: DataFrame, static: DataFrame, above: float = 80.
 def vessels_per_country(pos: DataFrame, countries: DataFrame) -> DataFrame:
     """Distinct vessels per flag country from the MMSI prefix; unknown prefixes form the 'None' group."""
     vessels = pos.select("mmsi").distinct().withColumn("mid", F.floor(F.col("mmsi") / F.lit(1000000)).cast("int"))
-    c = checked_broadcast(countries.select("mid", "country"))
+    c = countries.select("mid", "country")
     return (
         vessels.join(c, "mid", "left")
         .groupBy(F.coalesce(F.col("country"), F.lit("None")).alias("country"))
@@ -84,10 +83,10 @@ def messages_per_month(pos: DataFrame, tz: str = "UTC") -> DataFrame:
 
 
 def vessel_types(static: DataFrame, types: DataFrame) -> DataFrame:
-    """Current vessels with the name of their ship type (`mmsi, shiptype, type_name`)."""
+    """Current static row of each vessel, whole, with `type_name`, the name of its ship type."""
     cur = current_vessel_static(static)
-    t = checked_broadcast(types.select(F.col("type_code").alias("shiptype"), "type_name"))
-    return cur.join(t, "shiptype", "left").select("mmsi", "shiptype", "type_name", "shipname", "draught")
+    t = types.select(F.col("type_code").alias("shiptype"), "type_name")
+    return cur.join(t, "shiptype", "left")
 
 
 def vessels_per_type(static: DataFrame, types: DataFrame) -> DataFrame:
@@ -123,7 +122,7 @@ def message_share_per_type(pos: DataFrame, static: DataFrame, types: DataFrame)
 def approx_speed_quantiles_per_type(pos: DataFrame, static: DataFrame, types: DataFrame,
                                     accuracy: int = 10000) -> DataFrame:
     """Approximate 50th, 90th and 99th speed percentiles per type name (rank error about n / accuracy)."""
-    vt = checked_broadcast(vessel_types(static, types).select("mmsi", "type_name"))
+    vt = vessel_types(static, types).select("mmsi", "type_name")
     speeds = pos.where(F.col("speed").isNotNull() & (F.col("speed") < SPEED_UNAVAILABLE)).select("mmsi", "speed")
     q = F.percentile_approx("speed", [0.5, 0.9, 0.99], accuracy)
     return (
@@ -142,11 +141,11 @@ def messages_per_cell(pos: DataFrame) -> DataFrame:
     )
 
 
-def approx_vessels_per_cell(pos: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per grid cell: exact report count and a HyperLogLog++ estimate of distinct vessels."""
+def approx_vessels_per_cell(pos: DataFrame, log_registers: int = 12) -> DataFrame:
+    """Per grid cell: exact report count and a HyperLogLog estimate of distinct vessels, near exact for small cells."""
     return pos.groupBy(grid_id("lon", "lat").alias("grid_id")).agg(
         F.count(F.lit(1)).alias("n_messages"),
-        F.approx_count_distinct("mmsi", rsd).cast("double").alias("est_vessels"),
+        F.greatest(F.hll_sketch_estimate(F.hll_sketch_agg("mmsi", log_registers)), F.lit(1)).cast("double").alias("est_vessels"),
     )
 
 
@@ -201,7 +200,7 @@ def vessel_daily_summary(pos: DataFrame) -> DataFrame:
 
 def port_calls(pos: DataFrame, cells: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Arrivals: reports in a port cell whose previous track report was not in a port cell."""
-    zone = checked_broadcast(cells.select("grid_id").distinct().withColumn("_port", F.lit(True)))
+    zone = cells.select("grid_id").distinct().withColumn("_port", F.lit(True))
     g = pos.select("id", "mmsi", "ts", grid_id("lon", "lat").alias("grid_id")).join(zone, "grid_id", "left")
     g = g.withColumn("_port", F.coalesce(F.col("_port"), F.lit(False)))
     p = with_previous(g, "mmsi", ["ts", "_port"], chunk_seconds)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from wakewatch.functions.geo import point_in_rings, ring_bbox
 from wakewatch.operators.tracks import global_row_numbers
-from wakewatch.operators.zones import checked_broadcast
 
 # Side of a coarse tile in degrees.
 TILE_DEG = 0.05
@@ -43,7 +42,7 @@ def polygon_tiles(polys: DataFrame, id_cols: list[str], deg: float = TILE_DEG) -
 def points_in_polygons(points: DataFrame, polys: DataFrame, id_cols: list[str], how: str = "inner",
                        lon: str = "lon", lat: str = "lat") -> DataFrame:
     """Join points with the polygons containing them (`how` = 'inner', 'left_semi' or 'left_anti')."""
-    tiles = checked_broadcast(polygon_tiles(polys, id_cols))
+    tiles = polygon_tiles(polys, id_cols)
     p = points.withColumn("_tile", tile_of(F.col(lon), F.col(lat)))
     cond = (p["_tile"] == tiles["_tile"]) & point_in_rings(tiles["rings"], p[lon], p[lat])
     j = p.join(tiles, cond, how)

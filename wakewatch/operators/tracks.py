@@ -9,7 +9,7 @@ sequences are cut into time chunks, `_chunk = floor(ts / chunk_seconds)`, and wi
 * **ghost rows** - each chunk receives the key's previous report (the last row of the previous non-empty
   chunk) as a leading row flagged `_ghost`, so `lag` is exact for every real row;
 * **chunk summaries** - one row per chunk (taken from its last row, after the local windows), folded per
-  key in chunk order by a small pandas step.  The fold sees only one row per chunk, so even a very hot key
+  key in chunk order by a small Python step.  The fold sees only one row per chunk, so even a very hot key
   is a few thousand summary rows;
 * **two hypotheses** - where a chunk's result depends on the state left by earlier chunks (is a run open
   at the chunk start?), the local windows compute both answers and the fold picks one.
@@ -23,10 +23,13 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 import pandas as pd
-from pyspark import StorageLevel
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from wakewatch.session import stored
 
 # Default chunk length: six hours of reports per key and task.
 DEFAULT_CHUNK_SECONDS = 6 * 3600
@@ -77,24 +80,20 @@ def fold_by_key(summary: DataFrame, key: str, step, init, schema: T.StructType)
     state at each key's first chunk.  Rows are hash-partitioned by key and sorted within partitions, so
     one pass over each partition's Arrow batches folds every key it holds.
     """
-    names = [f.name for f in schema.fields]
-    int_cols = [f.name for f in schema.fields if isinstance(f.dataType, (T.LongType, T.IntegerType))]
+    arrow_schema = to_arrow_schema(schema)
 
     def run(batches):
         cur, state = object(), None
-        for pdf in batches:
+        for batch in batches:
             out = []
-            for r in pdf.to_dict("records"):
+            for r in batch.to_pylist():
                 if r[key] != cur:
                     cur, state = r[key], init()
                 row, state = step(state, r)
                 out.append(row)
-            res = pd.DataFrame(out, columns=names)
-            for c in int_cols:
-                res[c] = res[c].astype("Int64")
-            yield res
+            yield pa.RecordBatch.from_pylist(out, arrow_schema)
 
-    return summary.repartition(key).sortWithinPartitions(key, "_chunk").mapInPandas(run, schema)
+    return summary.repartition(key).sortWithinPartitions(key, "_chunk").mapInArrow(run, schema)
 
 
 # ---------------------------------------------------------------------------------------------------------
@@ -237,13 +236,13 @@ def run_matches(
 
     # Chunk summaries from each chunk's last row.
     is_last = F.lead(F.lit(1)).over(w).isNull()
-    # Both the chunk summaries and the closing rows come from the same windowed rows; keep only those few
-    # marked rows cached in memory so the windows run once (evicted blocks are recomputed, never spilled).
+    # Both the chunk summaries and the closing rows come from the same windowed rows; those few are written to
+    # the shared folder, so the windows run once and each call reads its input anew.
     marked = (
         g.withColumn("_is_last", is_last)
         .where(F.col("_is_last") | F.col("_acc_n") | F.col("_acc_o"))
-        .persist(StorageLevel.MEMORY_ONLY)
     )
+    marked = stored(marked, "marked_reports")
     last_rows = marked.where("_is_last")
 
     def exit_kind(h: str) -> Column:

@@ -1,9 +1,8 @@
 """Zones given as grid cells: port cells and protected-area cells, and the reports in or out of them.
 
 A zone is a small distinct table of cell ids.  Membership is an equi-join on `grid_id`: a left anti join
-drops reports in port cells, a left semi join keeps reports in protected-area cells.  Zone tables are
-broadcast only after their size has been checked (`checked_broadcast`); a larger zone table falls back to
-a shuffle join.
+drops reports in port cells, a left semi join keeps reports in protected-area cells.  Spark broadcasts a zone
+table if its measured size allows it.
 """
 
 from __future__ import annotations
@@ -13,16 +12,6 @@ from pyspark.sql import functions as F
 
 from wakewatch.functions.grid import grid_id
 
-# Zone tables up to this many cells are broadcast; above it the join shuffles.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """`broadcast(df)` when `df` has at most `max_rows` rows, else `df` unchanged (a shuffle join)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def zone_cells(points: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
     """Distinct cells of a point layer (ports, site centroids): `grid_id`."""
     return points.select(grid_id(lon, lat).alias("grid_id")).distinct()
@@ -47,14 +36,14 @@ def grid_positions(pos: DataFrame) -> DataFrame:
 
 def far_from_ports(pos: DataFrame, cells: DataFrame) -> DataFrame:
     """Reports whose cell holds no port (cell equality, not distance), with `grid_id`."""
-    zone = checked_broadcast(cells.select("grid_id").distinct())
+    zone = cells.select("grid_id").distinct()
     gp = pos if "grid_id" in pos.columns else grid_positions(pos)
     return gp.join(zone, "grid_id", "left_anti").select(*pos.columns, *([] if "grid_id" in pos.columns else ["grid_id"]))
 
 
 def protected_area_entries(pos: DataFrame, cells: DataFrame) -> DataFrame:
     """One `protected_area` event per report made in a protected-area cell."""
-    zone = checked_broadcast(cells.select("grid_id").distinct())
+    zone = cells.select("grid_id").distinct()
     gp = pos if "grid_id" in pos.columns else grid_positions(pos)
     return gp.join(zone, "grid_id", "left_semi").select(
         F.lit("protected_area").alias("event_type"), "mmsi", "grid_id", "lat", "lon",

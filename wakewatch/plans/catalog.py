@@ -23,7 +23,6 @@ from wakewatch.operators.graph import encounter_groups as _groups
 from wakewatch.operators.inference import vessel_type_inference as _infer
 from wakewatch.operators.matches import match_points as _match_points
 from wakewatch.operators.matches import rendezvous_report as _rendezvous_report
-from wakewatch.operators.zones import checked_broadcast
 from wakewatch.operators.zones import far_from_ports as _far_from_ports
 from wakewatch.operators.zones import grid_positions as _grid_positions
 from wakewatch.operators.zones import port_cells as _port_cells
@@ -250,7 +249,8 @@ def alerts_of(pos: DataFrame, ports: DataFrame, sites: DataFrame, names=tuple(AL
 
 def _alert_job(spark, folder, name):
     pos = _pos(spark, folder)
-    alerts = alerts_of(pos, _t(spark, folder, "port_points"), _t(spark, folder, "protected_sites"), (name,))
+    sites = _t(spark, folder, "protected_sites") if "protected_area" in ALERT_PAIRS[name] else None
+    alerts = alerts_of(pos, _t(spark, folder, "port_points"), sites, (name,))
     return jobs.write_alerts(alerts, output_dir(spark, name))
 
 
@@ -298,7 +298,7 @@ def alerts_with_vessel_profile(spark, folder):
     countries = _t(spark, folder, "mid_countries").select("mid", "country")
     prof = a.join(vt.select("mmsi", "shipname", "shiptype", "type_name"), "mmsi", "left")
     prof = prof.withColumn("mid", F.floor(F.col("mmsi") / F.lit(1000000)).cast("int")).join(
-        checked_broadcast(countries), "mid", "left"
+        countries, "mid", "left"
     )
     return prof.select(
         "alert_type", "mmsi", "a_ts", "a_id", "b_ts", "b_id", "shipname", "shiptype", "type_name",

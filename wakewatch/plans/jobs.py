@@ -75,7 +75,7 @@ def _member_blocks(name: str, label: str, ev: DataFrame, pos: DataFrame, key: st
                    cols: list[tuple[str, str]], sep: str) -> DataFrame:
     m = members(ev, pos, key).drop("grid_id").withColumn("grid_id", grid_id("lon", "lat"))
     line = F.concat(F.lit(label), _fields_text(cols, sep), F.lit("\n"))
-    return m.groupBy("id_end").agg(F.sort_array(F.collect_list(F.struct("pos", line.alias("l")))).alias("ls")).select(
+    return m.groupBy("id_start", "id_end").agg(F.sort_array(F.collect_list(F.struct("pos", line.alias("l")))).alias("ls")).select(
         F.lit(name).alias("detector"), "id_end",
         F.concat(F.array_join(F.transform("ls", lambda x: x["l"]), ""), F.lit("\n")).alias("text"),
     )
