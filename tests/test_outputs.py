@@ -1,5 +1,10 @@
-"""Output folders: a committed write is kept as it is, and every job run gets a new folder."""
+"""Output folders: a retried write never repeats rows, and the newest complete run of a job counts."""
 
+import os
+
+from positions import make_positions
+from wakewatch.plans import jobs
+from wakewatch.schema import ALERT_COLUMNS
 from wakewatch.session import latest_run_folder, new_run_folder, write_once
 
 
@@ -10,10 +15,32 @@ def test_write_once_keeps_committed_output(spark, tmp_path):
     assert [r[0] for r in spark.read.parquet(path).collect()] == [1]
 
 
-def test_runs_get_new_folders(spark, tmp_path):
+def test_retry_after_a_half_finished_write_repeats_no_rows(spark, tmp_path):
+    path, rows = str(tmp_path / "out" / "batch=0"), spark.range(5)
+    rows.write.parquet(path)
+    os.remove(f"{path}/_SUCCESS")
+    write_once(rows, path)
+    assert sorted(r.id for r in spark.read.parquet(str(tmp_path / "out")).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_newest_complete_run_replaces_earlier_ones(spark, tmp_path):
     out = str(tmp_path / "job")
-    a, b = new_run_folder(spark, out), new_run_folder(spark, out)
-    assert a != b
-    for p in (a, b):
-        spark.createDataFrame([(1,)], "x int").write.parquet(p)
-    assert latest_run_folder(spark, out) == max(a, b)
+    assert latest_run_folder(spark, out) is None
+    for speed in (1.5, 2.0):
+        # One made-up alert per run.
+        values = (("a", 7, 10, 1, 48.0, -4.5, 20, 2, 48.5, -speed),)
+        kinds = "string int bigint bigint double double bigint bigint double double".split()
+        alerts = spark.createDataFrame(values, ", ".join(f"{c} {k}" for c, k in zip(ALERT_COLUMNS, kinds)))
+        jobs.write_alerts(alerts, out)
+    spark.range(1).write.parquet(f"{new_run_folder(out)}/table")  # a run that never finished
+    text = spark.read.text(f"{latest_run_folder(spark, out)}/text")
+    assert sorted(r.value for r in text.collect()) == ["7,48.0,-4.5,", "7,48.5,-2.0,"]
+
+
+def test_texts_of_detectors_on_pairs(spark):
+    pos = make_positions(spark, [{"speed": 1, "ts": 100}, {"speed": 9, "ts": 110, "lat": 48.4}])
+    texts = {r.detector: r.text for r in jobs.detector_texts(pos).where("detector in ('acceleration', 'speed_change')").collect()}
+    assert texts == {
+        "acceleration": "1acceleration,,48.3,-4.5acceleration,,48.4,-4.5\n",
+        "speed_change": "Speed Change,1,   1.0,   100,   48.3,   -4.5Speed Change,1,   9.0,   110,   48.4,   -4.5",
+    }

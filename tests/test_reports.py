@@ -5,6 +5,8 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from positions import make_positions
+from wakewatch.functions.grid import grid_id
 from wakewatch.operators import graph, inference
 from wakewatch.operators import reports as R
 from wakewatch.operators import static as ST
@@ -99,3 +101,20 @@ def test_dedup_laws(spark, data_dir):
 def test_message_shares_sum_to_100(spark, data_dir):
     total = catalog.message_share_per_type(spark, os.path.join(data_dir, "odd")).agg(F.sum("percentage")).first()[0]
     assert total == pytest.approx(100.0)
+
+
+def test_port_calls_last_until_the_first_report_outside(spark):
+    # Longitudes of two port cells and of open water, in one made-up track.
+    cells = make_positions(spark, [{"lon": -4.5}, {"lon": -4.6}]).select(grid_id("lon", "lat").alias("grid_id"))
+    track = [-4.5, -4.9, -4.5, -4.6, -4.9, -4.9, -4.5]
+    pos = make_positions(spark, [{"lon": x, "ts": 40_000 * k} for k, x in enumerate(track)])
+    got = R.port_dwell_times(pos, cells).select("id", "departure_id", "dwell_s").collect()
+    assert sorted(map(tuple, got)) == [(2, 4, 80_000), (6, None, None)]
+
+
+def test_pairs_count_once_a_day_outside_ports(spark):
+    cells = spark.createDataFrame([(5,)], "grid_id int")
+    # Made-up encounters: one pair in both orders, a lost id, one in port, and the first pair on the next day.
+    met = [(1, 2, 1, 10), (2, 1, 2, 20), (0, 3, 1, 30), (1, 3, 5, 40), (1, 3, 1, 50), (1, 2, 1, 86_400)]
+    days = R.encounter_pairs_per_day(spark.createDataFrame(met, "mmsi int, other_mmsi int, grid_id int, ts_end bigint"), cells)
+    assert sorted((str(r.day), r.n_pairs) for r in days.collect()) == [("1970-01-01", 2), ("1970-01-02", 1)]

@@ -1,5 +1,6 @@
 """Point-in-polygon joins against a plain Python even-odd test."""
 
+import math
 import os
 
 from wakewatch.operators import spatial as SP
@@ -33,6 +34,22 @@ def test_points_in_polygons_match_python(spark, data_dir):
     assert {r["id"] for r in SP.positions_at_sea(pos, land).collect()} == sea
 
 
+def test_outline_of_many_vertices_over_many_degrees(spark):
+    """A round island of 50,000 vertices and 10 degrees radius, with a round lake of 2 degrees in it."""
+    def ring(radius, n):
+        turns = [2 * math.pi * k / n for k in range(n)]
+        points = [(radius * math.cos(a), 40 + radius * math.sin(a)) for a in turns]
+        return [*points, points[0]]
+
+    land = spark.createDataFrame([(1, [ring(10, 50_000), ring(2, 1_000)])], "land_id int, rings array<array<struct<lon double, lat double>>>")
+    assert SP.polygon_bands(land, ["land_id"]).selectExpr("sum(size(_outer.edges))").first()[0] < 60_000
+    points = [(k, 0.37 * (k % 67) - 12, 28.1 + 0.41 * (k // 67)) for k in range(67 * 60)]
+    far = {k: math.hypot(x, y - 40) for k, x, y in points}
+    assert all(abs(d - r) > 1e-6 for d in far.values() for r in (2, 10))
+    got = SP.positions_at_sea(spark.createDataFrame(points, "id int, lon double, lat double"), land)
+    assert sorted(r.id for r in got.collect()) == [k for k, d in far.items() if d > 10 or d < 2]
+
+
 def test_visits_are_maximal_stretches(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     pos = spark.read.parquet(f"{folder}/ais_positions.parquet")

@@ -2,8 +2,7 @@
 
 Polygons are `rings: array<array<struct<lon double, lat double>>>`; the first ring is the outer boundary
 and the others are holes.  Every ring is closed (its last point repeats the first).  Containment uses the
-even-odd rule with straight edges in lon/lat degrees, evaluated with the higher-order `aggregate` function
-so it stays inside the JVM and whole-stage code generation.
+even-odd rule with straight edges in lon/lat degrees.
 """
 
 from __future__ import annotations
@@ -23,42 +22,18 @@ def haversine_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> C
     return F.lit(2.0 * EARTH_RADIUS_M) * F.atan2(F.sqrt(h), F.sqrt(F.lit(1.0) - h))
 
 
-def _ring_crossings(ring: Column, lon: Column, lat: Column) -> Column:
-    """Number of ring edges crossed by a ray from (lon, lat) towards +lon."""
-    n = F.size(ring)
-    edges = F.transform(
-        F.sequence(F.lit(0), F.greatest(n - 2, F.lit(-1))),
-        lambda i: F.struct(ring[i].alias("a"), ring[i + 1].alias("b")),
-    )
-    edges = F.filter(edges, lambda e: e["a"].isNotNull() & e["b"].isNotNull())
-
-    def crosses(e: Column) -> Column:
-        ax, ay = e["a"]["lon"], e["a"]["lat"]
-        bx, by = e["b"]["lon"], e["b"]["lat"]
-        straddles = (ay > lat) != (by > lat)
-        x_at = ax + (lat - ay) * (bx - ax) / (by - ay)
-        return straddles & (lon < x_at)
-
-    return F.aggregate(edges, F.lit(0), lambda acc, e: acc + F.when(crosses(e), 1).otherwise(0))
+def ring_edges(ring: Column) -> Column:
+    """Edges of a closed ring as structs of their ends: (ax, ay) to (bx, by)."""
+    n = F.greatest(F.size(ring) - 1, F.lit(0))
+    return F.zip_with(F.slice(ring, 1, n), F.slice(ring, 2, n), lambda a, b: F.struct(
+        a["lon"].alias("ax"), a["lat"].alias("ay"), b["lon"].alias("bx"), b["lat"].alias("by")
+    ))
 
 
-def point_in_rings(rings: Column, lon: Column, lat: Column) -> Column:
-    """True when (lon, lat) is inside the outer ring and inside none of the holes (even-odd rule)."""
-    outer = F.element_at(rings, 1)
-    inside_outer = (_ring_crossings(outer, lon, lat) % 2) == 1
-    holes = F.slice(rings, 2, F.greatest(F.size(rings) - 1, F.lit(0)))
-    in_hole = F.exists(holes, lambda h: (_ring_crossings(h, lon, lat) % 2) == 1)
-    return F.coalesce(inside_outer & ~in_hole, F.lit(False))
-
+def odd_crossings(edges: Column, lon: Column, lat: Column) -> Column:
+    """Whether a ray from (lon, lat) towards +lon crosses an odd number of `edges`: the point is inside their ring."""
+    def crosses(e: Column) -> Column:
+        straddles = (e["ay"] > lat) != (e["by"] > lat)
+        return straddles & (lon < e["ax"] + (lat - e["ay"]) * (e["bx"] - e["ax"]) / (e["by"] - e["ay"]))
 
-def ring_bbox(rings: Column) -> Column:
-    """Bounding box of the outer ring as struct(min_lon, max_lon, min_lat, max_lat)."""
-    outer = F.element_at(rings, 1)
-    lons = F.transform(outer, lambda p: p["lon"])
-    lats = F.transform(outer, lambda p: p["lat"])
-    return F.struct(
-        F.array_min(lons).alias("min_lon"),
-        F.array_max(lons).alias("max_lon"),
-        F.array_min(lats).alias("min_lat"),
-        F.array_max(lats).alias("max_lat"),
-    )
+    return F.aggregate(edges, F.lit(0), lambda total, e: total + F.when(crosses(e), 1).otherwise(0)) % 2 == 1

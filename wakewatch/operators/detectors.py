@@ -46,15 +46,11 @@ def prepare_reports(pos: DataFrame) -> DataFrame:
     )
 
 
-def _ensure_prepared(pos: DataFrame) -> DataFrame:
-    return pos if "grid_id" in pos.columns and "status" not in pos.columns else prepare_reports(pos)
-
-
 # ------------------------------------------------------------------------------------------ adjacent pairs
 
 
 def _pairs(pos: DataFrame, chunk_seconds: int) -> DataFrame:
-    rep = _ensure_prepared(pos)
+    rep = prepare_reports(pos)
     cols = ["id", "ts", "lat", "lon", "grid_id", "speed", "course", "heading"]
     return with_previous(rep, "mmsi", cols, chunk_seconds).where(F.col("prev").isNotNull())
 
@@ -128,7 +124,7 @@ def sharp_turn(pos: DataFrame, degrees: int = 15, circular: bool = False, skip_u
 
 def _run_events(pos: DataFrame, event_type: str, key: str, run: Column, close: Column, m0: Column,
                 measure: str, chunk_seconds: int, value: Column | None = None) -> DataFrame:
-    rep = _ensure_prepared(pos)
+    rep = prepare_reports(pos)
     m = run_matches(rep, key, run, close, m0, value=value, chunk_seconds=chunk_seconds)
     if measure == "first":
         meas = F.col("s_m0")
@@ -207,7 +203,7 @@ def slow_motion(pos: DataFrame, lo: float = 0.5, hi: float = 1.0, n: int = 10,
     """Blocks of ten adjacent reports between `lo` and `hi` knots; each streak is cut from its start."""
     if n != 10:
         raise ValueError("blocks are ten reports long")
-    rep = _ensure_prepared(pos)
+    rep = prepare_reports(pos)
     s = F.col("speed")
     rows = streak_rows(rep, "mmsi", (s >= lo) & (s <= hi), ["id", "ts", "grid_id", "lat", "lon", "speed"],
                        chunk_seconds)
@@ -298,7 +294,7 @@ def increasing_speed(pos: DataFrame, n: int = 5, chunk_seconds: int = DEFAULT_CH
     """
     if n != 5:
         raise ValueError("sequences have at least six reports")
-    rep = _ensure_prepared(pos)
+    rep = prepare_reports(pos)
     rows = streak_rows(rep, "mmsi", F.col("speed") > 0, ["id"], chunk_seconds)
     rows = rows.select("mmsi", "_streak", "id", "ts", "grid_id", "lat", "lon", "speed")
     return map_sorted_groups(rows, ["mmsi", "_streak"], ["ts", "id"], _increasing_in_streaks, EVENT_SCHEMA)

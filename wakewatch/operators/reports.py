@@ -198,17 +198,42 @@ def vessel_daily_summary(pos: DataFrame) -> DataFrame:
     )
 
 
+def port_crossings(pos: DataFrame, cells: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Reports that enter port cells (`in_port`) or leave them, compared with the vessel's previous report `prev`."""
+    zone = cells.select("grid_id").distinct().withColumn("in_port", F.lit(True))
+    g = pos.select("id", "mmsi", "ts", grid_id("lon", "lat").alias("grid_id")).join(zone, "grid_id", "left")
+    g = g.withColumn("in_port", F.coalesce(F.col("in_port"), F.lit(False)))
+    return with_previous(g, "mmsi", ["ts", "in_port"], chunk_seconds).where(F.col("in_port") != F.col("prev.in_port")).drop("_chunk")
+
+
 def port_calls(pos: DataFrame, cells: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Arrivals: reports in a port cell whose previous track report was not in a port cell."""
-    zone = cells.select("grid_id").distinct().withColumn("_port", F.lit(True))
-    g = pos.select("id", "mmsi", "ts", grid_id("lon", "lat").alias("grid_id")).join(zone, "grid_id", "left")
-    g = g.withColumn("_port", F.coalesce(F.col("_port"), F.lit(False)))
-    p = with_previous(g, "mmsi", ["ts", "_port"], chunk_seconds)
-    return p.where(F.col("_port") & F.col("prev").isNotNull() & ~F.col("prev._port")).select(
-        "id", "mmsi", "ts", "grid_id", F.col("prev.ts").alias("prev_ts")
+    return port_crossings(pos, cells, chunk_seconds).where("in_port").select("id", "mmsi", "ts", "grid_id", F.col("prev.ts").alias("prev_ts"))
+
+
+def port_dwell_times(pos: DataFrame, cells: DataFrame, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Port calls with the report that ends them and their length in seconds; null for calls that nothing ends.
+
+    Arrivals and departures alternate along a track, so a departure ends the call that the crossing before it began.
+    """
+    crossings = port_crossings(pos, cells, chunk_seconds)
+    ends = with_previous(crossings.select("id", "mmsi", "ts", "in_port"), "mmsi", ["id"], chunk_seconds).where(~F.col("in_port") & F.col("prev").isNotNull())
+    ends = ends.select(F.col("prev.id").alias("id"), F.col("id").alias("departure_id"), F.col("ts").alias("departure_ts"))
+    return crossings.where("in_port").join(ends, "id", "left").select(
+        "id", "mmsi", "grid_id", F.col("ts").alias("arrival_ts"), "departure_id", "departure_ts", (F.col("departure_ts") - F.col("ts")).alias("dwell_s")
     )
 
 
+def encounter_pairs_per_day(encounters: DataFrame, cells: DataFrame) -> DataFrame:
+    """Distinct pairs of vessels with an encounter outside port cells, by the UTC day on which it completes.
+
+    Encounters of vessel 0, a lost id, don't count.
+    """
+    at_sea = encounters.join(cells.select("grid_id").distinct(), "grid_id", "left_anti").where("mmsi <> 0 and other_mmsi <> 0")
+    pair = F.struct(F.least("mmsi", "other_mmsi"), F.greatest("mmsi", "other_mmsi"))
+    return at_sea.groupBy(day_of(F.col("ts_end")).alias("day")).agg(F.countDistinct(pair).alias("n_pairs"))
+
+
 def dedup_positions(pos: DataFrame) -> DataFrame:
     """One row per group of repeated receptions (equal in all columns but id; nulls equal): the first
     arrival's row plus the group size `n_copies`."""

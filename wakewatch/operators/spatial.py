@@ -1,10 +1,8 @@
 """Point-in-polygon joins of reports and ports with fishing zones, protected sites and coastline.
 
-Polygon tables are small and fixed; reports are the large side.  Each polygon is listed once per coarse
-tile (`TILE_DEG` degrees square) its outer ring's bounding box touches, and each point computes its own
-tile, so the join is an equi-join on the tile id: the tile table is broadcast after a size check and the
-exact even-odd test (`point_in_rings`) runs only on the few polygons sharing the point's tile.  Nothing is
-shuffled on the report side.
+Whether a point lies in a polygon depends only on the edges at its latitude.  So polygons are cut into narrow bands
+of latitude, each holding the edges that reach it, and points join the band they lie in.  An edge is listed once for
+each band that it reaches; no outline is copied, however many degrees it spans.
 """
 
 from __future__ import annotations
@@ -12,43 +10,44 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakewatch.functions.geo import point_in_rings, ring_bbox
+from wakewatch.functions.geo import odd_crossings, ring_edges
 from wakewatch.operators.tracks import global_row_numbers
 
-# Side of a coarse tile in degrees.
-TILE_DEG = 0.05
-_TILE_ROW = 100000
+# Height of a band in degrees.
+BAND_DEG = 0.02
 
 
-def tile_of(lon: Column, lat: Column, deg: float = TILE_DEG) -> Column:
-    tx = F.floor(lon / F.lit(deg))
-    ty = F.floor(lat / F.lit(deg))
-    ok = lon.between(-360, 360) & lat.between(-180, 180)
-    return F.when(ok, tx * F.lit(_TILE_ROW) + ty).cast("long")
+def band_of(lat: Column) -> Column:
+    return F.floor(lat / F.lit(BAND_DEG)).cast("long")
 
 
-def polygon_tiles(polys: DataFrame, id_cols: list[str], deg: float = TILE_DEG) -> DataFrame:
-    """One row per (polygon, tile touched by its outer ring's bounding box): `_tile`, ids, `rings`."""
-    b = polys.select(*id_cols, "rings", ring_bbox(F.col("rings")).alias("bb"))
-    x0, x1 = F.floor(F.col("bb.min_lon") / deg), F.floor(F.col("bb.max_lon") / deg)
-    y0, y1 = F.floor(F.col("bb.min_lat") / deg), F.floor(F.col("bb.max_lat") / deg)
-    return (
-        b.withColumn("_tx", F.explode(F.sequence(x0, x1)))
-        .withColumn("_ty", F.explode(F.sequence(y0, y1)))
-        .select(*id_cols, "rings", (F.col("_tx") * F.lit(_TILE_ROW) + F.col("_ty")).cast("long").alias("_tile"))
+def polygon_bands(polys: DataFrame, id_cols: list[str]) -> DataFrame:
+    """One row per polygon and band: ids, `_band`, the `_outer` ring's edges with their extent, and those of `_holes`."""
+    rings = polys.withColumn("_poly", F.monotonically_increasing_id()).select(*id_cols, "_poly", F.posexplode("rings").alias("_ring", "_points"))
+    edges = rings.select(*id_cols, "_poly", "_ring", F.explode(ring_edges(F.col("_points"))).alias("e"))
+    low, high = F.least("e.ay", "e.by"), F.greatest("e.ay", "e.by")
+    # No ray along a parallel crosses a level edge.
+    sloped = edges.where((low < high) & (low >= -90) & (high <= 90))
+    banded = sloped.withColumn("_band", F.explode(F.sequence(band_of(low), band_of(high))))
+    keys = [*id_cols, "_poly", "_band"]
+    parts = banded.groupBy(*keys, "_ring").agg(
+        F.collect_list("e").alias("edges"), F.min(F.least("e.ax", "e.bx")).alias("west"), F.max(F.greatest("e.ax", "e.bx")).alias("east")
+    )
+    return parts.groupBy(*keys).agg(
+        F.first(F.when(F.col("_ring") == 0, F.struct("edges", "west", "east")), ignorenulls=True).alias("_outer"),
+        F.collect_list(F.when(F.col("_ring") > 0, F.col("edges"))).alias("_holes"),
     )
 
 
 def points_in_polygons(points: DataFrame, polys: DataFrame, id_cols: list[str], how: str = "inner",
                        lon: str = "lon", lat: str = "lat") -> DataFrame:
     """Join points with the polygons containing them (`how` = 'inner', 'left_semi' or 'left_anti')."""
-    tiles = polygon_tiles(polys, id_cols)
-    p = points.withColumn("_tile", tile_of(F.col(lon), F.col(lat)))
-    cond = (p["_tile"] == tiles["_tile"]) & point_in_rings(tiles["rings"], p[lon], p[lat])
-    j = p.join(tiles, cond, how)
-    if how == "inner":
-        return j.drop("_tile", "rings")
-    return j.drop("_tile")
+    bands = polygon_bands(polys, id_cols)
+    p = points.withColumn("_band", band_of(F.col(lat)))
+    x, y, outer = p[lon], p[lat], bands["_outer"]
+    in_hole = F.exists(bands["_holes"], lambda edges: odd_crossings(edges, x, y))
+    inside = x.between(outer["west"], outer["east"]) & odd_crossings(outer["edges"], x, y) & ~in_hole
+    return p.join(bands, (p["_band"] == bands["_band"]) & inside, how).drop("_band", "_poly", "_outer", "_holes")
 
 
 def positions_in_fishing_areas(pos: DataFrame, zones: DataFrame) -> DataFrame:

@@ -7,8 +7,6 @@ session's shared folder (`spark.checkpoint.dir`) and return the written table.
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,13 +44,8 @@ def _pos(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def output_dir(spark: SparkSession, job: str) -> str:
-    """A fresh output folder for `job` under the shared folder; local sessions without one get a scratch
-    folder of their own."""
-    if not (spark.conf.get(S.CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()):
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {S.CHECKPOINT_KEY} to a shared folder")
-        S.use_checkpoint_dir(spark, tempfile.mkdtemp(prefix="wakewatch-"))
-    return S.scratch_path(spark, job)
+    """The folder of a job's runs under the shared folder; the newest complete run replaces earlier ones."""
+    return f"{S.checkpoint_dir(spark).rstrip('/')}/wakewatch/{job}"
 
 
 # ----------------------------------------------------------------------------------------------- positions
@@ -209,16 +202,11 @@ def match_points(spark, folder):
 def rendezvous_report(spark, folder):
     """Text block per rendezvous match, also written as text files."""
     pos = _pos(spark, folder)
-    rep = _rendezvous_report(pos, E.rendezvous(pos))
-    out = output_dir(spark, "rendezvous_report")
-    table = jobs.write_table(rep, f"{out}/table")
-    jobs.write_text(table, f"{out}/text")
-    return table
+    return jobs.write_report(_rendezvous_report(pos, E.rendezvous(pos)), output_dir(spark, "rendezvous_report"))
 
 
 def encounter_groups(spark, folder):
     """Vessels linked directly or through others by rendezvous or following encounters."""
-    output_dir(spark, "encounter_groups")
     pos = _pos(spark, folder)
     enc = E.rendezvous(pos).unionByName(E.following(pos))
     return _groups(enc)
@@ -382,9 +370,20 @@ def port_calls(spark, folder):
     return R.port_calls(_pos(spark, folder), _port_cells(_t(spark, folder, "port_points")))
 
 
+def port_dwell_times(spark, folder):
+    """How long each port call lasts, from arrival to the first report outside port cells."""
+    return R.port_dwell_times(_pos(spark, folder), _port_cells(_t(spark, folder, "port_points")))
+
+
+def encounter_pairs_per_day(spark, folder):
+    """Distinct pairs of vessels that meet or follow each other at sea, by day."""
+    pos = _pos(spark, folder)
+    return R.encounter_pairs_per_day(E.rendezvous(pos).unionByName(E.following(pos)), _port_cells(_t(spark, folder, "port_points")))
+
+
 def dedup_positions(spark, folder):
     """Repeated receptions collapsed, written as a table and returned from it."""
-    return jobs.write_table(R.dedup_positions(_pos(spark, folder)), output_dir(spark, "dedup_positions"))
+    return jobs.write_table(R.dedup_positions(_pos(spark, folder)), S.new_run_folder(output_dir(spark, "dedup_positions")))
 
 
 def late_reports(spark, folder, allowance: int = 600):
@@ -409,7 +408,7 @@ def empty_cargo_vessels(spark, folder, is_empty=None):
 
 def vessel_type_inference(spark, folder):
     """Predicted type group for vessels without a usable static type (features are checkpointed)."""
-    output_dir(spark, "vessel_type_inference")
+    S.use_checkpoint_dir(spark, S.checkpoint_dir(spark))
     return _infer(_pos(spark, folder), _t(spark, folder, "ais_static"), _t(spark, folder, "ship_type_codes"))
 
 
@@ -442,19 +441,15 @@ def protected_site_visits(spark, folder):
 def ingest_raw_feed(spark, folder):
     """Raw feed lines parsed to reports; reports and quarantined lines are written as tables."""
     feed = _t(spark, folder, "ais_feed")
-    out = output_dir(spark, "ingest_raw_feed")
-    FD.feed_rejects(feed).where(F.col("topic") == FD.RAW_TOPIC).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    return jobs.write_table(FD.ingest_raw(feed), f"{out}/positions")
+    rejects = FD.feed_rejects(feed).where(F.col("topic") == FD.RAW_TOPIC)
+    return jobs.write_parsed(FD.ingest_raw(feed), rejects, output_dir(spark, "ingest_raw_feed"))
 
 
 def ingest_gridded_feed(spark, folder):
     """Gridded feed lines parsed to reports; reports and quarantined lines are written as tables."""
     feed = _t(spark, folder, "ais_feed")
-    out = output_dir(spark, "ingest_gridded_feed")
-    FD.feed_rejects(feed).where(F.col("topic") == FD.GRIDDED_TOPIC).write.mode("errorifexists").parquet(
-        f"{out}/quarantine"
-    )
-    return jobs.write_table(FD.ingest_gridded(feed), f"{out}/positions")
+    rejects = FD.feed_rejects(feed).where(F.col("topic") == FD.GRIDDED_TOPIC)
+    return jobs.write_parsed(FD.ingest_gridded(feed), rejects, output_dir(spark, "ingest_gridded_feed"))
 
 
 def feed_rejects(spark, folder):
@@ -470,4 +465,4 @@ def far_from_ports_job(spark, folder):
 
 def export_gridded_feed(spark, folder):
     """Stored reports as keyed gridded feed lines, written to a feed folder."""
-    return jobs.write_table(FD.export_gridded_feed(_pos(spark, folder)), output_dir(spark, "export_gridded_feed"))
+    return jobs.write_table(FD.export_gridded_feed(_pos(spark, folder)), S.new_run_folder(output_dir(spark, "export_gridded_feed")))

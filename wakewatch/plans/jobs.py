@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakewatch.functions.grid import grid_id
-from wakewatch.session import new_run_folder
+from wakewatch.session import finish_run, new_run_folder
 from wakewatch.functions.text import format_double
 from wakewatch.operators import detectors as D
 from wakewatch.operators import encounters as E
@@ -41,12 +41,30 @@ def alert_text(alerts: DataFrame) -> DataFrame:
     return alerts.select(F.concat(part("a_lat", "a_lon"), F.lit("\n"), part("b_lat", "b_lon")).alias("text"))
 
 
+def write_report(report: DataFrame, out_dir: str) -> DataFrame:
+    """Write a report as a table and its `text` as text files in a new run folder under `out_dir`; returns the table."""
+    run = new_run_folder(out_dir)
+    table = write_table(report, f"{run}/table")
+    write_text(table, f"{run}/text")
+    finish_run(report.sparkSession, run)
+    return table
+
+
 def write_alerts(alerts: DataFrame, out_dir: str) -> DataFrame:
-    """Write alerts as a table and as text in a new run folder under `out_dir` (the newest run replaces
-    earlier output for readers of `latest_run_folder`); returns the table."""
-    run = new_run_folder(alerts.sparkSession, out_dir)
+    """Write alerts as a table and as text in a new run folder under `out_dir`; returns the table."""
+    run = new_run_folder(out_dir)
     table = write_table(alerts, f"{run}/table")
     write_text(alert_text(table), f"{run}/text")
+    finish_run(alerts.sparkSession, run)
+    return table
+
+
+def write_parsed(reports: DataFrame, rejects: DataFrame, out_dir: str) -> DataFrame:
+    """Write parsed reports and quarantined lines as tables in a new run folder under `out_dir`; returns the reports."""
+    run = new_run_folder(out_dir)
+    write_table(rejects, f"{run}/quarantine")
+    table = write_table(reports, f"{run}/positions")
+    finish_run(reports.sparkSession, run)
     return table
 
 
@@ -56,13 +74,14 @@ def far_from_ports_job(feed: DataFrame, ports: DataFrame, out_dir: str) -> DataF
     Writes, in a new run folder under `out_dir`, `lines` (text), `table` (msg_id, line) and `quarantine`
     (unreadable lines); the newest run replaces earlier output for readers of `latest_run_folder`.
     """
-    run = new_run_folder(feed.sparkSession, out_dir)
+    run = new_run_folder(out_dir)
     kept = far_from_ports(ingest_raw(feed), port_cells(ports))
     lines = kept.select("msg_id", render_line(GRIDDED_FIELDS, label=LABEL).alias("line"))
     table = write_table(lines, f"{run}/table")
     write_text(table, f"{run}/lines", "line")
     rej = feed_rejects(feed).where(F.col("topic") == "ais.raw")
-    rej.write.mode("errorifexists").parquet(f"{run}/quarantine")
+    write_table(rej, f"{run}/quarantine")
+    finish_run(feed.sparkSession, run)
     return table
 
 
@@ -71,29 +90,26 @@ def _fields_text(cols: list[tuple[str, str]], sep: str) -> F.Column:
     return F.concat_ws(sep, *parts)
 
 
-def _member_blocks(name: str, label: str, ev: DataFrame, pos: DataFrame, key: str,
-                   cols: list[tuple[str, str]], sep: str) -> DataFrame:
+def _member_blocks(name: str, label: str, ev: DataFrame, pos: DataFrame, key: str, cols: list[tuple[str, str]],
+                   sep: str, line_end: str = "\n", block_end: str = "\n", head: str | None = None) -> DataFrame:
+    """One text block per match: the `head` column of its first report, then each member's labelled fields."""
     m = members(ev, pos, key).drop("grid_id").withColumn("grid_id", grid_id("lon", "lat"))
-    line = F.concat(F.lit(label), _fields_text(cols, sep), F.lit("\n"))
-    return m.groupBy("id_start", "id_end").agg(F.sort_array(F.collect_list(F.struct("pos", line.alias("l")))).alias("ls")).select(
-        F.lit(name).alias("detector"), "id_end",
-        F.concat(F.array_join(F.transform("ls", lambda x: x["l"]), ""), F.lit("\n")).alias("text"),
-    )
+    line = F.concat(F.lit(label), _fields_text(cols, sep), F.lit(line_end))
+    first = F.min_by(F.col(head).cast("string"), "pos") if head else F.lit("")
+    blocks = m.groupBy("id_start", "id_end").agg(F.sort_array(F.collect_list(F.struct("pos", line.alias("l")))).alias("ls"), first.alias("head"))
+    text = F.concat("head", F.array_join(F.transform("ls", lambda x: x["l"]), ""), F.lit(block_end))
+    return blocks.select(F.lit(name).alias("detector"), "id_end", text.alias("text"))
 
 
 def detector_texts(pos: DataFrame) -> DataFrame:
     """Text blocks of the eight text detectors on `pos`: `detector, id_end, text`."""
     rep = D.prepare_reports(pos)
-    out = []
-    acc = D.acceleration(rep)
-    out.append(acc.select(
-        F.lit("acceleration").alias("detector"), "id_end",
-        F.concat(F.lit("acceleration,"), F.col("mmsi").cast("string"), F.lit(","), format_double(F.col("lat")), F.lit(","),
-                 format_double(F.col("lon")), F.lit("\n")).alias("text"),
-    ))
-    sc = D.speed_change(rep)
-    out.append(_member_blocks("speed_change", "Speed Change,", sc, pos, "mmsi",
-                              [("mmsi", "int"), ("speed", "double"), ("ts", "int"), ("lat", "double"), ("lon", "double")], WIDE))
+    # Pairs of reports print on one line each.
+    out = [_member_blocks("acceleration", "acceleration,,", D.acceleration(rep), pos, "mmsi",
+                          [("lat", "double"), ("lon", "double")], ",", line_end="", head="mmsi")]
+    out.append(_member_blocks("speed_change", "Speed Change,", D.speed_change(rep), pos, "mmsi",
+                              [("mmsi", "int"), ("speed", "double"), ("ts", "int"), ("lat", "double"), ("lon", "double")], WIDE,
+                              line_end="", block_end=""))
     out.append(_member_blocks("slow_motion", "Slow Motion,", D.slow_motion(rep), pos, "mmsi",
                               [("mmsi", "int"), ("speed", "double"), ("ts", "int"), ("lat", "double"), ("lon", "double")], WIDE))
     out.append(_member_blocks("increasing_speed", "Increasing speed,", D.increasing_speed(rep), pos, "mmsi",
@@ -121,9 +137,10 @@ def detector_reports_job(spark: SparkSession, pos: DataFrame, ports: DataFrame,
     Writes, in a new run folder under `out_dir`, `table` (detector, id_end, text) and one text folder per
     detector; the newest run replaces earlier output for readers of `latest_run_folder`.
     """
-    run = new_run_folder(spark, out_dir)
+    run = new_run_folder(out_dir)
     open_sea = far_from_ports(pos, port_cells(ports)).drop("grid_id")
     table = write_table(detector_texts(open_sea), f"{run}/table")
     for name in [r[0] for r in table.select("detector").distinct().collect()]:
         write_text(table.where(F.col("detector") == name), f"{run}/{name}")
+    finish_run(spark, run)
     return table

@@ -1,12 +1,13 @@
 """Session settings and shared folders.
 
 Jobs that cut lineage or write intermediate tables use the cluster's shared folder named by
-`spark.checkpoint.dir`.  Library code only reads that setting; callers that run without a cluster (tests,
-local trials) set it themselves with `use_checkpoint_dir`.
+`spark.checkpoint.dir`.  A local session that names none gets a temporary folder of its own.
 """
 
 from __future__ import annotations
 
+import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,11 +41,11 @@ def build_session(master: str | None = None, app: str = "wakewatch", conf: dict
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by `spark.checkpoint.dir`; raises when the session names none."""
+    """The shared folder named by `spark.checkpoint.dir`; on a cluster it must be set."""
     d = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
-    if not d:
+    if not d and not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_KEY} is not set; jobs that write intermediate tables need a shared folder")
-    return d
+    return d or use_checkpoint_dir(spark, tempfile.mkdtemp(prefix="wakewatch-"))
 
 
 def use_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
@@ -81,29 +82,42 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_once(df, path: str, fmt: str = "parquet") -> None:
+def write_once(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Write `df` at `path` unless a committed write (`_SUCCESS`) is already there.
 
-    Used where a retried step must produce the same files: a finished earlier attempt is kept as it is,
-    an unfinished one (no `_SUCCESS`, no data files under Spark's commit protocol) is written over by
-    appending, so nothing is ever deleted.
+    The files go to a new folder beside it, which is renamed once complete, so a step that is retried after a crash
+    neither repeats nor misses rows.  Files without `_SUCCESS` that lie at `path` are set aside under a name that
+    readers skip; nothing is deleted.
     """
-    if path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+    spark = df.sparkSession
+    if path_exists(spark, f"{path}/_SUCCESS"):
         return
-    df.write.mode("append").format(fmt).save(path)
+    parent = path.rstrip("/").rpartition("/")[0]
+    attempt = f"{parent}/_attempt-{uuid.uuid4().hex}"
+    df.write.format(fmt).save(attempt)
+    fs, target, jvm = _fs(spark, path)
+    if fs.exists(target):
+        fs.rename(target, jvm.org.apache.hadoop.fs.Path(f"{parent}/_unfinished-{uuid.uuid4().hex}"))
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(attempt), target):
+        raise OSError(f"could not move {attempt} to {path}")
+
 
+def new_run_folder(out_dir: str) -> str:
+    """A fresh folder for one run of a job under `out_dir`; names sort by time."""
+    return f"{out_dir.rstrip('/')}/run={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
-def new_run_folder(spark: SparkSession, out_dir: str) -> str:
-    """A fresh folder for one run of a job under `out_dir`; the newest run supersedes earlier ones."""
-    import time
 
-    return f"{out_dir.rstrip('/')}/run={time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+def finish_run(spark: SparkSession, run: str) -> None:
+    """Mark a run folder as complete: from now on it replaces earlier runs for readers."""
+    fs, marker, _ = _fs(spark, f"{run}/_SUCCESS")
+    fs.create(marker, True).close()
 
 
 def latest_run_folder(spark: SparkSession, out_dir: str) -> str | None:
-    """The newest completed run folder under `out_dir` (its `_SUCCESS`-marked outputs)."""
+    """The newest complete run folder under `out_dir`."""
     fs, p, _ = _fs(spark, out_dir)
     if not fs.exists(p):
         return None
-    runs = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith("run="))
-    return f"{out_dir.rstrip('/')}/{runs[-1]}" if runs else None
+    runs = sorted((s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith("run=")), reverse=True)
+    folders = (f"{out_dir.rstrip('/')}/{name}" for name in runs)
+    return next((f for f in folders if path_exists(spark, f"{f}/_SUCCESS")), None)
