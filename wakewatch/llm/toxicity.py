@@ -12,8 +12,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,17 +63,47 @@ class ToxicityModel:
         return out
 
 
+def fit_logistic(present: np.ndarray, scale: np.ndarray, labels: np.ndarray, penalty: float, steps: int = 30) -> tuple[np.ndarray, float]:
+    """Weights of the scaled features and intercept that minimise the mean log loss plus half the penalised squares.
+
+    Newton's method; each step is halved until the loss falls, and steps end once they no longer lower it.
+    """
+    rows = np.hstack([present * scale.astype(np.float32), np.ones((len(labels), 1), np.float32)])
+    ridge = np.full(rows.shape[1], penalty)
+    ridge[-1] = 1e-9
+    weights = np.zeros(rows.shape[1])
+
+    def loss(w: np.ndarray) -> float:
+        odds = rows @ w.astype(np.float32)
+        return float(np.mean(np.logaddexp(0, odds) - labels * odds) + ridge @ (w * w) / 2)
+
+    now = loss(weights)
+    for _ in range(steps):
+        chance = 1 / (1 + np.exp(-np.clip(rows @ weights.astype(np.float32), -50, 50)))
+        slope = rows.T @ (chance - labels).astype(np.float32) / len(labels) + ridge * weights
+        curve = rows.T @ (rows * (chance * (1 - chance))[:, None].astype(np.float32)) / len(labels) + np.diag(ridge)
+        step = np.linalg.solve(curve.astype(np.float64) + 1e-7 * np.eye(len(ridge)), slope)
+        while (new := loss(weights - step)) > now and np.abs(step).max() > 1e-6:
+            step /= 2
+        if now - new < 1e-6:
+            break
+        weights, now = weights - step, new
+    return weights[:-1], float(weights[-1])
+
+
 def train(labelled: DataFrame, text: str = "text", label: str = "toxic", most_rows: int = 20_000, n_features: int = 1_024, penalty: float = 0.001, tasks: int = 16) -> ToxicityModel:
     """Fit the classifier on rows whose label is 0 or 1; others are ignored, and null texts count as empty.
 
-    At most about `most_rows` rows are used, picked by a hash of their text.  Without rows of both classes the
-    model gives every text the share of class 1 (one half without any row).
+    At most about `most_rows` texts are used, picked by a hash of the text; repeats of a text with the same label
+    count once.  Tasks count n-grams and mark each text's features; only those marks, `n_features` bits for a text,
+    reach the fit.  Without rows of both classes the model gives every text the share of class 1 (one half without
+    any row).
     """
     rows = labelled.select(F.coalesce(text, F.lit("")).alias("text"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
-    total = sum(sizes.values())
-    share = min(1.0, most_rows / max(total, 1))
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).repartition(tasks).persist()
+    share = min(1.0, most_rows / max(sum(sizes.values()), 1))
+    picked = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
+    sample = picked.dropDuplicates(["text", "label"]).repartition(tasks).persist()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Texts of each class that hold each bucket: one row for a task."""
@@ -89,7 +117,7 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", most_ro
 
     try:
         counts, clean, toxic = np.zeros((2, 1 << BITS)), 0, 0
-        for row in sample.mapInArrow(count, "counts binary, clean bigint, toxic bigint").toLocalIterator():
+        for row in sample.mapInArrow(count, "counts binary, clean bigint, toxic bigint").collect():
             counts += np.frombuffer(row.counts, np.int32).reshape(2, -1)
             clean, toxic = clean + row.clean, toxic + row.toxic
         if not clean or not toxic:
@@ -103,17 +131,19 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", most_ro
         scale = np.concatenate([[0.0], ratio[chosen]])
         unweighted = ToxicityModel(features, np.zeros(len(scale)), 0.0)
 
-        @F.udf(VectorUDT())
-        def scaled(text):
-            present = unweighted.present([text])[1]
-            return Vectors.sparse(len(scale), present, scale[present])
-
-        table = sample.select(scaled("text").alias("features"), F.col("label").cast("double")).persist()
-        try:
-            fit = LogisticRegression(regParam=penalty, standardization=False, maxIter=60).fit(table)
-        finally:
-            table.unpersist()
-        return ToxicityModel(features, fit.coefficients.toArray() * scale, float(fit.intercept))
+        @F.arrow_udf("binary")
+        def marks(texts: pa.Array) -> pa.Array:
+            out = []
+            for _, rows in text_parts(texts, BYTES_AT_ONCE):
+                present = np.zeros((len(rows), len(scale)), bool)
+                present[unweighted.present(rows)] = True
+                out += [bits.tobytes() for bits in np.packbits(present, axis=1)]
+            return pa.array(out, pa.binary())
+
+        marked = sample.select(marks("text").alias("marks"), "label").orderBy("marks", "label").collect()
+        present = np.unpackbits(np.frombuffer(b"".join(r.marks for r in marked), np.uint8).reshape(len(marked), -1), axis=1, count=len(scale))
+        weights, intercept = fit_logistic(present, scale, np.array([r.label for r in marked], float), penalty)
+        return ToxicityModel(features, weights * scale, intercept)
     finally:
         sample.unpersist()
 
