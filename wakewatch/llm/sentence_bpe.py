@@ -26,6 +26,7 @@ SPACE = "▁"
 UNKNOWN_TEXT = " ⁇ "
 NEVER = np.iinfo(np.int32).max
 BYTES_AT_ONCE = 2_000_000
+SLOT_BITS = 20
 
 
 def _replace_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -36,6 +37,11 @@ def _replace_byte(error: UnicodeDecodeError) -> tuple[str, int]:
 codecs.register_error("replace_each_byte", _replace_byte)
 
 
+def _slot(pairs: np.ndarray) -> np.ndarray:
+    """Hash of symbol pairs in `SLOT_BITS` bits."""
+    return ((pairs.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+
+
 class SentenceBpe:
     def __init__(self, path: str):
         from sentencepiece import SentencePieceProcessor
@@ -61,6 +67,10 @@ class SentenceBpe:
         self.pairs = np.array(sorted(pairs), np.int64)
         self.merged = np.array([pairs[k] for k in self.pairs.tolist()], np.int64)
         self.rank = rank[self.merged].astype(np.int32)
+        # Where the pair of each hash lies; -1 where several pairs share a hash, which a binary search then tells apart.
+        self.slots = np.zeros(1 << SLOT_BITS, np.int32)
+        slot, first, often = np.unique(_slot(self.pairs), return_index=True, return_counts=True)
+        self.slots[slot] = np.where(often > 1, -1, first)
         # A line break that no longer piece holds can end a word, which makes words repeat more often.
         own_line = not any("\n" in p and len(p) > 1 for p in self.symbol)
         self.splitter = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n" if own_line else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
@@ -80,7 +90,9 @@ class SentenceBpe:
     def _look_up(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and merged symbol of pairs; `NEVER` where the model has no such piece."""
         key = left << 32 | right
-        at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+        at = self.slots[_slot(key)]
+        shared = np.flatnonzero(at < 0)
+        at[shared] = np.minimum(np.searchsorted(self.pairs, key[shared]), len(self.pairs) - 1)
         return np.where(self.pairs[at] == key, self.rank[at], NEVER), self.merged[at]
 
     def _encode_new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +118,7 @@ class SentenceBpe:
             keep[at + 1] = False
             at -= np.arange(len(at))  # where the merged symbols lie after compaction
             symbols, word, rank, piece = symbols[keep], word[keep], rank[keep], piece[keep]
-            changed = np.unique(np.concatenate([at, np.maximum(at - 1, 0)]))
+            changed = np.concatenate([at, np.maximum(at - 1, 0)])
             rank[changed], piece[changed] = self._pairs_at(symbols, word, changed)
         symbols = np.concatenate([s for s, _ in done]) if done else symbols
         word = np.concatenate([w for _, w in done]) if done else word
@@ -124,7 +136,7 @@ class SentenceBpe:
         at = np.flatnonzero(rank == best)
         run = np.flatnonzero(np.diff(at, prepend=-2) != 1)  # of overlapping occurrences, every other one
         at = at[(np.arange(len(at)) - np.repeat(run, np.diff(run, append=len(at)))) % 2 == 0]
-        if len(at) == len(np.unique(word[at])):
+        if np.diff(word[at]).all():
             return at
         # Neighbours as they are when a merge happens: those to the left already merged, those to the right not.
         joined = np.diff(at, prepend=-3) == 2
