@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wakewatch.llm.blocks import in_blocks, map_places, meeting, smallest_linked
@@ -79,6 +79,12 @@ def token_sets(docs: DataFrame, runs: int, key: str = "doc_id", text: str = "tex
     return docs.select(key, text).mapInArrow(build, f"key {kind}, set_id binary, size int, tokens binary, keys array<bigint>")
 
 
+def _children(bucket: Column, begin: int) -> Column:
+    """The two buckets that a set goes to when `bucket` is split; their keys lie from `begin` on in its list."""
+    at = [bucket["k"] * 2 + branch for branch in range(BRANCHES)]
+    return F.array(*[F.struct(k.alias("k"), F.get("keys", k + begin).alias("node"), bucket["n"].alias("parent")) for k in at])
+
+
 def buckets(sets: DataFrame, runs: int, most: int) -> DataFrame:
     """`row` and `met`: the buckets of at least two sets that each set ends in, with their sizes.
 
@@ -93,9 +99,10 @@ def buckets(sets: DataFrame, runs: int, most: int) -> DataFrame:
         final = F.lit(True) if depth == DEPTH else (F.col("n") <= most) | F.col("n").between(0.75 * F.col("parent"), F.col("parent"))
         ends.append(met.where(final).select("row", F.struct(F.xxhash64("n", "members").alias("id"), "n").alias("bucket")))
         begin += runs * BRANCHES**depth
-        # Only members of large buckets need their further keys.
-        children = met.where(~final).select("row", F.col("n").cast("double").alias("parent"), F.explode(F.array(F.col("k") * 2, F.col("k") * 2 + 1)).alias("k"))
-        placed = children.join(sets, "row").select("row", "k", F.get("keys", F.col("k") + begin).alias("node"), "parent")
+        if depth < DEPTH:
+            # Members of large buckets fetch their keys once, whatever the number of such buckets they are in.
+            large = met.where(~final).groupBy("row").agg(F.collect_list(F.struct("k", F.col("n").cast("double").alias("n"))).alias("large"))
+            placed = large.join(sets, "row").select("row", F.inline(F.flatten(F.transform("large", lambda bucket: _children(bucket, begin)))))
     return functools.reduce(DataFrame.union, ends).groupBy("row").agg(F.sort_array(F.collect_set("bucket")).alias("met"))
 
 
