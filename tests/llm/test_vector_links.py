@@ -31,5 +31,18 @@ def test_links_equal_all_pairs(spark):
     assert np.mean([found[k].component_id == group[k] for k in range(len(vectors))]) > 0.98
 
 
+def test_large_groups_stay_whole(spark):
+    """1,000 vectors equal but for tiny noise among others, and near vectors whose own copies would fill any short list."""
+    dice = np.random.default_rng(2)
+    equal = dice.standard_normal(24) + 1e-7 * dice.standard_normal((1000, 24))
+    centre = dice.standard_normal(24)
+    copied = np.repeat(centre + 0.12 * dice.standard_normal((50, 24)), 20, axis=0)
+    vectors = [*equal, *dice.standard_normal((2000, 24)), *copied]
+    rows = [(k, v.tolist(), int(k >= 3000)) for k, v in enumerate(vectors)]
+    found = {r.vec_id: r for r in near_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, label int")).collect()}
+    assert {(found[k].component_id, found[k].n_links) for k in range(1000)} == {(0, 999)}
+    assert {found[k].component_id for k in range(3000, 4000)} == {3000}
+
+
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")).count() == 0

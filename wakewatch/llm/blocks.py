@@ -10,14 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def in_blocks(members: DataFrame, group: str, size: Column, row: str, most: int, across: bool = True) -> DataFrame:
+def in_blocks(members: DataFrame, group: str, size: Column, row: str, most: int, turn: int | None = None) -> DataFrame:
     """Deal the members of each group to blocks of about `most`, and each pair of blocks to one place.
 
     Adds `place`, a key of what must meet, and `block_a` and `side`: a member of an off-diagonal place meets those
-    of the other `side` only.  Without `across`, blocks are compared only within themselves.
+    of the other `side` only.  With a `turn`, blocks are compared only within themselves, and members are dealt anew
+    for each group and turn, so that two whom one group parts can meet in another.
     """
-    dealt = members.withColumn("__blocks", F.ceil(size / most).cast("int")).withColumn("__own", F.pmod(F.xxhash64(F.col(row), F.lit(17)), F.col("__blocks")).cast("int"))
-    others = F.sequence(F.lit(0), F.col("__blocks") - 1) if across else F.array("__own")
+    dealt_by = F.xxhash64(F.col(row), F.lit(17)) if turn is None else F.xxhash64(F.col(row), F.col(group), F.lit(turn))
+    dealt = members.withColumn("__blocks", F.ceil(size / most).cast("int")).withColumn("__own", F.pmod(dealt_by, F.col("__blocks")).cast("int"))
+    others = F.sequence(F.lit(0), F.col("__blocks") - 1) if turn is None else F.array("__own")
     met = dealt.withColumn("__other", F.explode(others))
     a, b = F.least("__own", "__other"), F.greatest("__own", "__other")
     return met.withColumns({"place": F.xxhash64(group, a, b), "side": F.when(a == b, 0).when(F.col("__own") == a, 1).otherwise(2)}).drop("__blocks", "__own", "__other")

@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by NN-descent.
 
 Random hyperplanes cut each label's vectors into small leaves, whose members give every vector its first
-neighbours.  Then neighbours of neighbours are compared and the lists improved, until an audit of sampled vectors
-against all others finds enough of their links.  Where links fill a list, it is enlarged to everything that its
-links lead to: the members of each connected group are compared with one another, in blocks.
+neighbours.  Then neighbours of neighbours are compared and the lists improved.  Where links fill a list, it is
+enlarged to everything that its links lead to: the members of each connected group are compared with one another,
+in blocks.  While an audit of sampled vectors against all others misses too many of their links, the lists are
+improved again, and links between groups are sought in new and larger leaves, at last among all vectors.
 """
 
 from __future__ import annotations
@@ -15,20 +16,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wakewatch.llm.blocks import in_blocks, map_places, meeting
+from wakewatch.llm.blocks import in_blocks, map_places, meeting, smallest_linked
 from wakewatch.operators.graph import connected_components
 from wakewatch.session import scratch_path
 
 PLANES = 40
 
 
-def unit_vectors(vectors: DataFrame, trees: int, key: str, vector: str, label: str) -> DataFrame:
-    """Comparable vectors: `row`, `space` (label and dimension), `unit` (doubles of length 1) and a code of plane sides per tree."""
+def unit_vectors(vectors: DataFrame, vector: str, label: str) -> DataFrame:
+    """Comparable vectors: `row`, `space` (label and dimension), and `unit` (doubles of length 1)."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        planes: dict[int, np.ndarray] = {}
         for batch in batches:
-            row, units, codes, sizes = [], [], [], []
+            row, units, sizes = [], [], []
             for r, values in zip(batch.column(0).to_pylist(), batch.column(1)):
                 v = np.array(values.as_py(), np.float64)
                 scale = np.abs(v).max(initial=0.0)
@@ -36,18 +36,36 @@ def unit_vectors(vectors: DataFrame, trees: int, key: str, vector: str, label: s
                     continue
                 v = v / scale
                 v /= np.sqrt(v @ v)
-                if len(v) not in planes:
-                    planes[len(v)] = np.random.default_rng(len(v)).standard_normal((trees * PLANES, len(v)))
-                sides = (planes[len(v)] @ v > 0).reshape(trees, PLANES)
                 row.append(r)
                 units.append(v.tobytes())
-                codes.append((sides @ (1 << np.arange(PLANES))).tolist())
                 sizes.append(len(v))
-            yield pa.RecordBatch.from_arrays([pa.array(row, pa.int64()), pa.array(units, pa.binary()), pa.array(codes, pa.list_(pa.int64())), pa.array(sizes, pa.int32())], ["row", "unit", "codes", "size"])
+            yield pa.RecordBatch.from_arrays([pa.array(row, pa.int64()), pa.array(units, pa.binary()), pa.array(sizes, pa.int32())], ["row", "unit", "size"])
 
     whole = vectors.where(F.col(label).isNotNull() & F.col(vector).isNotNull() & ~F.exists(vector, lambda x: x.isNull()))
-    found = whole.select("row", vector).mapInArrow(build, "row bigint, unit binary, codes array<bigint>, size int")
-    return found.join(whole.select("row", F.col(label).alias("label")), "row").select("row", F.xxhash64("label", "size").alias("space"), "unit", "codes")
+    found = whole.select("row", vector).mapInArrow(build, "row bigint, unit binary, size int")
+    return found.join(whole.select("row", F.col(label).alias("label")), "row").select("row", F.xxhash64("label", "size").alias("space"), "unit")
+
+
+def _leaves(units: DataFrame, trees: int, leaf: int, turn: int) -> DataFrame:
+    """`row`, `unit`, `leaf` and its size `n`: each tree cuts a space into leaves of about `leaf` vectors, by other planes in each turn."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        planes: dict[int, np.ndarray] = {}
+        for batch in batches:
+            codes = []
+            for unit in batch.column("unit"):
+                v = np.frombuffer(unit.as_buffer(), np.float64)
+                if len(v) not in planes:
+                    planes[len(v)] = np.random.default_rng([len(v), turn]).standard_normal((trees * PLANES, len(v)))
+                sides = (planes[len(v)] @ v > 0).reshape(trees, PLANES)
+                codes.append((sides @ (1 << np.arange(PLANES))).tolist())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(codes, pa.list_(pa.int64()))], ["row", "space", "unit", "codes"])
+
+    bits = units.groupBy("space").agg(F.greatest(F.lit(0), F.ceil(F.log2(F.count(F.lit(1)) / leaf))).cast("int").alias("bits"))
+    coded = units.select("row", "space", "unit").mapInArrow(code, "row bigint, space bigint, unit binary, codes array<bigint>")
+    cut = coded.join(bits, "space").select("row", "unit", "space", "bits", F.posexplode("codes").alias("tree", "code"))
+    leaves = cut.select("row", "unit", F.xxhash64("space", "tree", F.expr(f"code & (shiftleft(1L, least(bits, {PLANES})) - 1)")).alias("leaf"))
+    return leaves.join(leaves.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "leaf")
 
 
 def _cosines(batch: pa.RecordBatch) -> np.ndarray:
@@ -77,6 +95,23 @@ def _lists(found: DataFrame, most: int) -> DataFrame:
     return found.groupBy("row").agg(F.slice(ranked, 1, most).alias("near"))
 
 
+def _bridges(units: DataFrame, groups: DataFrame, threshold: float, trees: int, leaf: int, few: int, most: int, turn: int) -> DataFrame:
+    """Links between groups: `row` and `other`, the smallest row that links within a leaf lead to.
+
+    About `few` members stand for each connected group, others in each turn, so that large groups don't crowd the leaves.
+    """
+
+    def smallest(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = batch.column("row").to_numpy()
+        other = smallest_linked((_cosines(batch) >= threshold) & meeting(batch.column("side").to_numpy()), rows)
+        return pa.RecordBatch.from_arrays([pa.array(rows[other < rows]), pa.array(other[other < rows])], ["row", "other"])
+
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
+    known = units.join(groups.join(sizes, "component").select(F.col("node").alias("row"), "members"), "row", "left")
+    chosen = known.where(F.pmod(F.xxhash64("row", F.lit(turn)), F.coalesce("members", F.lit(1))) < few)
+    return map_places(in_blocks(_leaves(chosen, trees, leaf, turn), "leaf", F.col("n"), "row", most), smallest, "row bigint, other bigint")
+
+
 def _exact_links(units: DataFrame, groups: DataFrame, threshold: float, most: int) -> DataFrame:
     """`row` and `links`: how many members of its connected group each row has at least this cosine with."""
 
@@ -120,7 +155,7 @@ def near_vectors(
     Vectors link if their labels are equal and their cosine is at least `threshold`.  `component_id` is the smallest
     key that links lead to, the vector's own included; `kept` marks the vectors that carry it.  Null, zero and
     non-finite vectors and those without a label link with nothing.  Rows that share a key are vectors of their own.
-    Rounds of refinement end when the audit finds `recall` of the links, or when a round changes no list.
+    Rounds of refinement end when the audit finds `recall` of the links, or when all vectors have been compared.
     """
     spark, folder = vectors.sparkSession, scratch_path(vectors.sparkSession, "near_vectors")
 
@@ -129,31 +164,30 @@ def near_vectors(
         return spark.read.parquet(f"{folder}/{name}")
 
     named = stored(vectors.select(F.col(key).alias("key"), vector, label).withColumn("row", F.monotonically_increasing_id()), "rows")
-    units = stored(unit_vectors(named, trees, "key", vector, label), "units")
-    bits = units.groupBy("space").agg(F.greatest(F.lit(0), F.ceil(F.log2(F.count(F.lit(1)) / leaf))).cast("int").alias("bits"))
-    coded = units.join(bits, "space").select("row", "unit", "space", "bits", F.posexplode("codes").alias("tree", "code"))
-    leaves = coded.withColumn("leaf", F.xxhash64("space", "tree", F.expr("code & (shiftleft(1L, least(bits, 40)) - 1)")))
-    sizes = leaves.groupBy("leaf").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    first = in_blocks(leaves.select("row", "unit", "leaf").join(sizes, "leaf").withColumn("least", F.lit(-1.5)), "leaf", F.col("n"), "row", 2 * leaf, across=False)
-    lists, rounds = stored(_lists(_neighbours(first, neighbours), neighbours), "lists=0"), 0
+    units = stored(unit_vectors(named, vector, label), "units")
+    first = in_blocks(_leaves(units, trees, leaf, 0).withColumn("least", F.lit(-1.5)), "leaf", F.col("n"), "row", 2 * leaf, turn=0)
+    lists, rounds, few = stored(_lists(_neighbours(first, neighbours), neighbours), "lists=0"), 0, 4
+    bridges, total, whole = spark.createDataFrame([], "row bigint, other bigint"), units.count(), False
     while True:
         edges = lists.select("row", F.explode("near").alias("to")).select("row", "to.*")
         if rounds:
-            linked = edges.where(F.col("cosine") >= threshold)
+            linked = edges.where(F.col("cosine") >= threshold).select("row", "other").union(bridges)
             groups = connected_components(linked, "row", "other")
             links = stored(_exact_links(units, groups, threshold, most), f"links={rounds}")
-            if _audit(units, links, threshold, sampled) >= recall or not changed:
+            if whole or _audit(units, links, threshold, sampled) >= recall:
                 break
+            # Both sizes double with each round, until each vector is compared with all of its space.
+            few, wide = 2 * few, leaf << rounds
+            whole = min(few, wide) >= total
+            bridges = bridges.union(stored(_bridges(units, groups, threshold, trees, wide, few, most, rounds), f"bridges={rounds}"))
         # Whoever is on a list, or has the pivot on its own, meets the others there.
         pairs = edges.select(F.col("row").alias("pivot"), F.col("other").alias("row")).union(edges.select(F.col("other").alias("pivot"), "row")).union(lists.select(F.col("row").alias("pivot"), "row")).distinct()
         least = lists.select("row", F.when(F.size("near") >= neighbours, F.element_at("near", -1)["cosine"]).otherwise(-1.5).alias("least"))
         sizes = pairs.groupBy("pivot").agg(F.count(F.lit(1)).alias("n"))
         met = pairs.join(sizes, "pivot").join(units.select("row", "unit").join(least, "row"), "row")
-        better = _neighbours(in_blocks(met, "pivot", F.col("n"), "row", 2 * leaf, across=False), neighbours)
+        better = _neighbours(in_blocks(met, "pivot", F.col("n"), "row", 2 * leaf, turn=rounds + 1), neighbours)
         rounds += 1
-        new = stored(_lists(better.union(edges.select("row", "other", "cosine")), neighbours), f"lists={rounds}")
-        changed = not new.join(lists.withColumnRenamed("near", "old"), "row").where("near <> old").isEmpty()
-        lists = new
+        lists = stored(_lists(better.union(edges.select("row", "other", "cosine")), neighbours), f"lists={rounds}")
     known = named.select("key", "row").join(groups.withColumnRenamed("node", "row"), "row", "left").join(links, "row", "left").withColumn("component", F.coalesce("component", "row"))
     smallest = known.groupBy("component").agg(F.min("key").alias("component_id"))
     return known.join(smallest, "component").select(
