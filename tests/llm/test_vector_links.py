@@ -44,5 +44,18 @@ def test_large_groups_stay_whole(spark):
     assert {found[k].component_id for k in range(3000, 4000)} == {3000}
 
 
+def test_large_group_hides_no_pairs(spark):
+    """Nearly all links lie in one group of 2,000; those of 1,500 separate pairs count as much."""
+    dice = np.random.default_rng(3)
+    large = dice.standard_normal(24) + 0.05 * dice.standard_normal((2000, 24))
+    ones = dice.standard_normal((1500, 24))
+    vectors = np.array([*large, *ones, *(ones + 0.3 * dice.standard_normal(ones.shape))])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    true = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    table = spark.createDataFrame([(k, v.tolist(), 0) for k, v in enumerate(vectors)], "vec_id bigint, embedding array<double>, label int")
+    found = {r.vec_id: r.n_links for r in near_vectors(table, sampled=len(vectors)).collect()}
+    assert np.mean([found[k] / true[k] for k in np.flatnonzero((true > 0) & (true < 4))]) >= 0.98
+
+
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id bigint, embedding array<float>, label int")).count() == 0

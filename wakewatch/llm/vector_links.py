@@ -125,25 +125,36 @@ def _exact_links(units: DataFrame, groups: DataFrame, threshold: float, most: in
 
 
 def _audit(units: DataFrame, links: DataFrame, threshold: float, sampled: int) -> float:
-    """Share of the true links of about `sampled` vectors that was found; those vectors are compared with all others."""
+    """Share of its true links that was found for a vector, on average over those of about `sampled` vectors that have any.
+
+    The sampled vectors are compared with all others.  Of two averages the lower one counts: in one each vector weighs
+    the same, in the other each group of near copies, so that neither large nor small groups hide what others miss.
+    """
     n = units.count()
     chosen = units.where(F.pmod(F.xxhash64("row", F.lit(5)), F.lit(1_000_000)) < 1_000_000 * min(1.0, sampled / max(n, 1)))
     rows = chosen.join(links, "row", "left").select("row", "space", "unit", F.coalesce("links", F.lit(0)).alias("links")).collect()
-    asked: dict[int, np.ndarray] = {}
+    asked: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     for space in {r.space for r in rows}:
-        asked[space] = np.array([np.frombuffer(r.unit, np.float64) for r in rows if r.space == space])
+        those = [r for r in rows if r.space == space]
+        asked[space] = np.array([r.row for r in those]), np.array([np.frombuffer(r.unit, np.float64) for r in those])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = 0
+        totals = {space: np.zeros(len(row), np.int64) for space, (row, _) in asked.items()}
         for batch in batches:
             spaces = batch.column("space").to_numpy()
             for space in np.intersect1d(spaces, list(asked)).tolist():
                 units = [np.frombuffer(batch.column("unit")[k].as_buffer(), np.float64) for k in np.flatnonzero(spaces == space).tolist()]
-                total += int((np.array(units) @ asked[space].T >= threshold).sum())
-        yield pa.RecordBatch.from_pydict({"n": pa.array([total], pa.int64())})
+                totals[space] += (np.array(units) @ asked[space][1].T >= threshold).sum(axis=0)
+        for space, total in totals.items():
+            yield pa.RecordBatch.from_arrays([pa.array(asked[space][0]), pa.array(total)], ["row", "n"])
 
-    true = (units.select("space", "unit").mapInArrow(count, "n bigint").agg(F.sum("n")).first()[0] or 0) - len(rows)  # less each with itself
-    return sum(r.links for r in rows) / true if true > 0 else 1.0
+    counted = units.select("space", "unit").mapInArrow(count, "row bigint, n bigint").groupBy("row").agg(F.sum("n").alias("n"))
+    true = {r.row: r.n - 1 for r in counted.collect()}  # less each with itself
+    linked = [r for r in rows if true[r.row] > 0]
+    if not linked:
+        return 1.0
+    shares = [min(1.0, r.links / true[r.row]) for r in linked]
+    return float(min(np.mean(shares), np.average(shares, weights=[1 / (1 + true[r.row]) for r in linked])))
 
 
 def near_vectors(
@@ -155,7 +166,7 @@ def near_vectors(
     Vectors link if their labels are equal and their cosine is at least `threshold`.  `component_id` is the smallest
     key that links lead to, the vector's own included; `kept` marks the vectors that carry it.  Null, zero and
     non-finite vectors and those without a label link with nothing.  Rows that share a key are vectors of their own.
-    Rounds of refinement end when the audit finds `recall` of the links, or when all vectors have been compared.
+    Rounds of refinement end when the audit finds `recall` of a vector's links on average, or when all vectors have been compared.
     """
     spark, folder = vectors.sparkSession, scratch_path(vectors.sparkSession, "near_vectors")
 
