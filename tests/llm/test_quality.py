@@ -44,6 +44,24 @@ def test_thresholds_follow_their_group(spark):
     assert len(kept) == len(rows)
 
 
+def test_each_measure_rejects(spark):
+    """Documents made up to pass the base rule and stand out in one measure each, among clean ones."""
+    dice = random.Random(5)
+    lines = [prose(dice, 12) for _ in range(10)]
+    odd = {
+        "mean_word": " ".join(prose(dice, 4).replace(" ", "") for _ in range(80)),
+        "symbol_share": prose(dice).replace(" ", " | "),
+        "repeat_share": prose(dice, 58) + " again and again" * 14,
+        "dup_line_share": "\n".join(f"{line}\nnext" for line in lines),
+    }
+    clean = [prose(dice) for _ in range(300)] + ["\n".join([lines[0], *lines, "next", "next"])]
+    docs = spark.createDataFrame([(str(k), t, "en", "prose") for k, t in [*enumerate(clean), *odd.items()]], "doc_id string, text string, lang string, source string")
+    measured = quality.measure(docs)
+    judged = quality.judge(measured, quality.thresholds(measured)).collect()
+    assert not any(r.base_failed for r in judged)
+    assert {r.doc_id for r in judged if not r.kept} == set(odd)
+
+
 def test_empty_table(spark):
     measured = quality.measure(spark.createDataFrame([], "text string, lang string, source string"))
     assert quality.judge(measured, quality.thresholds(measured)).count() == 0

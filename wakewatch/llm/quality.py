@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
 # What is held against its group, with the width that the group's middle half is given at least: where nearly all
-# documents agree, tiny differences mean nothing.
-MEASURES = {"mean_word": 1.0, "symbol_share": 0.008, "repeat_share": 0.1, "dup_line_share": 0.1}
+# documents agree, tiny differences mean nothing.  Those of the last two let a range end below the base rule's half,
+# but above the third that one repeated line makes of a short text.
+MEASURES = {"mean_word": 1.0, "symbol_share": 0.008, "repeat_share": 0.06, "dup_line_share": 0.07}
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
