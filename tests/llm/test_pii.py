@@ -39,6 +39,9 @@ def test_disguises_map_back():
     cases = {
         "write to joe.b [at] example (dot) com today": ("email", "joe.b [at] example (dot) com"),
         "or joe at mail dot example dot org.": ("email", "joe at mail dot example dot org"),
+        "or jane at mail dot example dot ca today": ("email", "jane at mail dot example dot ca"),
+        "or jane at example dot co dot jp, please": ("email", "jane at example dot co dot jp"),
+        "or jane at example dot it": ("email", "jane at example dot it"),
         "Ask ｊoe@exаmple.com now": ("email", "ｊoe@exаmple.com"),
         "card ４１１１ １１１１ １１１１ １１１１ ok": ("card", "４１１１ １１１１ １１１１ １１１１"),
         "call plus one five five five, one two three four five six seven!": ("phone", "plus one five five five, one two three four five six seven"),
@@ -49,7 +52,7 @@ def test_disguises_map_back():
 
 
 def test_prose_stays_clean():
-    for text in ("Look at the dot product of one two three.", "We met at noon (at home).", "un deux trois, soleil", "Привет, мир", "κόσμε 12"):
+    for text in ("Look at the dot product of one two three.", "We met at noon (at home).", "Look at this dot in the middle.", "look at this dot", "We looked at the dot it made, at each dot is a name.", "un deux trois, soleil", "Привет, мир", "κόσμε 12"):
         assert pii.find_spans(text) == []
 
 

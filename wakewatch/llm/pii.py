@@ -134,8 +134,19 @@ SPELLED_PART = re.compile(rf"(plus[ -]+)|({_NUMBER})|[ .,-]+", re.I)
 
 AT = re.compile(r"[\[({<]\s*(?:at|@|arroba|arobase)\s*[\])}>]\s*", re.I)
 DOT = re.compile(r"[\[({<]\s*(?:dot|\.|punkt|point|punto)\s*[\])}>]\s*", re.I)
-# Bare words count only where the address ends in a common top-level domain, so that prose stays prose.
-BARE = re.compile(r"(?<=[A-Za-z0-9])( +at +)[A-Za-z0-9-]+(?:(?: +dot +|\.)[A-Za-z0-9-]+)*?( +dot +)(?:com|org|net|edu|gov|info|io|eu|de|fr|es|uk|us)\b", re.I)
+# Bare words count only where the address ends in a common or a country's top-level domain, so that prose stays prose.
+COMMON_ENDS = "com|org|net|edu|gov|info|io|eu|de|fr|es|uk|us|biz|mil|app|dev|xyz|online"
+COUNTRY_ENDS = "|".join("""
+    ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bw by bz ca cc cd cf cg ch ci ck cl cm
+    cn co cr cu cv cw cx cy cz dj dk dm do dz ec ee eg er et fi fj fk fm fo ga gd ge gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn
+    hr ht hu id ie il im in iq ir is it je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr ls lt lu lv ly ma mc md me mg mh mk
+    ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf ng ni nl no np nr nu nz om pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro
+    rs ru rw sa sb sc sd se sg sh si sk sl sm sn so sr ss st su sv sx sy sz tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uy uz va
+    vc ve vg vi vn vu wf ws ye yt za zm zw
+""".split())
+# Many country endings are words too: "look at this dot in the middle" is no address.
+POINTING = rf"(?:the|this|that|each|every|any|one|a|my|your|his|her|its|our|their) +dot +(?!(?:{COMMON_ENDS})\b)"
+BARE = re.compile(rf"(?<=[A-Za-z0-9])( +at +)(?!{POINTING})[A-Za-z0-9-]+(?:(?: +dot +|\.)[A-Za-z0-9-]+)*( +dot +)(?:{COMMON_ENDS}|{COUNTRY_ENDS})\b", re.I)
 BARE_DOT = re.compile(r" +dot +", re.I)
 
 
