@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wakewatch.llm import packing, pii, quality, sentence_bpe, set_join, sharding, token_files, toxicity, vector_links, warc
+from wakewatch.llm import hard_negatives as negatives
+from wakewatch.llm import packing, phrases, pii, ppm, quality, sentence_bpe, set_join, sharding, token_files, toxicity, vector_links, warc
 from wakewatch.session import scratch_path
 
 
@@ -93,3 +94,31 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings with their number of near copies under the same label, and the one that stays for each group."""
     return vector_links.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Likelihood of every document by a PPM model, and by its words alone, learnt from four fifths of the documents."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 1
+    scored = ppm.score_texts(docs, ~held_out)
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words occur together far more often than apart."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding and its nearest ones of the same label: those of other labels that come close to them.
+
+    Components become whole steps of 1/256; every seventh vector takes the next label.
+    """
+
+    def steps(x: Column) -> Column:
+        return F.when(F.isnan(x) | (F.abs(x) == float("inf")), x.cast("double")).otherwise(F.floor(256 * x.cast("double")).cast("double"))
+
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, folder, "embeddings").select("vec_id", label.alias("label"), F.transform("embedding", steps).alias("embedding"))
+    found = negatives.hard_negatives(vectors, F.col("vec_id") % 50 == 0)
+    return found.withColumns({name: F.col(name).cast("bigint") for name in ("positive_score", "negative_score")})
