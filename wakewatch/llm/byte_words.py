@@ -73,3 +73,31 @@ def find_words(texts: list[str], breaks: bytes) -> Words:
     text = np.searchsorted(offsets_of(np.fromiter((len(r) + 1 for r in rows), np.int64, len(rows))), start, "right") - 1
     piece = np.searchsorted(np.flatnonzero(kind == 2), start)
     return Words(data, start, end, text, piece, hash_words(data, start, end))
+
+
+def sorted_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in ascending order with the sums of their counts."""
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
+    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
+
+
+class KeyCounts:
+    """Counts by 64-bit key that grow in portions; memory stays near that of the distinct keys."""
+
+    def __init__(self) -> None:
+        self.keys, self.counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.waiting: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def add(self, keys: np.ndarray, counts: np.ndarray | None = None) -> None:
+        self.waiting.append(np.unique(keys, return_counts=True) if counts is None else (keys, counts))
+        if sum(len(k) for k, _ in self.waiting) > max(1 << 19, len(self.keys)):
+            self.merged()
+
+    def merged(self) -> tuple[np.ndarray, np.ndarray]:
+        """All keys in ascending order, and their counts."""
+        if self.waiting:
+            self.keys, self.counts = sorted_counts(np.concatenate([self.keys, *[k for k, _ in self.waiting]]), np.concatenate([self.counts, *[c for _, c in self.waiting]]))
+            self.waiting.clear()
+        return self.keys, self.counts

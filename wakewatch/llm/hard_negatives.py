@@ -74,17 +74,23 @@ def search_tile(batch: pa.RecordBatch, most: int, same_label: bool) -> pa.Record
         leaf = queue[active, step]
         reach, worst = above[active, leaf], score[active, -1]
         going = (reach > worst) | (reach == worst) & (reach > -np.inf) & (first[leaf] < found[active, -1])
-        active, leaf = active[going], leaf[going]
+        active, leaf, worst = active[going], leaf[going], worst[going]
         if not len(active):
             break
-        product = np.matmul(inside[leaf], own[active][:, :, None])[:, :, 0]
-        at = padded[leaf]
-        fits = filled[leaf] & (100 * product >= least[active, None]) & (100 * product <= top[active, None])
-        fits &= ((labels[at] == own_label[active, None]) == same_label) & (rows[at] != own_row[active, None])
-        scores = np.concatenate([score[active], np.where(fits, product, -np.inf)], axis=1)
-        places = np.concatenate([found[active], np.where(fits, place[at], LAST)], axis=1)
+        product, by_leaf = np.empty((len(active), LEAF)), np.argsort(leaf, kind="stable")
+        for who in np.split(by_leaf, np.flatnonzero(np.diff(leaf[by_leaf])) + 1):
+            product[who] = own[active[who]] @ inside[leaf[who[0]]].T
+        # Few products matter once a question has found its results; only those are looked at more closely.
+        ask, k = np.nonzero((product >= worst[:, None]) & (100 * product >= least[active, None]) & (100 * product <= top[active, None]))
+        at, value = padded[leaf[ask], k], product[ask, k]
+        fits = filled[leaf[ask], k] & ((labels[at] == own_label[active[ask]]) == same_label) & (rows[at] != own_row[active[ask]])
+        fits &= (value > worst[ask]) | (place[at] < found[active[ask], -1])
+        hits, which = np.unique(active[ask[fits]], return_inverse=True)
+        scores = np.concatenate([score[hits], np.full((len(hits), LEAF), -np.inf)], axis=1)
+        places = np.concatenate([found[hits], np.full((len(hits), LEAF), LAST)], axis=1)
+        scores[which, most + k[fits]], places[which, most + k[fits]] = value[fits], place[at[fits]]
         best = np.lexsort([places, -scores], axis=1)[:, :most]
-        score[active], found[active] = np.take_along_axis(scores, best, axis=1), np.take_along_axis(places, best, axis=1)
+        score[hits], found[hits] = np.take_along_axis(scores, best, axis=1), np.take_along_axis(places, best, axis=1)
     a, b = np.nonzero(found < LAST)
     at = ranked[found[a, b]]
     return pa.RecordBatch.from_arrays([pa.array(column("question", asks)[a]), pa.array(rows[at]), pa.array(keys[at]), pa.array(score[a, b])], ["question", "row", "key", "score"])
@@ -126,7 +132,7 @@ def _best_rows(tiles: DataFrame, questions: DataFrame, blocks: int, most: int, s
 
 def hard_negatives(
     vectors: DataFrame, anchors: Column, positives: int = 5, negatives: int = 3, least_percent: int = 50, top_percent: int = 95,
-    key: str = "vec_id", vector: str = "embedding", label: str = "label", tile_rows: int = 4096, block_rows: int = 1024,
+    key: str = "vec_id", vector: str = "embedding", label: str = "label", tile_rows: int = 4096, block_rows: int = 2048,
 ) -> DataFrame:
     """Rows of other labels that score nearly as high as an anchor's positives, but clearly less.
 

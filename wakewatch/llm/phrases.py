@@ -20,7 +20,7 @@ from wakewatch.llm.ragged import gather, offsets_of, text_parts
 from wakewatch.session import scratch_path
 
 BREAKS = b".,;:!?" + LINE_BREAKS
-BYTES_AT_ONCE = 12_000_000
+BYTES_AT_ONCE = 3_000_000
 PARTITION_BYTES = 8_000_000
 MOST_PARTITION_BITS = 16
 FILTER_BITS = 27
@@ -99,11 +99,15 @@ def frequent_filter(docs: DataFrame, least: int, most_words: int) -> np.ndarray:
                 cuts = np.searchsorted(hashes, np.arange((1 << bits) + 1, dtype=np.uint64) << np.uint64(32))
                 mass = np.diff(offsets_of(counts)[cuts])
                 full = np.flatnonzero(mass)
-                keys = [hashes[cuts[p] : cuts[p + 1]].astype(np.uint32).tobytes() for p in full]
-                times = [counts[cuts[p] : cuts[p + 1]].astype(np.uint32).tobytes() for p in full]
                 # The masses lie in rows of their own, which a partition's task reads first.
-                yield pa.RecordBatch.from_pydict({"part": pa.array(full, pa.int32()), "mass": mass[full], "keys": pa.nulls(len(full), pa.binary()), "times": pa.nulls(len(full), pa.binary())})
-                yield pa.RecordBatch.from_pydict({"part": pa.array(full, pa.int32()), "mass": np.zeros(len(full), np.int64), "keys": pa.array(keys, pa.binary()), "times": pa.array(times, pa.binary())})
+                yield pa.RecordBatch.from_arrays([pa.array(full, pa.int32()), pa.array(mass[full]), pa.nulls(len(full), pa.binary()), pa.nulls(len(full), pa.binary())], ["part", "mass", "keys", "times"])
+                parts: list[tuple] = []
+                for p in full.tolist():
+                    own, often = hashes[cuts[p] : cuts[p + 1]].astype(np.uint32), counts[cuts[p] : cuts[p + 1]]
+                    parts += [(p, 0, own[often == 1].tobytes(), None), (p, 0, own[often > 1].tobytes(), often[often > 1].astype(np.uint32).tobytes())]
+                columns = [pa.array(column, kind) for column, kind in zip(zip(*parts), [pa.int32(), pa.int64(), pa.binary(), pa.binary()])]
+                if parts:
+                    yield pa.RecordBatch.from_arrays(columns, ["part", "mass", "keys", "times"])
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, mass, summary = None, 0, None
@@ -124,14 +128,16 @@ def frequent_filter(docs: DataFrame, least: int, most_words: int) -> np.ndarray:
                     mass += more.as_py()
                     continue
                 summary = summary or FrequentHashes(mass, least)
-                summary.add(np.frombuffer(keys.as_buffer(), np.uint32), np.frombuffer(times.as_buffer(), np.uint32).astype(np.int64))
+                found = np.frombuffer(keys.as_buffer(), np.uint32)
+                # Most phrases occur once in a run of texts; those come without a count.
+                summary.add(found, np.frombuffer(times.as_buffer(), np.uint32) if times.is_valid else np.ones(len(found), np.uint8))
         if part is not None:
             yield finished()
 
     counted = docs.select("text", "lang").mapInArrow(count, "part int, mass bigint, keys binary, times binary")
     dealt = counted.repartition("part").sortWithinPartitions("part", F.col("keys").isNotNull())
     marks = np.zeros((1 << bits, 1 << (FILTER_BITS - bits - 3)), np.uint8)
-    for row in dealt.mapInArrow(summarise, "part int, marks binary").toLocalIterator():
+    for row in dealt.mapInArrow(summarise, "part int, marks binary").collect():
         marks[row.part] = np.frombuffer(row.marks, np.uint8)
     return marks.ravel()
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wakewatch.llm.byte_words import LINE_BREAKS, find_words
+from wakewatch.llm.byte_words import LINE_BREAKS, KeyCounts, find_words, sorted_counts
 from wakewatch.llm.ragged import text_parts
 from wakewatch.session import scratch_path
 
@@ -27,8 +27,8 @@ ORDER = 5
 # Two bytes that UTF-8 never uses: the context before a text, and the symbol that ends it.
 BEFORE, END = 0xFE, 0xFF
 SYMBOLS = 255
-WINDOW = 4_000_000
-BYTES_AT_ONCE = 4_000_000
+WINDOW = 1_000_000
+BYTES_AT_ONCE = 1_000_000
 BRANCH_SHIFT = np.uint64(36)  # branches are told apart by the latest byte of a context and half of the one before
 WORD_BRANCHES = 1 << 13  # branch numbers from here on hold words
 WORD_BITS = 10
@@ -57,14 +57,6 @@ def grams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield found[real], owner[real]
 
 
-def _sorted_counts(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in ascending order with the sums of their counts."""
-    order = np.argsort(keys, kind="stable")
-    keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.diff(keys, prepend=~keys[:1]))
-    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
-
-
 class _Level:
     """All contexts of one length: what follows them, and what an escape from them costs."""
 
@@ -93,7 +85,7 @@ class Trie:
         for length in range(ORDER - 1, 1, -1):
             longer = self.levels[-1]
             keys = (longer.keys >> np.uint64(16) << np.uint64(8)) | (longer.keys & np.uint64(255))
-            self.levels.append(_Level(*_sorted_counts(keys, longer.counts)))
+            self.levels.append(_Level(*sorted_counts(keys, longer.counts)))
         for table in (pairs.ravel(), pairs.sum(axis=0)):
             keys = np.flatnonzero(table)
             self.levels.append(_Level(keys.astype(np.uint64), table[keys]))
@@ -164,22 +156,21 @@ def _pair_counts(rows: DataFrame) -> tuple[int, np.ndarray]:
     return size, pairs.reshape(256, 256)
 
 
-def _distinct(parts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys of several arrays and how often they occur."""
-    found = [np.unique(part, return_counts=True) for part in parts]
-    return _sorted_counts(np.concatenate([np.zeros(0, np.uint64), *[k for k, _ in found]]), np.concatenate([np.zeros(0, np.int64), *[n for _, n in found]]))
-
-
 def _ask(block: pa.Table) -> pa.Table:
     """What a block's training texts teach (with `counts`), and what all of its texts ask for, by branch."""
-    rows, texts = [], {True: [], False: []}
+    found = {(kind, learn): KeyCounts() for kind in (grams, find_words) for learn in (True, False)}
     for batch in block.to_batches():
-        for text, learn in zip(batch.column("text").to_pylist(), batch.column("learn").to_pylist()):
-            texts[learn].append(text)
-    runs = {learn: [own[a:b] for a, b in _runs(own)] for learn, own in texts.items()}
-    number = block.column("block")[0].as_py()
-    for find, branch_of in ((_gram_keys, lambda keys: keys >> BRANCH_SHIFT), (_word_keys, lambda keys: (keys >> np.uint64(64 - WORD_BITS)) + np.uint64(WORD_BRANCHES))):
-        taught, other = (_distinct([keys for own in runs[learn] for keys in find(own)]) for learn in (True, False))
+        known = batch.column("learn").to_numpy(zero_copy_only=False)
+        for part, texts in text_parts(batch.column("text"), BYTES_AT_ONCE):
+            for learn in (True, False):
+                own = [t for t, k in zip(texts, known[part]) if k == learn]
+                for keys, _ in grams(own):
+                    found[grams, learn].add(keys)
+                found[find_words, learn].add(find_words(own, LINE_BREAKS).hash)
+                found[find_words, learn].add(np.full(len(own), END_OF_TEXT))
+    number, rows = block.column("block")[0].as_py(), []
+    for kind, branch_of in ((grams, lambda keys: keys >> BRANCH_SHIFT), (find_words, lambda keys: (keys >> np.uint64(64 - WORD_BITS)) + np.uint64(WORD_BRANCHES))):
+        taught, other = found[kind, True].merged(), found[kind, False].merged()
         for keys, counts in (taught, (np.union1d(taught[0], other[0]), None)):
             branch = branch_of(keys).astype(np.int64)
             first = np.flatnonzero(np.diff(branch, prepend=-1))
@@ -189,54 +180,24 @@ def _ask(block: pa.Table) -> pa.Table:
     return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)], ["branch", "block", "keys", "counts"])
 
 
-def _runs(texts: list[str]) -> Iterator[tuple[int, int]]:
-    """Bounds of consecutive texts of about `BYTES_AT_ONCE` characters."""
-    begin = size = 0
-    for end, text in enumerate(texts, 1):
-        size += len(text)
-        if size > BYTES_AT_ONCE or end == len(texts):
-            yield begin, end
-            begin, size = end, 0
-
-
-def _gram_keys(texts: list[str]) -> Iterator[np.ndarray]:
-    return (found for found, _ in grams(texts))
-
-
-def _word_keys(texts: list[str]) -> Iterator[np.ndarray]:
-    yield find_words(texts, LINE_BREAKS).hash
-    yield np.full(len(texts), END_OF_TEXT)
-
-
 def _answer(pairs: np.ndarray):
     """Reads each branch's training counts, then answers its questions."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        branch, taught, waiting, known = None, [], 0, None
-        empty = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-
-        def merged() -> None:
-            nonlocal taught, waiting
-            taught = [_sorted_counts(np.concatenate([k for k, _ in taught]), np.concatenate([c for _, c in taught]))] if taught else [empty]
-            waiting = 0
-
+        branch, taught, known = None, KeyCounts(), None
         for batch in batches:
             out: list[tuple] = []
             for b, block, keys, counts in zip(*[batch.column(c) for c in ("branch", "block", "keys", "counts")]):
                 if b.as_py() != branch:
-                    branch, taught, waiting, known = b.as_py(), [], 0, None
+                    branch, taught, known = b.as_py(), KeyCounts(), None
                 keys = np.frombuffer(keys.as_buffer(), np.uint64)
                 if counts.is_valid:
-                    taught.append((keys, np.frombuffer(counts.as_buffer(), np.int64)))
-                    waiting += len(keys)
-                    if waiting > max(1 << 20, 2 * len(taught[0][0])):
-                        merged()
+                    taught.add(keys, np.frombuffer(counts.as_buffer(), np.int64))
                     continue
                 if known is None:
-                    merged()
-                    known = Trie(*taught[0], pairs) if branch < WORD_BRANCHES else _Level(*taught[0])
+                    known = Trie(*taught.merged(), pairs) if branch < WORD_BRANCHES else _Level(*taught.merged())
                     if branch >= WORD_BRANCHES:
-                        out.append((TOTALS, True, np.array([branch], np.uint64).tobytes(), np.array([taught[0][1].sum(), np.count_nonzero(taught[0][1])], np.float64).tobytes()))
+                        out.append((TOTALS, True, b"", np.array([taught.counts.sum(), len(taught.keys)], np.float64).tobytes()))
                 if branch < WORD_BRANCHES:
                     values = known.log10(keys)
                 else:
