@@ -1,7 +1,9 @@
 """Token ids, token tables and packing against the tokenizer libraries themselves."""
 
+import json
 import os
 import random
+import time
 import zlib
 from collections import defaultdict
 
@@ -25,7 +27,7 @@ def odd_texts() -> list[str | None]:
     dice = random.Random(7)
     alphabets = ["ab ", " ", "the in an", "aA1.\n  ", "é́日本 ﬁ\x00😀", "0123 ▁", "it's DON'T!?"]
     mixed = ["".join(dice.choice(a) for _ in range(dice.randint(0, 60))) for a in alphabets for _ in range(60)]
-    return [None, "", " ", "a" * 3000, " " * 70, "ananas" * 400, "ΑΣ. İstanbul a\x1cb <|endoftext|>x </s>", "Plain words, twice. " * 2000, *mixed]
+    return [None, "", " ", "a" * 3000, " " * 70, "ananas" * 400, "ΑΣ. İstanbul a\x1cb <|endoftext|>x </s>", "Plain words, twice. " * 2000, "dogs' it's. (x). A$$$ b,c É.É're ***", *mixed]
 
 
 def test_sentence_pieces_equal_the_library():
@@ -43,6 +45,26 @@ def test_decoding_any_ids_equals_the_library():
     assert decoded.to_pylist() == [library.decode(r) for r in rows]
 
 
+def test_long_words_and_many_ids_take_seconds():
+    dice, library, own = random.Random(4), SentencePieceProcessor(model_file=PIECES), sentence_bpe.load_model(PIECES)
+    texts = ["".join(dice.choices("abcdefghijklmnopqrstuvwxyz", k=1_000_000)), "", "日本語" * 50_000, "plain words " * 100_000]
+    began = time.process_time()
+    ids = own.encode(pa.array(texts))
+    decoded = own.decode(ids)
+    assert time.process_time() - began < 20
+    assert ids.to_pylist() == [library.encode(t) for t in texts] and decoded.to_pylist() == [library.decode(i) for i in ids.to_pylist()]
+
+
+def test_word_ids_need_known_rules(tmp_path):
+    """A file that keeps capitals is refused, as its ids would differ."""
+    with open(WORDS) as file:
+        rules = json.load(file)
+    rules["normalizer"] = None
+    (tmp_path / "capitals.json").write_text(json.dumps(rules))
+    with pytest.raises(ValueError):
+        word_bpe(str(tmp_path / "capitals.json"))
+
+
 def test_word_ids_equal_the_library():
     texts, library = odd_texts(), Tokenizer.from_file(WORDS)
     found = [flat[end - n : end].tolist() for _, flat, lengths in word_bpe(WORDS).encode(pa.array(texts)) for end, n in zip(np.cumsum(lengths), lengths)]

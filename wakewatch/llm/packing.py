@@ -152,7 +152,7 @@ def pack_documents(
                     yield from finish(last=False)
         if stream.size:
             yield from finish(last=True)
-        encoder.words.clear()  # the worker may serve other stages next
+        encoder.clear()  # the worker may serve other stages next
 
     schema = f"key {kind}, start bigint, length bigint, ids binary, doc_tokens bigint, sequence_id bigint, offset bigint"
     return docs.select(key, text).mapInArrow(packed, schema).withColumnRenamed("key", key)

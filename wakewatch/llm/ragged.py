@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -49,40 +49,50 @@ def flat_list(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return column.values.to_numpy(zero_copy_only=False), offsets
 
 
+# What a remembered word takes besides its characters and ids.
+WORD_BYTES = 140
+
+
 class WordIds:
     """Token ids of words, each word encoded once.
 
     `encode_new` turns a list of new words into flat ids and a length for each.  The memory is emptied when it
-    holds more than `most_words` words, so that it stays bounded on any corpus; results don't depend on it.
+    holds more than about `most_bytes`, so that it stays bounded on any corpus; results don't depend on it.
     """
 
-    def __init__(self, encode_new: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most_words: int = 400_000):
-        self.encode_new, self.most_words = encode_new, most_words
+    def __init__(self, encode_new: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most_bytes: int = 64_000_000):
+        self.encode_new, self.most_bytes = encode_new, most_bytes
         self.clear()
 
     def clear(self) -> None:
         self.new: list[str] = []
         self.slots = _Slots(self.new)
         self.flat, self.starts, self.lengths = array("i"), array("q"), array("q")
+        self.bytes = 0
 
-    def encode(self, rows: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
-        """Flat ids of all rows (each a list of words), and the number of ids of each row."""
-        if len(self.slots) > self.most_words:
+    def encode_each(self, words: Iterable[str], n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Flat ids of `n` words, and the number of ids of each."""
+        if self.bytes > self.most_bytes:
             self.clear()
-        find, counts = self.slots.__getitem__, np.fromiter(map(len, rows), np.int64, len(rows))
-        at = np.fromiter(map(find, chain.from_iterable(rows)), np.int64, int(counts.sum()))
+        at = np.fromiter(map(self.slots.__getitem__, words), np.int64, n)
         if self.new:
             ids, lengths = self.encode_new(self.new)
+            self.bytes += WORD_BYTES * len(self.new) + sum(map(len, self.new)) + 4 * len(ids)
             self.starts.frombytes((len(self.flat) + np.cumsum(lengths) - lengths).astype(np.int64).tobytes())
             self.lengths.frombytes(lengths.astype(np.int64).tobytes())
             self.flat.frombytes(ids.astype(np.int32).tobytes())
             self.new.clear()
-        if not len(at):
-            return np.zeros(0, np.int32), counts
+        if not n:
+            return np.zeros(0, np.int32), np.zeros(0, np.int64)
         lengths = np.frombuffer(self.lengths, np.int64)[at]
         flat = np.frombuffer(self.flat, np.int32) if len(self.flat) else np.zeros(0, np.int32)
-        total = offsets_of(lengths)[offsets_of(counts)]
-        return gather(flat, np.frombuffer(self.starts, np.int64)[at], lengths), np.diff(total)
+        return gather(flat, np.frombuffer(self.starts, np.int64)[at], lengths), lengths
+
+    def encode(self, rows: list[list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """Flat ids of all rows (each a list of words), and the number of ids of each row."""
+        counts = np.fromiter(map(len, rows), np.int64, len(rows))
+        flat, lengths = self.encode_each(chain.from_iterable(rows), int(counts.sum()))
+        return flat, np.diff(offsets_of(lengths)[offsets_of(counts)])
 
 
 class _Slots(dict):

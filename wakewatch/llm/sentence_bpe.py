@@ -27,6 +27,8 @@ UNKNOWN_TEXT = " ⁇ "
 NEVER = np.iinfo(np.int32).max
 BYTES_AT_ONCE = 2_000_000
 SLOT_BITS = 20
+IDS_AT_ONCE = 400_000
+LONG_WORD = 64
 
 
 def _replace_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -73,6 +75,8 @@ class SentenceBpe:
         self.slots[slot] = np.where(often > 1, -1, first)
         # A line break that no longer piece holds can end a word, which makes words repeat more often.
         own_line = not any("\n" in p and len(p) > 1 for p in self.symbol)
+        # Characters that some piece holds side by side: a merge can't cross any other pair.
+        self.beside = np.unique([ord(a) << 32 | ord(b) for piece in self.symbol for a, b in zip(piece, piece[1:])])
         self.splitter = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n" if own_line else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
         self.words = WordIds(self._encode_new)
         # Bytes of each id; the second half serves a text's first id, which loses its leading space.
@@ -160,21 +164,41 @@ class SentenceBpe:
             symbols = gather(np.array([i for s in spelled for i in s]), (np.cumsum(lengths) - lengths)[which], lengths[which])
         return symbols.astype(np.int32), np.bincount(word, minlength=n_words)
 
-    def encode(self, texts: pa.Array) -> pa.Array:
+    def _words(self, text: str) -> list[str]:
+        """The text cut where no merge can cross, which keeps all but the most regular words short."""
+        words = self.splitter.findall(text and SPACE + text.replace(" ", SPACE))
+        if not words or max(map(len, words)) <= LONG_WORD:
+            return words
         out = []
-        for _, rows in text_parts(texts, BYTES_AT_ONCE):
-            marked = [t and SPACE + t.replace(" ", SPACE) for t in rows]
-            out.append(list_array(*self.words.encode(list(map(self.splitter.findall, marked)))))
+        for word in words:
+            if len(word) > LONG_WORD:
+                chars = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
+                cuts = np.flatnonzero(~np.isin(chars[:-1] << 32 | chars[1:], self.beside)) + 1
+                out += [word[a:b] for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(word)])]
+            else:
+                out.append(word)
+        return out
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        out = [list_array(*self.words.encode(list(map(self._words, rows)))) for _, rows in text_parts(texts, BYTES_AT_ONCE)]
         return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
 
     def decode(self, ids: pa.Array) -> pa.Array:
-        flat, offsets = flat_list(ids.fill_null([]) if ids.null_count else ids)
-        tokens = flat[offsets[0] : offsets[-1]].astype(np.int64)
+        """The texts of rows of ids, decoded in runs of rows so that memory follows the run, not the array."""
+        ids = ids.fill_null([]) if ids.null_count else ids
+        runs = np.unique((ids.offsets.to_numpy()[:-1] - ids.offsets[0].as_py()) // IDS_AT_ONCE, return_index=True)[1].tolist()
+        return pa.concat_arrays([self._decode(ids.slice(a, b - a)) for a, b in zip(runs, [*runs[1:], len(ids)])] or [pa.array([], pa.large_string())])
+
+    def _decode(self, ids: pa.Array) -> pa.Array:
+        flat, offsets = flat_list(ids)
+        tokens = flat[offsets[0] : offsets[-1]].copy()
         begins = offsets[:-1] - offsets[0]
         tokens[begins[np.diff(offsets) > 0]] += self.size
-        lengths = (self.text_at[1:] - self.text_at[:-1])[tokens]
+        lengths = (self.text_at[1:] - self.text_at[:-1]).astype(np.int32)[tokens]
         ends = offsets_of(lengths)[offsets - offsets[0]]
-        data = gather(self.text, self.text_at[tokens], lengths).tobytes()
+        # A single row can be long, so its bytes are gathered piece by piece.
+        steps = range(0, len(tokens), IDS_AT_ONCE)
+        data = b"".join(gather(self.text, self.text_at[tokens[k : k + IDS_AT_ONCE]], lengths[k : k + IDS_AT_ONCE]).tobytes() for k in steps)
         try:
             data.decode()
         except UnicodeDecodeError:
