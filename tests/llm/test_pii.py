@@ -64,3 +64,14 @@ def test_redaction(spark):
     spans = docs.select("doc_id", pii.span_list(pii.personal_data(F.col("text"))).alias("s")).where("doc_id < 3").distinct()
     assert {tuple(r) for r in spans.collect()} == {(1, "email:2:11,ip:14:22"), (2, "")}
     assert pii.redact(docs.limit(0)).count() == 0
+
+
+def test_many_identifiers_take_seconds():
+    """100,000 made-up addresses in one text, one of them disguised."""
+    import time
+
+    text = " ".join(f"user{k}@mail{k}.example" for k in range(100_000)) + " jane [at] mail [dot] example"
+    began = time.process_time()
+    found = pii.find_spans(text)
+    assert time.process_time() - began < 20
+    assert len(found) == 100_001 and sum(span["disguised"] for span in found) == 1

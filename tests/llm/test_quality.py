@@ -33,7 +33,7 @@ def prose(dice, n=80):
 def test_thresholds_follow_their_group(spark):
     """Tables full of bars are normal in one source and junk in another; a small source follows its language."""
     dice = random.Random(4)
-    barred = lambda: prose(dice).replace(" ", " | ")  # noqa
+    barred = lambda: prose(dice).replace(" ", " | ")
     rows = [(k, prose(dice), "en", "prose") for k in range(300)] + [(1000 + k, barred(), "en", "tables") for k in range(300)]
     rows += [(2000, barred(), "en", "prose"), (2001, barred(), "xx", None), (2002, "short", "en", "prose"), (2003, None, None, None), (2004, prose(dice), None, "new")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
@@ -44,6 +44,30 @@ def test_thresholds_follow_their_group(spark):
     assert len(kept) == len(rows)
 
 
+def test_ranges_follow_the_spread(spark):
+    """Documents whose words vary in length from text to text get a wider range than those that are all alike."""
+    dice = random.Random(6)
+    varied = lambda: " ".join("".join(dice.choice("abcdefghij") for _ in range(size)) for size in [dice.randint(2, 14)] * 80)
+    rows = [(prose(dice), "even") for _ in range(300)] + [(varied(), "varied") for _ in range(300)] + [(prose(dice), "small") for _ in range(3)]
+    measured = quality.measure(spark.createDataFrame([(t, "en", s) for t, s in rows], "text string, lang string, source string"))
+    width = {r.source: r.bounds.mean_word.high - r.bounds.mean_word.low for r in quality.thresholds(measured).collect()}
+    assert 2 * width["even"] < width["small"] < 1.2 * width["varied"]
+
+
+def test_one_more_document_changes_little(spark):
+    """A source's range moves smoothly from that of its language to its own."""
+    dice = random.Random(7)
+    rows = [(prose(dice), "prose") for _ in range(300)] + [(prose(dice).replace(" ", " | "), "tables") for _ in range(120)]
+    measured = quality.measure(spark.createDataFrame([(t, "en", s) for t, s in rows], "text string, lang string, source string")).persist()
+    high = []
+    for n in (20, 60, 61, 120):
+        tables = measured.where("source = 'tables'").limit(n)
+        found = quality.thresholds(measured.where("source = 'prose'").union(tables)).where("source = 'tables'").first()
+        high.append(found.bounds.symbol_share.high)
+    assert abs(high[2] - high[1]) < 0.05
+    measured.unpersist()
+
+
 def test_each_measure_rejects(spark):
     """Documents made up to pass the base rule and stand out in one measure each, among clean ones."""
     dice = random.Random(5)

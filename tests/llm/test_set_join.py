@@ -8,7 +8,7 @@ from wakewatch.llm import set_join
 def made_up_texts():
     """Originals, copies, near copies, a passage that many texts share, a large group of near copies, and extremes."""
     dice = random.Random(3)
-    word = lambda: "".join(dice.choice("abcdefgh") for _ in range(4))  # noqa
+    word = lambda: "".join(dice.choice("abcdefgh") for _ in range(4))
     passage, texts = [word() for _ in range(25)], [None, "", " ", "one", "one two", "one two", "a b c d e", "a b c d e f", "z " * 50_000]
     for k in range(60):
         base = [word() for _ in range(dice.randint(10, 150))]

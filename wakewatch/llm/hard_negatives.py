@@ -49,7 +49,7 @@ def search_tile(batch: pa.RecordBatch, most: int, same_label: bool) -> pa.Record
     asks = batch.column("question").is_valid().to_numpy(zero_copy_only=False)
     if asks.all() or not asks.any():
         return None
-    column = lambda name, which: batch.column(name).filter(pa.array(which)).to_numpy(zero_copy_only=False)  # noqa
+    column = lambda name, which: batch.column(name).filter(pa.array(which)).to_numpy(zero_copy_only=False)
     rows, keys, labels = (column(name, ~asks) for name in ("row", "key", "label"))
     # Rows in ascending order of key and row stand for ties.
     ranked = np.lexsort([rows, keys])

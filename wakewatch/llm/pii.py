@@ -8,6 +8,7 @@ the original.  Spans count code points; their end is exclusive.
 
 from __future__ import annotations
 
+import bisect
 import re
 import unicodedata
 from collections.abc import Iterator
@@ -195,10 +196,12 @@ def find_spans(text: str | None) -> list[dict]:
         return []
     found = [(start, KINDS.index(kind), end, False) for kind, start, end in identifiers(text)]
     if plain := undisguised(text):
-        known = [(k, a, b) for a, k, b, _ in found]
+        # Plain spans of a kind don't overlap, so only the last one that begins before an end can reach a new span.
+        known = [sorted((start, end) for start, k, end, _ in found if k == kind) for kind in range(len(KINDS))]
         for kind, a, b in identifiers(plain.text):
             k, start, end = KINDS.index(kind), int(plain.starts[a]), int(plain.ends[b - 1])
-            if not any(k == other and start < until and begin < end for other, begin, until in known):
+            before = bisect.bisect_left(known[k], (end,))
+            if not before or known[k][before - 1][1] <= start:
                 found.append((start, k, end, True))
     return [{"kind": KINDS[k], "start": start, "end": end, "disguised": hidden} for start, k, end, hidden in sorted(found)]
 

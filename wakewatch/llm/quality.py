@@ -1,9 +1,9 @@
 """Quality rules whose thresholds adapt to each language and source.
 
 Every document gets a few measures of its whole text.  Quantile sketches of the measures are built for each
-language and source and merged for each language, so that a source with few documents is held against its
-language.  A document is rejected where a measure lies far outside the middle half
-of its group.  Everything is built-in Spark SQL.
+language and source and merged for each language.  A document is rejected where a measure lies far outside of what most
+documents of its group show; the fewer documents a source has, the more its language counts.  Everything is built-in
+Spark SQL.
 """
 
 from __future__ import annotations
@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 SPACES = " \t\n\x0b\x0c\r"
 SYMBOLS = "#*$%&|<>"
-# What is held against its group, with the width that the group's middle half is given at least: where nearly all
+# What is held against its group, with the width that the group's middle four fifths are given at least: where nearly all
 # documents agree, tiny differences mean nothing.  Those of the last two let a range end below the base rule's half,
 # but above the third that one repeated line makes of a short text.
-MEASURES = {"mean_word": 1.0, "symbol_share": 0.008, "repeat_share": 0.06, "dup_line_share": 0.07}
+MEASURES = {"mean_word": 1.0, "symbol_share": 0.016, "repeat_share": 0.12, "dup_line_share": 0.14}
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -32,8 +32,8 @@ def _repeat_words(words: Column) -> Column:
     def places(windows: Column) -> Column:
         """Where the windows lie that equal a neighbour after sorting, in ascending order."""
         placed = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        same = lambda a, b: F.coalesce(a["h"] == b["h"], F.lit(False))  # noqa
-        repeated = lambda s: F.filter(s, lambda w, k: same(w, F.get(s, k - 1)) | same(w, F.get(s, k + 1)))  # noqa
+        same = lambda a, b: F.coalesce(a["h"] == b["h"], F.lit(False))
+        repeated = lambda s: F.filter(s, lambda w, k: same(w, F.get(s, k - 1)) | same(w, F.get(s, k + 1)))
         return F.sort_array(F.transform(_let(placed, repeated), lambda w: w["i"]))
 
     def covered(at: Column) -> Column:
@@ -78,26 +78,28 @@ def shares() -> dict[str, Column]:
     return {name: F.col(part) / F.greatest(F.col(whole), F.lit(1)) for name, (part, whole) in parts.items()}
 
 
-def thresholds(measured: DataFrame, lang: str = "lang", source: str = "source", least_rows: int = 200, fence: float = 6.0) -> DataFrame:
+def thresholds(measured: DataFrame, lang: str = "lang", source: str = "source", even_rows: int = 50, fence: float = 3.0) -> DataFrame:
     """Accepted range of each measure for each language and source, as a struct `bounds` of `low` and `high`.
 
-    A range reaches `fence` widths of the middle half beyond its ends.  It comes from the source's own documents if
-    at least `least_rows` of them pass the base rule, else from those of all sources in the language.  A null
-    language or source is a group of its own.
+    A range reaches `fence` widths of the group's middle four fifths beyond their ends.  It is a mean of the source's own
+    range and that of its whole language: both weigh the same where `even_rows` of the source's documents pass the base
+    rule, and the source's weight grows with the square of their number.  A null language or source is a group of its own.
     """
     sound = measured.where(~base_failed()).select(F.col(lang).alias("lang"), F.col(source).alias("source"), *[m.alias(name) for name, m in shares().items()])
     groups = sound.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(name).alias(name) for name in MEASURES])
     languages = groups.groupBy("lang").agg(*[F.kll_merge_agg_double(name).alias(name) for name in MEASURES])
 
     def bounds(name: str, least_width: float) -> Column:
-        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (F.kll_sketch_get_quantile_double(name, F.lit(q)) for q in (0.1, 0.9))
         reach = fence * F.greatest(high - low, F.lit(least_width))
         return F.struct((low - reach).alias("low"), (high + reach).alias("high")).alias(name)
 
     ranges = F.struct(*[bounds(*m) for m in MEASURES.items()])
     own = groups.select("lang", "source", "n", ranges.alias("own"))
     whole = languages.select(F.col("lang").alias("whole_lang"), ranges.alias("whole"))
-    chosen = F.when(F.col("n") >= least_rows, F.col("own")).otherwise(F.col("whole"))
+    weight = F.col("n") * F.col("n") / (F.col("n") * F.col("n") + even_rows**2)
+    mean = lambda name, end: (weight * F.col("own")[name][end] + (1 - weight) * F.col("whole")[name][end]).alias(end)
+    chosen = F.struct(*[F.struct(mean(name, "low"), mean(name, "high")).alias(name) for name in MEASURES])
     return own.join(whole, F.col("lang").eqNullSafe(F.col("whole_lang"))).select("lang", "source", chosen.alias("bounds"))
 
 

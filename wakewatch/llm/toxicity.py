@@ -20,6 +20,7 @@ from wakewatch.llm.ragged import offsets_of, text_parts
 ORDERS = (3, 4, 5, 6)
 BITS = 18
 BYTES_AT_ONCE = 1_000_000
+ROWS_AT_ONCE = 1_000
 
 
 def ngram_buckets(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -63,26 +64,38 @@ class ToxicityModel:
         return out
 
 
-def fit_logistic(present: np.ndarray, scale: np.ndarray, labels: np.ndarray, penalty: float, steps: int = 30) -> tuple[np.ndarray, float]:
+def fit_logistic(marks: np.ndarray, scale: np.ndarray, labels: np.ndarray, penalty: float, steps: int = 30) -> tuple[np.ndarray, float]:
     """Weights of the scaled features and intercept that minimise the mean log loss plus half the penalised squares.
 
-    Newton's method; each step is halved until the loss falls, and steps end once they no longer lower it.
+    `marks` has a bit for each text and feature; only a block of texts is spread out to numbers at a time.  Newton's
+    method; each step is halved until the loss falls, and steps end once they no longer lower it.
     """
-    rows = np.hstack([present * scale.astype(np.float32), np.ones((len(labels), 1), np.float32)])
-    ridge = np.full(rows.shape[1], penalty)
+    ridge = np.full(len(scale) + 1, penalty)
     ridge[-1] = 1e-9
-    weights = np.zeros(rows.shape[1])
+    weights = np.zeros(len(ridge))
+
+    def blocks() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for first in range(0, len(labels), ROWS_AT_ONCE):
+            present = np.unpackbits(marks[first : first + ROWS_AT_ONCE], axis=1, count=len(scale))
+            rows = np.ones((len(present), len(ridge)), np.float32)
+            np.multiply(present, scale.astype(np.float32), out=rows[:, :-1])
+            yield rows, labels[first : first + ROWS_AT_ONCE]
 
     def loss(w: np.ndarray) -> float:
-        odds = rows @ w.astype(np.float32)
-        return float(np.mean(np.logaddexp(0, odds) - labels * odds) + ridge @ (w * w) / 2)
+        total = 0.0
+        for rows, own in blocks():
+            odds = rows @ w.astype(np.float32)
+            total += float(np.sum(np.logaddexp(0, odds) - own * odds))
+        return total / len(labels) + float(ridge @ (w * w)) / 2
 
     now = loss(weights)
     for _ in range(steps):
-        chance = 1 / (1 + np.exp(-np.clip(rows @ weights.astype(np.float32), -50, 50)))
-        slope = rows.T @ (chance - labels).astype(np.float32) / len(labels) + ridge * weights
-        curve = rows.T @ (rows * (chance * (1 - chance))[:, None].astype(np.float32)) / len(labels) + np.diag(ridge)
-        step = np.linalg.solve(curve.astype(np.float64) + 1e-7 * np.eye(len(ridge)), slope)
+        slope, curve = ridge * weights, np.diag(ridge + 1e-7)
+        for rows, own in blocks():
+            chance = 1 / (1 + np.exp(-np.clip(rows @ weights.astype(np.float32), -50, 50)))
+            slope += rows.T @ (chance - own).astype(np.float32) / len(labels)
+            curve += rows.T @ (rows * (chance * (1 - chance))[:, None].astype(np.float32)) / len(labels)
+        step = np.linalg.solve(curve, slope)
         while (new := loss(weights - step)) > now and np.abs(step).max() > 1e-6:
             step /= 2
         if now - new < 1e-6:
@@ -141,8 +154,8 @@ def train(labelled: DataFrame, text: str = "text", label: str = "toxic", most_ro
             return pa.array(out, pa.binary())
 
         marked = sample.select(marks("text").alias("marks"), "label").orderBy("marks", "label").collect()
-        present = np.unpackbits(np.frombuffer(b"".join(r.marks for r in marked), np.uint8).reshape(len(marked), -1), axis=1, count=len(scale))
-        weights, intercept = fit_logistic(present, scale, np.array([r.label for r in marked], float), penalty)
+        bits = np.frombuffer(b"".join(r.marks for r in marked), np.uint8).reshape(len(marked), -1)
+        weights, intercept = fit_logistic(bits, scale, np.array([r.label for r in marked], float), penalty)
         return ToxicityModel(features, weights * scale, intercept)
     finally:
         sample.unpersist()
