@@ -17,7 +17,8 @@ from wakewatch.operators import detectors as D
 from wakewatch.operators import encounters as E
 from wakewatch.operators.matches import members
 from wakewatch.operators.zones import far_from_ports, port_cells
-from wakewatch.sources.feed import GRIDDED_FIELDS, LABEL, feed_rejects, ingest_raw, render_line
+from wakewatch.sources.archives import number_lines, read_feed_lines
+from wakewatch.sources.feed import GRIDDED_FIELDS, LABEL, RAW_FIELDS, feed_rejects, ingest_raw, parse_lines, render_line
 
 WIDE = ",   "
 
@@ -68,6 +69,21 @@ def write_parsed(reports: DataFrame, rejects: DataFrame, out_dir: str) -> DataFr
     return table
 
 
+def ingest_feed_files(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
+    """Load archived raw feed files: accepted reports and quarantined lines, each with its file's day and line number.
+
+    Writes `positions` and `quarantine` in a new run folder under `out_dir` and returns the positions.
+    """
+    run = new_run_folder(out_dir)
+    parsed = write_table(parse_lines(read_feed_lines(spark, path), RAW_FIELDS, strip_label=False), f"{run}/parsed")
+    numbered = number_lines(parsed)
+    write_table(numbered.where("reason is not null").select("day", "line_no", "line", "reason"), f"{run}/quarantine")
+    reports = numbered.where("reason is null").select("day", "line_no", *[n for n, _ in RAW_FIELDS], grid_id("lon", "lat").alias("grid_id"))
+    table = write_table(reports, f"{run}/positions")
+    finish_run(spark, run)
+    return table
+
+
 def far_from_ports_job(feed: DataFrame, ports: DataFrame, out_dir: str) -> DataFrame:
     """Open-sea job: parse the raw feed, drop reports in port cells, write labelled 11-field lines.
 

@@ -40,22 +40,30 @@ def build_session(master: str | None = None, app: str = "wakewatch", conf: dict
     return b.getOrCreate()
 
 
+# Folder of each application whose session names none; a running session refuses changes of the setting itself.
+_adopted: dict[str, str] = {}
+
+
+def _known_dir(spark: SparkSession) -> str | None:
+    context = spark.sparkContext
+    return spark.conf.get(CHECKPOINT_KEY, None) or _adopted.get(context.applicationId) or context.getCheckpointDir()
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder named by `spark.checkpoint.dir`; on a cluster it must be set."""
-    d = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
-    if not d and not spark.sparkContext.master.startswith("local"):
+    found = _known_dir(spark)
+    if not found and not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"{CHECKPOINT_KEY} is not set; jobs that write intermediate tables need a shared folder")
-    return d or use_checkpoint_dir(spark, tempfile.mkdtemp(prefix="wakewatch-"))
+    return found or use_checkpoint_dir(spark, tempfile.mkdtemp(prefix="wakewatch-"))
 
 
 def use_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     """Keep the session's shared folder if it has one, else adopt `fallback` (for runs without a cluster)."""
-    d = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = fallback
-        spark.conf.set(CHECKPOINT_KEY, d)
-    spark.sparkContext.setCheckpointDir(d)
-    return d
+    found = _known_dir(spark) or fallback
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(found)
+    _adopted.setdefault(spark.sparkContext.applicationId, found)
+    return found
 
 
 def scratch_path(spark: SparkSession, job: str) -> str:

@@ -37,16 +37,18 @@ def kafka_feed(spark: SparkSession, servers: str, topics: str, starting: str = "
 
 
 def text_feed(spark: SparkSession, path: str, topic: str, files_per_batch: int | None = None) -> DataFrame:
-    """Watch a folder of text files; each new line is a feed row of `topic`.
+    """Watch a folder of text files; each line of a new file is a feed row of `topic`.
 
-    `msg_id` is a hash of file name and line, so re-delivered files give the same ids.
+    `msg_id` is a hash of the file's name and the line's number, so equal lines stay apart and a file that is read again
+    gives the same ids.  A task reads a file as a whole: for large archives use `wakewatch.sources.archives`.
     """
-    r = spark.readStream.format("text")
+    r = spark.readStream.format("text").option("wholetext", True)
     if files_per_batch:
         r = r.option("maxFilesPerTrigger", files_per_batch)
-    lines = r.load(path).select(F.col("value").alias("line"), F.input_file_name().alias("_file"))
+    files = r.load(path).select(F.input_file_name().alias("_file"), F.regexp_replace("value", r"\n\z", "").alias("_text"))
+    lines = files.where("_text <> ''").select("_file", F.posexplode(F.split("_text", "\n", -1)).alias("_line_no", "line"))
     return lines.select(
-        F.xxhash64("_file", "line").alias("msg_id"), F.lit(topic).alias("topic"),
+        F.xxhash64("_file", "_line_no").alias("msg_id"), F.lit(topic).alias("topic"),
         F.current_timestamp().alias("received_at"), "line",
     )
 
