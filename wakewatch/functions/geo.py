@@ -22,14 +22,6 @@ def haversine_m(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> C
     return F.lit(2.0 * EARTH_RADIUS_M) * F.atan2(F.sqrt(h), F.sqrt(F.lit(1.0) - h))
 
 
-def ring_edges(ring: Column) -> Column:
-    """Edges of a closed ring as structs of their ends: (ax, ay) to (bx, by)."""
-    n = F.greatest(F.size(ring) - 1, F.lit(0))
-    return F.zip_with(F.slice(ring, 1, n), F.slice(ring, 2, n), lambda a, b: F.struct(
-        a["lon"].alias("ax"), a["lat"].alias("ay"), b["lon"].alias("bx"), b["lat"].alias("by")
-    ))
-
-
 def odd_crossings(edges: Column, lon: Column, lat: Column) -> Column:
     """Whether a ray from (lon, lat) towards +lon crosses an odd number of `edges`: the point is inside their ring."""
     def crosses(e: Column) -> Column:

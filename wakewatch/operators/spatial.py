@@ -1,8 +1,7 @@
 """Point-in-polygon joins of reports and ports with fishing zones, protected sites and coastline.
 
-Whether a point lies in a polygon depends only on the edges at its latitude.  So polygons are cut into narrow bands
-of latitude, each holding the edges that reach it, and points join the band they lie in.  An edge is listed once for
-each band that it reaches; no outline is copied, however many degrees it spans.
+Polygons are covered with cells (`wakewatch.operators.covers`), and a point joins the cells that hold it.  So it meets
+only polygons near it, and of those only the edges in its own cell.
 """
 
 from __future__ import annotations
@@ -10,44 +9,30 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wakewatch.functions.geo import odd_crossings, ring_edges
+from wakewatch.functions.geo import odd_crossings
+from wakewatch.operators.covers import cell_keys, polygon_cells
 from wakewatch.operators.tracks import global_row_numbers
 
-# Height of a band in degrees.
-BAND_DEG = 0.02
 
+def _inside(cells: DataFrame, lon: Column, lat: Column) -> Column:
+    """Whether a point in a cell lies in the polygon: within the outer ring's part and in no hole's."""
+    in_hole = F.exists(cells["holes"], lambda edges: odd_crossings(edges, lon, lat))
+    return (cells["edges"].isNull() | odd_crossings(cells["edges"], lon, lat)) & ~in_hole
 
-def band_of(lat: Column) -> Column:
-    return F.floor(lat / F.lit(BAND_DEG)).cast("long")
 
-
-def polygon_bands(polys: DataFrame, id_cols: list[str]) -> DataFrame:
-    """One row per polygon and band: ids, `_band`, the `_outer` ring's edges with their extent, and those of `_holes`."""
-    rings = polys.withColumn("_poly", F.monotonically_increasing_id()).select(*id_cols, "_poly", F.posexplode("rings").alias("_ring", "_points"))
-    edges = rings.select(*id_cols, "_poly", "_ring", F.explode(ring_edges(F.col("_points"))).alias("e"))
-    low, high = F.least("e.ay", "e.by"), F.greatest("e.ay", "e.by")
-    # No ray along a parallel crosses a level edge.
-    sloped = edges.where((low < high) & (low >= -90) & (high <= 90))
-    banded = sloped.withColumn("_band", F.explode(F.sequence(band_of(low), band_of(high))))
-    keys = [*id_cols, "_poly", "_band"]
-    parts = banded.groupBy(*keys, "_ring").agg(
-        F.collect_list("e").alias("edges"), F.min(F.least("e.ax", "e.bx")).alias("west"), F.max(F.greatest("e.ax", "e.bx")).alias("east")
-    )
-    return parts.groupBy(*keys).agg(
-        F.first(F.when(F.col("_ring") == 0, F.struct("edges", "west", "east")), ignorenulls=True).alias("_outer"),
-        F.collect_list(F.when(F.col("_ring") > 0, F.col("edges"))).alias("_holes"),
-    )
+def points_in_polygons(points: DataFrame, polys: DataFrame, id_cols: list[str], lon: str = "lon", lat: str = "lat") -> DataFrame:
+    """Points with the ids of each polygon that contains them; a point in no polygon gives no row."""
+    cells = polygon_cells(polys, id_cols)
+    placed = points.withColumn("_cell", F.explode(F.array(*cell_keys(F.col(lon), F.col(lat)))))
+    return placed.join(cells, (placed["_cell"] == cells["cell"]) & _inside(cells, placed[lon], placed[lat])).drop("_cell", "cell", "edges", "holes")
 
 
-def points_in_polygons(points: DataFrame, polys: DataFrame, id_cols: list[str], how: str = "inner",
-                       lon: str = "lon", lat: str = "lat") -> DataFrame:
-    """Join points with the polygons containing them (`how` = 'inner', 'left_semi' or 'left_anti')."""
-    bands = polygon_bands(polys, id_cols)
-    p = points.withColumn("_band", band_of(F.col(lat)))
-    x, y, outer = p[lon], p[lat], bands["_outer"]
-    in_hole = F.exists(bands["_holes"], lambda edges: odd_crossings(edges, x, y))
-    inside = x.between(outer["west"], outer["east"]) & odd_crossings(outer["edges"], x, y) & ~in_hole
-    return p.join(bands, (p["_band"] == bands["_band"]) & inside, how).drop("_band", "_poly", "_outer", "_holes")
+def points_outside_polygons(points: DataFrame, polys: DataFrame, lon: str = "lon", lat: str = "lat") -> DataFrame:
+    """Points that no polygon contains."""
+    cells = polygon_cells(polys, [])
+    for key in cell_keys(points[lon], points[lat]):
+        points = points.join(cells, (key == cells["cell"]) & _inside(cells, points[lon], points[lat]), "left_anti")
+    return points
 
 
 def positions_in_fishing_areas(pos: DataFrame, zones: DataFrame) -> DataFrame:
@@ -77,7 +62,7 @@ def ports_in_protected_areas(ports: DataFrame, sites: DataFrame) -> DataFrame:
 
 def positions_at_sea(pos: DataFrame, land: DataFrame) -> DataFrame:
     """Reports inside no coastline polygon (a point in a lake hole is at sea)."""
-    return points_in_polygons(pos, land.select("land_id", "rings"), ["land_id"], how="left_anti").select(*pos.columns)
+    return points_outside_polygons(pos, land)
 
 
 def protected_site_visits(pos: DataFrame, sites: DataFrame) -> DataFrame:
