@@ -15,6 +15,7 @@ from positions import make_positions
 
 from wakewatch.operators import detectors as D
 from wakewatch.operators import encounters as E
+from wakewatch.operators.alerts import followed_by
 
 
 def random_rows(seed: int, n: int = 700):
@@ -77,7 +78,7 @@ def test_pair_detectors_match_brute_force(case, name):
 
 def test_slow_motion_increasing_following(case):
     pos, rows = case
-    for chunk in (300, 10**9):
+    for chunk in (60, 1000, 10**9):
         assert {(r[0], r[1]) for r in D.slow_motion(pos, chunk_seconds=chunk).select("id_start", "id_end").collect()} \
             == expected_slow_motion(rows)
         assert {(r[0], r[1]) for r in D.increasing_speed(pos, chunk_seconds=chunk).select("id_start", "id_end").collect()} \
@@ -123,6 +124,26 @@ def test_edge_cases(spark):
     assert D.stopped(pos([1]).limit(0)).count() == 0
 
 
+def test_time_limits(spark):
+    """Matches and alerts can be limited in time; without a limit, silence of any length counts."""
+    late = make_positions(spark, [{"speed": 6.0, "heading": 90, "ts": t} for t in (0, 301, 601)])
+    assert _matches(D.drift(late)) == [(0, 1)] and _matches(D.drift(late, max_gap=300)) == [(0, 2)]
+    met = make_positions(spark, [{"speed": 0.0, "mmsi": m, "ts": t} for m, t in ((1, 0), (2, 601), (1, 700))])
+    assert _matches(E.rendezvous(met)) == [(0, 1)] and _matches(E.rendezvous(met, max_gap=600)) == [(0, 2)]
+    events = D.reporting_gap(make_positions(spark, [{"ts": t} for t in (0, 2000, 2100, 9000)]))
+    first, second = events.where("id_end = 1"), events.where("id_end = 3")
+    assert followed_by(first, second, "x").count() == 1
+    assert followed_by(first, second, "x", within=7000).count() == 1 and followed_by(first, second, "x", within=6999).count() == 0
+
+
+def test_speed_up_of_other_lengths_and_busy_tracks(spark):
+    assert _matches(D.increasing_speed(make_positions(spark, [{"speed": float(s)} for s in (1, 2, 3, 4)]), n=2)) == [(0, 2), (0, 3), (1, 3)]
+    # A vessel that always shows the same low speed has no matches, however long its track; 64-bit ids stay whole.
+    still = make_positions(spark, [{"id": 2**60 + k, "speed": 0.1 if k < 3000 else k / 1000, "ts": 10 * k} for k in range(3006)])
+    found = _matches(D.increasing_speed(still, chunk_seconds=500))
+    assert found == [(2**60 + 2999, 2**60 + 3004), (2**60 + 2999, 2**60 + 3005), (2**60 + 3000, 2**60 + 3005)]
+
+
 def test_optional_angle_rules(spark):
     rows = [{"speed": 1.0, "heading": h} for h in [359, 1, 511, 20]]
     pos = make_positions(spark, rows)

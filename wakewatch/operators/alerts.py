@@ -2,7 +2,7 @@
 
 `followed_by` is a forward as-of join: each A pairs with the same vessel's first B whose closing report
 `(ts_end, id_end)` comes strictly after A's.  Several As can share one B; an A without a later B gives no
-row; there is no time limit.  It runs per `(mmsi, time chunk of ts_end)` with a descending window that
+row; a time limit is optional.  It runs per `(mmsi, time chunk of ts_end)` with a descending window that
 carries the nearest later B, and a one-row-per-chunk summary supplies the nearest B of later chunks, so a
 vessel with very many events is still spread over many tasks.
 """
@@ -27,8 +27,11 @@ def union_events(*events: DataFrame) -> DataFrame:
 
 
 def followed_by(a: DataFrame, b: DataFrame, alert_type: str,
-                chunk_seconds: int = DEFAULT_CHUNK_SECONDS * 4) -> DataFrame:
-    """Pair each A event with the vessel's first later B event (as-of join, see module docstring)."""
+                chunk_seconds: int = DEFAULT_CHUNK_SECONDS * 4, within: int | None = None) -> DataFrame:
+    """Pair each A event with the vessel's first later B event (as-of join, see module docstring).
+
+    With `within`, an A whose B comes more than so many seconds later gives no row.
+    """
     def side(df: DataFrame, s: int) -> DataFrame:
         return df.select(
             "mmsi", "ts_end", "id_end", "lat", "lon", F.lit(s).alias("_side"),
@@ -57,6 +60,8 @@ def followed_by(a: DataFrame, b: DataFrame, alert_type: str,
     )
     pending = pending.join(summary, ["mmsi", "_chunk"], "inner").where(F.col("_b").isNotNull())
     out = resolved.unionByName(pending.select(*resolved.columns))
+    if within is not None:
+        out = out.where(F.col("_b.ts") - F.col("ts_end") <= within)
     return out.select(
         F.lit(alert_type).alias("alert_type"), "mmsi",
         F.col("ts_end").alias("a_ts"), F.col("id_end").alias("a_id"),

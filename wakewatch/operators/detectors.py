@@ -20,14 +20,17 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wakewatch.functions.grid import grid_id
 from wakewatch.operators.tracks import (
     DEFAULT_CHUNK_SECONDS,
+    fold_by_key,
     group_bounds,
     map_sorted_groups,
+    numbered_with_previous,
     run_matches,
     streak_rows,
     with_previous,
@@ -182,17 +185,23 @@ def drift_angle() -> Column:
     return F.when(d > 180, F.lit(360.0) - d).otherwise(d)
 
 
-def drift(pos: DataFrame, angle: float = 45.0, speed: float = 5.0, skip_unavailable: bool = False,
+def within_gap(max_gap: int | None) -> Column:
+    """Whether a report comes at most `max_gap` seconds after the one before it; always true without a limit."""
+    return F.lit(True) if max_gap is None else F.col("ts") - F.col("prev.ts") <= max_gap
+
+
+def drift(pos: DataFrame, angle: float = 45.0, speed: float = 5.0, skip_unavailable: bool = False, max_gap: int | None = None,
           chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Drifting: heading and course differ by more than `angle`, closed by the next report above `speed`.
 
-    `skip_unavailable=True` does not count a report with heading 511 or course 360 as drifting.
+    `skip_unavailable=True` does not count a report with heading 511 or course 360 as drifting.  With `max_gap`, the
+    closing report must follow the one before it within so many seconds.
     """
     a = drift_angle()
     run = a > angle
     if skip_unavailable:
         run = run & (F.col("heading") != 511) & (F.col("course") != 360)
-    return _run_events(pos, "drift", "mmsi", run, F.col("speed") > speed, a, "first", chunk_seconds)
+    return _run_events(pos, "drift", "mmsi", run, (F.col("speed") > speed) & within_gap(max_gap), a, "first", chunk_seconds)
 
 
 # ------------------------------------------------------------------------------------------- slow motion
@@ -245,59 +254,77 @@ def next_not_above(s: np.ndarray) -> np.ndarray:
     return pos
 
 
-def _increasing_in_streaks(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Matches in complete streaks (rows sorted by vessel, streak, ts, id), vectorised across streaks."""
-    _, _, end = group_bounds(pdf, ["mmsi", "_streak"])
-    s = pdf["speed"].to_numpy(dtype=float)
-    n = len(s)
-    if n < 6:
-        return pd.DataFrame({c: pd.Series(dtype=t) for c, t in _EVENT_PD_TYPES.items()})
-    nle = next_not_above(s)
-    i = np.arange(n - 1)
-    starts = i[(i + 1 < end[i]) & (s[i] > 0) & (s[i + 1] > s[i])]
-    stop = np.minimum(nle[starts + 1], end[starts])  # first later report not above s1, within the streak
-    count = np.maximum(stop - (starts + 5), 0)
-    si = np.repeat(starts, count)
-    first = np.repeat(starts + 5, count)
-    offs = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-    ei = first + offs
-    return pd.DataFrame(
-        {
-            "event_type": "increasing_speed",
-            "mmsi": pdf["mmsi"].to_numpy()[si].astype("int32"),
-            "grid_id": pd.array(pdf["grid_id"].to_numpy()[si], dtype="Int32"),
-            "lat": pdf["lat"].to_numpy()[si],
-            "lon": pdf["lon"].to_numpy()[si],
-            "ts_start": pdf["ts"].to_numpy()[si],
-            "ts_end": pdf["ts"].to_numpy()[ei],
-            "id_start": pdf["id"].to_numpy()[si],
-            "id_end": pdf["id"].to_numpy()[ei],
-            "n_points": (ei - si + 1).astype("int32"),
-            "measure": s[ei],
-        }
-    )
+_FIRST = ["id", "ts", "grid_id", "lat", "lon", "speed"]
 
 
-_EVENT_PD_TYPES = {
-    "event_type": "object", "mmsi": "int32", "grid_id": "Int32", "lat": "float64", "lon": "float64",
-    "ts_start": "int64", "ts_end": "int64", "id_start": "int64", "id_end": "int64", "n_points": "int32",
-    "measure": "float64",
-}
+def _increasing_in_chunks(n: int):
+    """Matches that end in complete chunks (rows sorted by vessel, chunk and place), vectorised across chunks.
+
+    A chunk's rows follow those that earlier chunks have left open: rows which a match's later speeds must exceed.
+    """
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        _, begin, end = group_bounds(pdf, ["mmsi", "_chunk"])
+        s, g, carried = pdf["speed"].to_numpy(dtype=float), pdf["_g"].to_numpy(), pdf["_carried"].to_numpy(dtype=bool)
+        before = np.concatenate([[0], np.cumsum(carried)])
+        own = begin + before[end] - before[begin]  # the chunk's first row of its own
+        first_speed = pdf["first_speed"].to_numpy(dtype=float)
+        second = np.flatnonzero((own < end) & (carried | (first_speed > 0) & (s > first_speed)))
+        stop = np.minimum(next_not_above(s)[second], end[second])
+        at = own[second]
+        first = at + np.maximum(g[second] + n - 1 - g[at], 0)
+        count = np.maximum(stop - first, 0)
+        k = np.repeat(second, count)
+        last = np.repeat(first - np.cumsum(count) + count, count) + np.arange(count.sum())
+        start = {c: pdf[f"first_{c}"].to_numpy()[k] for c in _FIRST}
+        return pd.DataFrame(
+            {
+                "event_type": "increasing_speed",
+                "mmsi": pdf["mmsi"].to_numpy()[k].astype("int32"),
+                "grid_id": pd.array(start["grid_id"], dtype="Int32"),
+                "lat": start["lat"],
+                "lon": start["lon"],
+                "ts_start": start["ts"].astype("int64"),
+                "ts_end": pdf["ts"].to_numpy()[last].astype("int64"),
+                "id_start": start["id"].astype("int64"),
+                "id_end": pdf["id"].to_numpy()[last].astype("int64"),
+                "n_points": (g[last] - g[k] + 2).astype("int32"),
+                "measure": s[last],
+            }
+        )
+
+    return run
+
+
+def _carry_open(state: list, row: dict) -> tuple[dict, list]:
+    """What a chunk inherits, and what is still open after it: each slower speed in it closes the faster ones."""
+    return {"mmsi": row["mmsi"], "_chunk": row["_chunk"], "open": state}, [o for o in state if o["speed"] < row["lowest"]] + row["open"]
 
 
 def increasing_speed(pos: DataFrame, n: int = 5, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """Speed-up sequences s0..sk, k >= 5, with 0 < s0 < s1 and s2..sk all above s1; every start and length.
+    """Speed-up sequences s0..sk, k >= `n`, with 0 < s0 < s1 and s2..sk all above s1; every start and length.
 
-    All reports of a match move (speed > 0), so matches lie inside streaks of moving reports: the streaks
-    are found with the chunked scan and each streak is searched by one pandas call (a monotonic stack for
-    the first later speed not above s1).  The output grows with the square of a streak's length.
+    A start stays open while later speeds exceed its s1.  Open starts have ever higher s1, so there are never more than
+    distinct speeds; they are handed from chunk to chunk, and no task holds more than a chunk of a track.  The output
+    grows with the square of a sequence's length.
     """
-    if n != 5:
-        raise ValueError("sequences have at least six reports")
-    rep = prepare_reports(pos)
-    rows = streak_rows(rep, "mmsi", F.col("speed") > 0, ["id"], chunk_seconds)
-    rows = rows.select("mmsi", "_streak", "id", "ts", "grid_id", "lat", "lon", "speed")
-    return map_sorted_groups(rows, ["mmsi", "_streak"], ["ts", "id"], _increasing_in_streaks, EVENT_SCHEMA)
+    rep = prepare_reports(pos).select("mmsi", *_FIRST)
+    rows = numbered_with_previous(rep, "mmsi", _FIRST, chunk_seconds)
+    # Python would turn a column of ids with nulls into floats, so missing ids and times are 0; nothing reads those.
+    first = [F.coalesce(F.col("prev")[c], F.lit(0)).alias(f"first_{c}") if c in ("id", "ts") else F.col("prev")[c].alias(f"first_{c}") for c in _FIRST]
+    rows = rows.select("mmsi", "_chunk", "_g", "id", "ts", "speed", *first)
+    later = Window.partitionBy("mmsi", "_chunk").orderBy(F.desc("_g")).rowsBetween(Window.unboundedPreceding, -1)
+    is_open = (F.col("first_speed") > 0) & (F.col("speed") > F.col("first_speed")) & F.coalesce(F.min("speed").over(later) > F.col("speed"), F.lit(True))
+    opened = rows.withColumn("is_open", is_open)
+    fields = ["_g", "speed", *[f"first_{c}" for c in _FIRST]]
+    summary = opened.groupBy("mmsi", "_chunk").agg(
+        F.min("speed").alias("lowest"), F.sort_array(F.collect_list(F.when(F.col("is_open"), F.struct(*fields)))).alias("open")
+    )
+    schema = T.StructType([summary.schema[c] for c in ("mmsi", "_chunk", "open")])
+    carried = fold_by_key(summary, "mmsi", _carry_open, list, schema).select("mmsi", "_chunk", F.inline("open"))
+    none = F.lit(0).cast("bigint")
+    both = rows.withColumn("_carried", F.lit(False)).unionByName(carried.select("*", none.alias("id"), none.alias("ts"), F.lit(True).alias("_carried")))
+    return map_sorted_groups(both, ["mmsi", "_chunk"], ["_g"], _increasing_in_chunks(n), EVENT_SCHEMA)
 
 
 __all__ = [

@@ -73,6 +73,23 @@ def with_previous(df: DataFrame, key: str, cols: Iterable[str], chunk_seconds: i
     )
 
 
+def chunk_offsets(base: DataFrame, key: str) -> DataFrame:
+    """For each chunk of a key, `_offset`: how many of the key's rows lie in earlier chunks."""
+    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(_UP, -1)
+    return base.groupBy(key, "_chunk").count().select(key, "_chunk", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
+
+
+def numbered_with_previous(df: DataFrame, key: str, cols: Iterable[str], chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
+    """Every row with `prev` (see `with_previous`), `_chunk` and `_g`, its 1-based place in its key's sequence."""
+    w, g = local_window(key), with_ghosts(df, key, chunk_seconds)
+    real = ~F.col("_ghost")
+    rows = g.select(
+        "*", F.lag(F.struct(*[F.col(c) for c in cols])).over(w).alias("prev"), F.sum(real.cast("long")).over(w.rowsBetween(_UP, 0)).alias("_rn"),
+    ).where(real)
+    base = df.withColumn("_chunk", chunk_of(F.col("ts"), chunk_seconds))
+    return rows.join(chunk_offsets(base, key), [key, "_chunk"]).withColumn("_g", F.col("_offset") + F.col("_rn")).drop("_ghost", "_rn", "_offset")
+
+
 def fold_by_key(summary: DataFrame, key: str, step, init, schema: T.StructType) -> DataFrame:
     """Fold one-row-per-chunk summaries in `(key, _chunk)` order, with no per-key call overhead.
 
@@ -169,7 +186,7 @@ def run_matches(
     """Matches of a run pattern on the sequences of `key`.
 
     `df` holds `id, ts, mmsi, grid_id, lat, lon` and whatever `run`, `close`, `m0` and `value` read.  `close`
-    may read `prev` (struct of the previous row's `mmsi`).  `m0` is the per-row value reported for a match's
+    may read `prev` (struct of the previous row's `mmsi` and `ts`).  `m0` is the per-row value reported for a match's
     first row; `value` (optional) is summed over the match's rows.  Result: one row per match with the first
     row's fields (`s_*`), the closing row's fields, `n_points` and `v_sum`.
     """
@@ -191,7 +208,7 @@ def run_matches(
         "*",
         F.sum(F.when(real, 1).otherwise(0)).over(upto).alias("_rn"),
         F.sum(F.when(real, F.col("_v")).otherwise(0.0)).over(upto).alias("_P"),
-        F.lag(F.struct(F.col("mmsi"), F.col("_R"))).over(w).alias("prev"),
+        F.lag(F.struct("mmsi", "ts", "_R")).over(w).alias("prev"),
     ).withColumn("_pb", F.col("_P") - F.col("_v"))
     g = g.withColumn("_C", F.coalesce(close, F.lit(False)))
     g = g.withColumn("_cand", real & F.coalesce(F.col("prev._R"), F.lit(False)) & F.col("_C"))
@@ -380,14 +397,9 @@ def global_row_numbers(df: DataFrame, key: str, chunk_seconds: int = DEFAULT_CHU
     """Every row with `_g`, its 1-based place in its key's `(ts, id)` order, without a per-key window."""
     w = local_window(key)
     base = df.withColumn("_chunk", chunk_of(F.col("ts"), chunk_seconds))
-    counts = base.groupBy(key, "_chunk").count()
-    offs = counts.withColumn(
-        "_offset",
-        F.coalesce(F.sum("count").over(Window.partitionBy(key).orderBy("_chunk").rowsBetween(_UP, -1)), F.lit(0)),
-    ).drop("count")
     return (
         base.withColumn("_rn", F.row_number().over(w))
-        .join(offs, [key, "_chunk"], "inner")
+        .join(chunk_offsets(base, key), [key, "_chunk"], "inner")
         .withColumn("_g", (F.col("_offset") + F.col("_rn")).cast("long"))
         .drop("_offset", "_rn")
     )
@@ -398,8 +410,8 @@ def map_sorted_groups(df: DataFrame, keys: list[str], order: list[str], fn, sche
 
     Like `groupBy(keys).applyInPandas`, but `fn` receives many complete groups at once (one Arrow batch's
     worth), so it can work across groups with vectorised numpy; `group_bounds` gives each row's group.  A
-    group split across batches is held back until it is complete, so each group must fit in a Python
-    worker's memory.
+    group split across batches is held back until it is complete, so groups must be bounded, such as a key's
+    rows in one time chunk.
     """
     names = [f.name for f in schema.fields]
 
