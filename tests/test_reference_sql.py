@@ -5,7 +5,7 @@ import os
 import pytest
 
 from wakewatch.plans import catalog
-from wakewatch.plans.compare import duckdb_rows, same_rows
+from compare import duckdb_rows, same_rows
 from wakewatch.plans.reference_sql import REFERENCE_SQL
 
 FOLDERS = ["sf0.001", "odd"]

@@ -17,6 +17,15 @@ from wakewatch.schema import ALERT_COLUMNS
 
 _UP = Window.unboundedPreceding
 
+# The composite alerts: event A, then event B.
+ALERT_PAIRS = {
+    "illegal_fishing_turn": ("protected_area", "turn"),
+    "illegal_fishing_low_speed": ("protected_area", "low_speed"),
+    "illegal_fishing_gap": ("protected_area", "gap"),
+    "stop_and_turn": ("stopped", "turn"),
+    "suspicious_stop": ("stopped_after_moving", "gap"),
+}
+
 
 def union_events(*events: DataFrame) -> DataFrame:
     """Bag union of event tables (by column name)."""

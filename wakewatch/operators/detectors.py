@@ -39,8 +39,9 @@ from wakewatch.schema import EVENT_COLUMNS, EVENT_SCHEMA
 
 
 def prepare_reports(pos: DataFrame) -> DataFrame:
-    """Reports with their grid cell and null speed, course and heading read as 0."""
+    """Reports with their grid cell and null speed, course and heading read as 0; a stream's `event_time` stays."""
     return pos.select(
+        *[c for c in pos.columns if c == "event_time"],
         "id", "mmsi", "ts", "lat", "lon",
         grid_id("lon", "lat").alias("grid_id"),
         F.coalesce(F.col("speed"), F.lit(0.0)).alias("speed"),

@@ -16,7 +16,7 @@ from wakewatch.operators import encounters as E
 from wakewatch.operators import reports as R
 from wakewatch.operators import spatial as SP
 from wakewatch.operators import static as ST
-from wakewatch.operators.alerts import followed_by, union_events
+from wakewatch.operators.alerts import ALERT_PAIRS, followed_by, union_events
 from wakewatch.operators.graph import encounter_groups as _groups
 from wakewatch.operators.inference import vessel_type_inference as _infer
 from wakewatch.operators.matches import match_points as _match_points
@@ -214,15 +214,6 @@ def encounter_groups(spark, folder):
 
 # --------------------------------------------------------------------------------------------------- alerts
 
-ALERT_PAIRS = {
-    "illegal_fishing_turn": ("protected_area", "turn"),
-    "illegal_fishing_low_speed": ("protected_area", "low_speed"),
-    "illegal_fishing_gap": ("protected_area", "gap"),
-    "stop_and_turn": ("stopped", "turn"),
-    "suspicious_stop": ("stopped_after_moving", "gap"),
-}
-
-
 def alerts_of(pos: DataFrame, ports: DataFrame, sites: DataFrame, names=tuple(ALERT_PAIRS)) -> DataFrame:
     """Composite alerts on the open-sea reports (port cells removed before detection).
 

@@ -47,3 +47,11 @@ ENCOUNTER_SCHEMA = T.StructType(EVENT_SCHEMA.fields + [T.StructField("other_mmsi
 
 # A composite alert: event A of a vessel followed by its event B.
 ALERT_COLUMNS = ["alert_type", "mmsi", "a_ts", "a_id", "a_lat", "a_lon", "b_ts", "b_id", "b_lat", "b_lon"]
+ALERT_SCHEMA = T.StructType(
+    [T.StructField("alert_type", T.StringType()), T.StructField("mmsi", T.IntegerType())]
+    + [T.StructField(f"{event}_{name}", kind()) for event in "ab" for name, kind in (("ts", T.LongType), ("id", T.LongType), ("lat", T.DoubleType), ("lon", T.DoubleType))]
+)
+ARRIVAL_SCHEMA = T.StructType(
+    [T.StructField("id", T.LongType()), T.StructField("mmsi", T.IntegerType()), T.StructField("ts", T.LongType()),
+     T.StructField("grid_id", T.IntegerType()), T.StructField("prev_ts", T.LongType())]
+)

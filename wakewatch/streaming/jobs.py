@@ -5,28 +5,24 @@
   overwrites its own files and nothing is lost or repeated across restarts.
 * `stream_messages_per_month` - a streaming aggregation whose state (one row per month) lives in the
   checkpoint; the complete table is rewritten each batch.
-* `stream_vessel_events`, `stream_encounters`, `stream_alerts` - event-time replay through the batch
-  detectors (`wakewatch.streaming.replay`), so the drained result equals the batch result.
+* `stream_port_calls`, `stream_vessel_events`, `stream_encounters`, `stream_alerts` - results over reports in time order, kept
+  in Spark's keyed state until the watermark passes them (`wakewatch.streaming.ordered`), so the drained result equals
+  the batch result.  They return streaming DataFrames; `append_table` writes them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wakewatch.operators import detectors as D
-from wakewatch.operators import encounters as E
-from wakewatch.operators.alerts import followed_by, union_events
 from wakewatch.operators.reports import month_of
 from wakewatch.operators.zones import far_from_ports, port_cells, protected_area_cells
-from wakewatch.operators.zones import protected_area_entries
-from wakewatch.sources import feed as FD
+from wakewatch.schema import ALERT_SCHEMA, ARRIVAL_SCHEMA, ENCOUNTER_SCHEMA, EVENT_SCHEMA
 from wakewatch.session import write_once
-from wakewatch.streaming.replay import Replay
-
-DAY = 86400
-
+from wakewatch.sources import feed as FD
+from wakewatch.streaming.ordered import DAY, in_order, with_event_time
+from wakewatch.streaming.sequences import VESSEL_RUNS, cell_encounters, port_arrivals, vessel_alerts, vessel_events
 
 # ------------------------------------------------------------------------------------------- stateless
 
@@ -81,121 +77,36 @@ def current_monthly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/{done[-1]}")
 
 
-# --------------------------------------------------------------------------------------------- replayed
+# ------------------------------------------------------------------------------------------- sequences
 
 
-def tail_rows(ctx: DataFrame, key: str, streak_preds: list[Column]) -> DataFrame:
-    """Per key: the last report and every report of the trailing streak of each predicate.
+VESSEL_KINDS = {"acceleration", "speed_change", "gap", "turn", "slow_motion", "increasing_speed", "protected_area", *VESSEL_RUNS}
 
-    After a report that breaks a detector's run, its state is empty, so replaying from the earliest
-    trailing streak start (or from the last report, for adjacent-pair detectors) continues every detector
-    exactly.
-    """
-    w = Window.partitionBy(key).orderBy("ts", "id")
-    whole = Window.partitionBy(key)
-    x = ctx.withColumn("_pos", F.row_number().over(w)).withColumn("_n", F.count(F.lit(1)).over(whole))
-    starts = [F.coalesce(F.max(F.when(~F.coalesce(p, F.lit(False)), F.col("_pos"))).over(whole), F.lit(0)) + 1
-              for p in streak_preds]
-    first_kept = F.least(*starts, F.col("_n")) if starts else F.col("_n")
-    return x.withColumn("_first", first_kept).where(F.col("_pos") >= F.col("_first")).drop("_pos", "_n", "_first")
-
-
-def _speed() -> Column:
-    return F.coalesce(F.col("speed"), F.lit(0.0))
-
-
-def _angle() -> Column:
-    h = F.coalesce(F.col("heading"), F.lit(0)).cast("double")
-    d = F.abs(h - F.coalesce(F.col("course"), F.lit(0.0)))
-    return F.when(d > 180, F.lit(360.0) - d).otherwise(d)
-
-
-VESSEL_STREAKS = [
-    lambda: _speed() < 0.5, lambda: _speed() > 5, lambda: (_speed() >= 0.5) & (_speed() < 5),
-    lambda: (_speed() >= 2.7) & (_speed() < 50), lambda: _angle() > 45,
-    lambda: (_speed() >= 0.5) & (_speed() <= 1), lambda: _speed() > 0,
-]
-CELL_STREAKS = [lambda: _speed() < 0.5, lambda: _speed() > 15]
-
-
-def vessel_events(pos: DataFrame, sites: DataFrame) -> DataFrame:
-    """The twelve single-vessel event kinds on `pos`."""
-    rep = D.prepare_reports(pos)
-    return union_events(
-        D.acceleration(rep), D.speed_change(rep), D.reporting_gap(rep), D.sharp_turn(rep), D.stopped(rep),
-        D.stopped_after_moving(rep), D.low_speed(rep), D.under_way(rep), D.slow_motion(rep),
-        D.increasing_speed(rep), D.drift(rep), protected_area_entries(pos, protected_area_cells(sites)),
-    )
-
-
-def vessel_events_replay(spark: SparkSession, sites: DataFrame, state_dir: str, out_dir: str,
-                         allowance_s: int = DAY) -> Replay:
-    return Replay(
-        spark, state_dir, out_dir,
-        detect=lambda ctx: vessel_events(ctx, sites),
-        tail=lambda ctx: tail_rows(ctx, "mmsi", [p() for p in VESSEL_STREAKS]),
-        allowance_s=allowance_s,
-    )
-
-
-def encounters_replay(spark: SparkSession, state_dir: str, out_dir: str, allowance_s: int = DAY) -> Replay:
-    def detect(ctx: DataFrame) -> DataFrame:
-        rep = D.prepare_reports(ctx)
-        return E.rendezvous(rep).unionByName(E.following(rep))
-
-    def tail(ctx: DataFrame) -> DataFrame:
-        from wakewatch.functions.grid import grid_id
-
-        g = ctx.withColumn("_cell", grid_id("lon", "lat"))
-        return tail_rows(g, "_cell", [p() for p in CELL_STREAKS]).drop("_cell")
-
-    return Replay(spark, state_dir, out_dir, detect=detect, tail=tail, allowance_s=allowance_s)
-
-
-ALERT_PAIRS = {
-    "illegal_fishing_turn": ("protected_area", "turn"),
-    "illegal_fishing_low_speed": ("protected_area", "low_speed"),
-    "illegal_fishing_gap": ("protected_area", "gap"),
-    "stop_and_turn": ("stopped", "turn"),
-    "suspicious_stop": ("stopped_after_moving", "gap"),
-}
-WAITING_SCHEMA = T.StructType(
-    [T.StructField("alert_type", T.StringType()), T.StructField("mmsi", T.IntegerType()),
-     T.StructField("ts_end", T.LongType()), T.StructField("id_end", T.LongType()),
-     T.StructField("lat", T.DoubleType()), T.StructField("lon", T.DoubleType())]
-)
-
-
-def alerts_replay(spark: SparkSession, sites: DataFrame, state_dir: str, out_dir: str,
-                  allowance_s: int = DAY) -> Replay:
-    """Replay for the five composite alerts: A events waiting for their B are kept as extra state."""
-    def detect(ctx: DataFrame) -> DataFrame:
-        rep = D.prepare_reports(ctx)
-        return union_events(
-            D.sharp_turn(rep), D.stopped(rep), D.low_speed(rep), D.reporting_gap(rep), D.stopped_after_moving(rep),
-            protected_area_entries(ctx, protected_area_cells(sites)),
-        )
-
-    def pair(events: DataFrame, waiting: DataFrame):
-        outs, still = [], []
-        for name, (a, b) in ALERT_PAIRS.items():
-            new_a = events.where(F.col("event_type") == a).select("mmsi", "ts_end", "id_end", "lat", "lon")
-            old_a = waiting.where(F.col("alert_type") == name).select("mmsi", "ts_end", "id_end", "lat", "lon")
-            a_ev = new_a.unionByName(old_a)
-            got = followed_by(a_ev, events.where(F.col("event_type") == b), name)
-            outs.append(got)
-            left = a_ev.join(got.select("mmsi", F.col("a_id").alias("id_end")), ["mmsi", "id_end"], "left_anti")
-            still.append(left.select(F.lit(name).alias("alert_type"), "mmsi", "ts_end", "id_end", "lat", "lon"))
-        return union_events(*outs), union_events(*still)
-
-    tail_preds = [lambda: _speed() < 0.5, lambda: _speed() > 5, lambda: (_speed() >= 0.5) & (_speed() < 5)]
-    return Replay(
-        spark, state_dir, out_dir, detect=detect,
-        tail=lambda ctx: tail_rows(ctx, "mmsi", [p() for p in tail_preds]),
-        allowance_s=allowance_s, extra=pair, extra_schema=WAITING_SCHEMA,
-    )
-
-
-def open_sea_stream(pos_stream: DataFrame, ports: DataFrame) -> DataFrame:
-    """Stream-static anti join dropping reports in port cells (cells broadcast after a size check)."""
-    return far_from_ports(pos_stream, port_cells(ports)).drop("grid_id")
+
+def _flagged(stream: DataFrame, cells: DataFrame, flag: str) -> DataFrame:
+    """Prepared reports with their `event_time` and whether they lie in one of the cells."""
+    zone = cells.select("grid_id").distinct().withColumn(flag, F.lit(True))
+    return D.prepare_reports(stream).join(zone, "grid_id", "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
+def stream_port_calls(pos_stream: DataFrame, ports: DataFrame, allowance_s: int = DAY) -> DataFrame:
+    """Continuous `port_calls`: an arrival appears once the watermark has passed it."""
+    reports = _flagged(with_event_time(pos_stream, allowance_s), port_cells(ports), "in_port")
+    return in_order(reports, "mmsi", port_arrivals, ARRIVAL_SCHEMA)
+
+
+def stream_vessel_events(pos_stream: DataFrame, sites: DataFrame, kinds: set[str] = frozenset(VESSEL_KINDS), allowance_s: int = DAY) -> DataFrame:
+    """Continuous single-vessel events of the given kinds."""
+    reports = _flagged(with_event_time(pos_stream, allowance_s), protected_area_cells(sites), "in_area")
+    return in_order(reports, "mmsi", vessel_events(set(kinds)), EVENT_SCHEMA)
+
+
+def stream_encounters(pos_stream: DataFrame, allowance_s: int = DAY) -> DataFrame:
+    """Continuous meetings and followings in each grid cell."""
+    return in_order(D.prepare_reports(with_event_time(pos_stream, allowance_s)), "grid_id", cell_encounters, ENCOUNTER_SCHEMA)
+
+
+def stream_alerts(pos_stream: DataFrame, ports: DataFrame, sites: DataFrame, within: int | None = None, allowance_s: int = DAY) -> DataFrame:
+    """Continuous composite alerts on the reports outside port cells."""
+    open_sea = far_from_ports(with_event_time(pos_stream, allowance_s), port_cells(ports)).drop("grid_id")
+    return in_order(_flagged(open_sea, protected_area_cells(sites), "in_area"), "mmsi", vessel_alerts(within), ALERT_SCHEMA)
