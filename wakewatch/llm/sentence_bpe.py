@@ -14,6 +14,7 @@ from __future__ import annotations
 import codecs
 import functools
 import re
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ BYTES_AT_ONCE = 2_000_000
 SLOT_BITS = 20
 IDS_AT_ONCE = 400_000
 LONG_WORD = 64
+LETTERS = "".join(map(chr, [*range(0x41, 0x5B), *range(0x61, 0x7B), *range(0xC0, 0xD7), *range(0xD8, 0xF7), *range(0xF8, 0x100)]))
 
 
 def _replace_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -75,9 +77,13 @@ class SentenceBpe:
         self.slots[slot] = np.where(often > 1, -1, first)
         # A line break that no longer piece holds can end a word, which makes words repeat more often.
         own_line = not any("\n" in p and len(p) > 1 for p in self.symbol)
+        word = f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n" if own_line else f"{SPACE}*[^{SPACE}]+|{SPACE}+"
         # Characters that some piece holds side by side: a merge can't cross any other pair.
         self.beside = np.unique([ord(a) << 32 | ord(b) for piece in self.symbol for a, b in zip(piece, piece[1:])])
-        self.splitter = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n" if own_line else f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+        # So do letters before punctuation that no piece joins to letters.
+        joined = {b for piece in self.symbol for a, b in zip(piece, piece[1:]) if a in LETTERS}
+        marks = re.escape("".join(m for m in punctuation if m not in joined))
+        self.splitter = re.compile(f"{SPACE}*[{LETTERS}]+(?=[{marks}])|{word}" if marks else word)
         self.words = WordIds(self._encode_new)
         # Bytes of each id; the second half serves a text's first id, which loses its leading space.
         text = [b"" if model.is_control(i) else UNKNOWN_TEXT.encode() if model.is_unknown(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)]
@@ -173,7 +179,8 @@ class SentenceBpe:
         for word in words:
             if len(word) > LONG_WORD:
                 chars = np.frombuffer(word.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64)
-                cuts = np.flatnonzero(~np.isin(chars[:-1] << 32 | chars[1:], self.beside)) + 1
+                pairs = chars[:-1] << 32 | chars[1:]
+                cuts = np.flatnonzero(self.beside[np.minimum(np.searchsorted(self.beside, pairs), len(self.beside) - 1)] != pairs) + 1
                 out += [word[a:b] for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(word)])]
             else:
                 out.append(word)

@@ -20,7 +20,7 @@ from wakewatch.llm.ragged import WordIds, text_parts
 
 # Letters whose lower case and composed form are one character each.
 LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]*")
-BYTES_AT_ONCE = 4_000_000
+BYTES_AT_ONCE = 1_000_000
 MOST_MARKS = 10_000  # remembered runs of punctuation
 
 
@@ -40,8 +40,8 @@ class WordBpe:
         # Characters that stand for bytes in the vocabulary, as the library's own byte-level step gives them.
         self.byte_form = {ord(c): "".join(p for p, _ in self.library.pre_tokenizer.pre_tokenize_str(c)) for c in letters}
         self.marks: dict[str, list[int]] = {"": []}
-        self.stems = WordIds(self._encode_stems, most_bytes=64_000_000)
-        self.words = WordIds(self._encode_new, most_bytes=32_000_000)
+        self.stems = WordIds(self._encode_stems, most_bytes=40_000_000)
+        self.words = WordIds(self._encode_new, most_bytes=16_000_000)
 
     def clear(self) -> None:
         """Forget all words."""
