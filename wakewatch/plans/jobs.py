@@ -102,7 +102,8 @@ def far_from_ports_job(feed: DataFrame, ports: DataFrame, out_dir: str) -> DataF
 
 
 def _fields_text(cols: list[tuple[str, str]], sep: str) -> F.Column:
-    parts = [format_double(F.col(c)) if k == "double" else F.col(c).cast("string") for c, k in cols]
+    """The columns as text; a missing value prints as 0, so every line has all of its fields."""
+    parts = [format_double(F.coalesce(F.col(c), F.lit(0.0))) if k == "double" else F.coalesce(F.col(c), F.lit(0)).cast("string") for c, k in cols]
     return F.concat_ws(sep, *parts)
 
 
