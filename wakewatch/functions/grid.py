@@ -29,20 +29,29 @@ _SAFE_INDEX = 1.0e12
 
 @dataclass(frozen=True)
 class Grid:
-    """A regular lon/lat grid; the default is the tracking grid described in the module docstring."""
+    """A regular lon/lat grid; the default is the tracking grid described in the module docstring.
+
+    With `mirrored=False` longitudes keep their sign, so that cells east and west of Greenwich differ; choose an origin
+    and a width that hold the whole sea.
+    """
 
     origin_lon: float = ORIGIN_LON
     origin_lat: float = ORIGIN_LAT
     cell_lon: float = CELL_LON
     cell_lat: float = CELL_LAT
     width: int = ROW_WIDTH
+    mirrored: bool = True
+
+    def place(self, lon: Column, lat: Column) -> tuple[Column, Column]:
+        """Column and row of a position in the grid, with fractions."""
+        west = F.abs(lon) if self.mirrored else -lon
+        return (F.lit(self.origin_lon) - west) / F.lit(self.cell_lon), (F.lit(self.origin_lat) - lat) / F.lit(self.cell_lat)
 
     def cell(self, lon: Column | str, lat: Column | str) -> Column:
         """Integer cell id of a (lon, lat) pair, or null when it does not fit an int."""
         lon = F.col(lon) if isinstance(lon, str) else lon
         lat = F.col(lat) if isinstance(lat, str) else lat
-        x = (F.lit(self.origin_lon) - F.abs(lon)) / F.lit(self.cell_lon)
-        y = (F.lit(self.origin_lat) - lat) / F.lit(self.cell_lat)
+        x, y = self.place(lon, lat)
         safe = (F.abs(x) < _SAFE_INDEX) & (F.abs(y) < _SAFE_INDEX)
         gid = F.floor(x) + F.lit(self.width) * F.floor(y)
         return (

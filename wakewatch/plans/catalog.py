@@ -13,10 +13,13 @@ from pyspark.sql import functions as F
 from wakewatch import session as S
 from wakewatch.operators import detectors as D
 from wakewatch.operators import encounters as E
+from wakewatch.operators import movement as M
 from wakewatch.operators import reports as R
 from wakewatch.operators import spatial as SP
 from wakewatch.operators import static as ST
+from wakewatch.operators import voyages as V
 from wakewatch.operators.alerts import ALERT_PAIRS, followed_by, union_events
+from wakewatch.operators.approaches import close_approaches as _close_approaches
 from wakewatch.operators.graph import encounter_groups as _groups
 from wakewatch.operators.inference import vessel_type_inference as _infer
 from wakewatch.operators.matches import match_points as _match_points
@@ -366,6 +369,31 @@ def port_dwell_times(spark, folder):
     return R.port_dwell_times(_pos(spark, folder), _port_cells(_t(spark, folder, "port_points")))
 
 
+def vessel_voyages(spark, folder):
+    """Voyages between a vessel's port calls, with distance, duration and declared destination."""
+    return V.vessel_voyages(_pos(spark, folder), _port_cells(_t(spark, folder, "port_points")), _t(spark, folder, "ais_static"))
+
+
+def vessel_hours_per_cell(spark, folder):
+    """Monthly traffic density in vessel hours, which doesn't favour vessels that report more often."""
+    return M.vessel_hours_per_cell(_pos(spark, folder))
+
+
+def resample_tracks(spark, folder, step: int = 600):
+    """Every vessel's position at each full ten minutes."""
+    return M.resample_tracks(_pos(spark, folder), step)
+
+
+def close_approaches(spark, folder, seconds: int = 30, metres: float = 500.0):
+    """Collision risk: pairs of vessels under way that pass close to each other."""
+    return _close_approaches(_pos(spark, folder), seconds, metres)
+
+
+def clean_positions(spark, folder):
+    """Reports fit for maps and distances, written as a table beside the rejected ones."""
+    return jobs.clean_positions_job(_pos(spark, folder), output_dir(spark, "clean_positions"))
+
+
 def encounter_pairs_per_day(spark, folder):
     """Distinct pairs of vessels that meet or follow each other at sea, by day."""
     pos = _pos(spark, folder)

@@ -16,6 +16,7 @@ from wakewatch.functions.text import format_double
 from wakewatch.operators import detectors as D
 from wakewatch.operators import encounters as E
 from wakewatch.operators.matches import members
+from wakewatch.operators.movement import judge_positions, known_values
 from wakewatch.operators.zones import far_from_ports, port_cells
 from wakewatch.sources.archives import number_lines, read_feed_lines
 from wakewatch.sources.feed import GRIDDED_FIELDS, LABEL, RAW_FIELDS, feed_rejects, ingest_raw, parse_lines, render_line
@@ -69,6 +70,21 @@ def write_parsed(reports: DataFrame, rejects: DataFrame, out_dir: str) -> DataFr
     return table
 
 
+def clean_positions_job(pos: DataFrame, out_dir: str) -> DataFrame:
+    """Write clean reports and rejected ones in one pass, in a new run folder under `out_dir`; returns the clean reports.
+
+    `positions/verdict=clean` holds reports without "not available" codes, `positions/verdict=rejected` the others as they
+    were received, each with its `reason`.
+    """
+    judged, run = judge_positions(pos), new_run_folder(out_dir)
+    kept = F.col("reason").isNull()
+    fields = [F.when(kept, known).otherwise(F.col(c)).alias(c) for c, known in known_values(pos.columns).items()]
+    table = judged.select(*fields, "reason", F.when(kept, "clean").otherwise("rejected").alias("verdict"))
+    table.write.mode("errorifexists").partitionBy("verdict").parquet(f"{run}/positions")
+    finish_run(pos.sparkSession, run)
+    return pos.sparkSession.read.schema(table.schema).parquet(f"{run}/positions").where("verdict = 'clean'").select(*pos.columns)
+
+
 def ingest_feed_files(spark: SparkSession, path: str, out_dir: str) -> DataFrame:
     """Load archived raw feed files: accepted reports and quarantined lines, each with its file's day and line number.
 
