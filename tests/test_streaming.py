@@ -86,5 +86,19 @@ def test_monthly_counts_stream(spark, tables, tmp_path):
     stream = spark.readStream.schema(POSITION_SCHEMA).option("recursiveFileLookup", True).parquet(f"{tmp_path}/in")
     q = SJ.stream_messages_per_month(stream, str(tmp_path / "out"), str(tmp_path / "ck"), {"availableNow": True})
     q.awaitTermination()
-    got = sorted(tuple(r) for r in SJ.current_monthly_counts(spark, str(tmp_path / "out")).collect())
+    got = sorted(tuple(r) for r in SJ.current_table(spark, str(tmp_path / "out")).collect())
     assert got == sorted(tuple(r) for r in R.messages_per_month(pos).collect())
+
+
+def test_latest_positions_do_not_depend_on_arrival_order(spark, tables, tmp_path):
+    pos = tables["ais_positions"]
+    out = str(tmp_path / "out")
+    for part in reversed(cuts(pos, 3)):
+        part.write.mode("append").parquet(f"{tmp_path}/in")
+        stream = spark.readStream.schema(POSITION_SCHEMA).parquet(f"{tmp_path}/in")
+        SJ.stream_latest_positions(stream, out, str(tmp_path / "ck"), {"availableNow": True}).awaitTermination()
+    best = {}
+    for r in pos.where("abs(lon) <= 180 and abs(lat) <= 90").collect():
+        best[r.mmsi] = max(best.get(r.mmsi, r), r, key=lambda x: (x.ts, x.id))
+    found = SJ.current_table(spark, out)
+    assert {r.mmsi: tuple(r) for r in found.collect()} == {m: tuple(r[c] for c in found.columns) for m, r in best.items()}

@@ -79,20 +79,6 @@ def chunk_offsets(base: DataFrame, key: str) -> DataFrame:
     return base.groupBy(key, "_chunk").count().select(key, "_chunk", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_offset"))
 
 
-def running_counts(df: DataFrame, key: str, flags: Iterable[str]) -> DataFrame:
-    """`df` (with `_chunk`) where each boolean column of `flags` becomes the number of its true rows so far in its key's sequence."""
-    flags = list(flags)
-    ones = df.select(*[F.col(c).cast("long").alias(c) if c in flags else F.col(c) for c in df.columns])
-    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(_UP, -1)
-    sums = ones.groupBy(key, "_chunk").agg(*[F.sum(c).alias(f"_sum_{c}") for c in flags])
-    sums = sums.select(key, "_chunk", *[F.coalesce(F.sum(f"_sum_{c}").over(earlier), F.lit(0)).alias(f"_before_{c}") for c in flags])
-    upto = local_window(key).rowsBetween(_UP, 0)
-    local = ones.select(*[F.sum(c).over(upto).alias(c) if c in flags else F.col(c) for c in ones.columns])
-    return local.join(sums, [key, "_chunk"]).select(
-        *[(F.col(c) + F.col(f"_before_{c}")).alias(c) if c in flags else F.col(c) for c in df.columns]
-    )
-
-
 def with_latest(df: DataFrame, facts: DataFrame, key: str, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Every row of `df` (with `key` and `ts`) and `latest`: the `value` of its key's latest fact up to then, or null.
 

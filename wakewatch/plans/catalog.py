@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakewatch import session as S
+from wakewatch.operators import approaches as AP
 from wakewatch.operators import detectors as D
 from wakewatch.operators import encounters as E
 from wakewatch.operators import movement as M
@@ -19,7 +20,6 @@ from wakewatch.operators import spatial as SP
 from wakewatch.operators import static as ST
 from wakewatch.operators import voyages as V
 from wakewatch.operators.alerts import ALERT_PAIRS, followed_by, union_events
-from wakewatch.operators.approaches import close_approaches as _close_approaches
 from wakewatch.operators.graph import encounter_groups as _groups
 from wakewatch.operators.inference import vessel_type_inference as _infer
 from wakewatch.operators.matches import match_points as _match_points
@@ -386,7 +386,12 @@ def resample_tracks(spark, folder, step: int = 600):
 
 def close_approaches(spark, folder, seconds: int = 30, metres: float = 500.0):
     """Collision risk: pairs of vessels under way that pass close to each other."""
-    return _close_approaches(_pos(spark, folder), seconds, metres)
+    return AP.close_approaches(_pos(spark, folder), seconds, metres)
+
+
+def ship_to_ship_transfers(spark, folder, metres: float = 500.0, marks: int = 3):
+    """Pairs of vessels that stay side by side at sea for a while."""
+    return AP.ship_to_ship_transfers(_pos(spark, folder), _port_cells(_t(spark, folder, "port_points")), metres, marks)
 
 
 def clean_positions(spark, folder):

@@ -3,8 +3,8 @@
 * `stream_feed_ingest` / `stream_far_from_ports` - stateless parsing (and the open-sea filter) per
   micro-batch; accepted reports and quarantined lines are written per batch id, so a replayed batch
   overwrites its own files and nothing is lost or repeated across restarts.
-* `stream_messages_per_month` - a streaming aggregation whose state (one row per month) lives in the
-  checkpoint; the complete table is rewritten each batch.
+* `stream_messages_per_month`, `stream_latest_positions` - streaming aggregations whose state (one row per month or vessel)
+  lives in the checkpoint; the complete table is written anew each batch.
 * `stream_port_calls`, `stream_vessel_events`, `stream_encounters`, `stream_alerts` - results over reports in time order, kept
   in Spark's keyed state until the watermark passes them (`wakewatch.streaming.ordered`), so the drained result equals
   the batch result.  They return streaming DataFrames; `append_table` writes them.
@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wakewatch.operators import detectors as D
+from wakewatch.operators.movement import has_position
 from wakewatch.operators.reports import month_of
 from wakewatch.operators.zones import far_from_ports, port_cells, protected_area_cells
 from wakewatch.schema import ALERT_SCHEMA, ARRIVAL_SCHEMA, ENCOUNTER_SCHEMA, EVENT_SCHEMA
@@ -52,23 +53,33 @@ def stream_far_from_ports(feed_stream: DataFrame, ports: DataFrame, out_dir: str
     return (w.trigger(**trigger) if trigger else w).start()
 
 
-def stream_messages_per_month(pos_stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
-    """Running messages per UTC month; the month counts are the only state.
-
-    Each batch writes the complete table as `<out>/batch=<id>`; the highest batch is the current table
-    (`current_monthly_counts`).
-    """
-    agg = pos_stream.groupBy(month_of(F.col("ts")).alias("month")).agg(F.count(F.lit(1)).alias("n_messages"))
-
+def _keep_current(table: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None):
+    """Write the complete aggregated table after each batch as `<out>/batch=<id>`; `current_table` reads the newest."""
     def write(df: DataFrame, bid: int) -> None:
         write_once(df, f"{out_dir}/batch={bid:020d}")
 
-    w = agg.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
+    w = table.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     return (w.trigger(**trigger) if trigger else w).start()
 
 
-def current_monthly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest complete table written by `stream_messages_per_month`."""
+def stream_messages_per_month(pos_stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Running messages per UTC month; the month counts are the only state."""
+    agg = pos_stream.groupBy(month_of(F.col("ts")).alias("month")).agg(F.count(F.lit(1)).alias("n_messages"))
+    return _keep_current(agg, out_dir, checkpoint, trigger)
+
+
+def stream_latest_positions(pos_stream: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None):
+    """Each vessel's latest known position, for a live map; state and table hold one row per vessel.
+
+    The report with the greatest `(ts, id)` counts, so late reports never replace newer ones, however late they are.
+    """
+    fields = ["id", "ts", "lon", "lat", "status", "speed", "course", "heading"]
+    latest = pos_stream.where(has_position()).groupBy("mmsi").agg(F.max_by(F.struct(*fields), F.struct("ts", "id")).alias("r"))
+    return _keep_current(latest.select("mmsi", "r.*"), out_dir, checkpoint, trigger)
+
+
+def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The newest complete table of `stream_messages_per_month` or `stream_latest_positions`."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(out_dir)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
