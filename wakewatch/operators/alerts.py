@@ -78,3 +78,30 @@ def followed_by(a: DataFrame, b: DataFrame, alert_type: str,
         F.col("_b.ts").alias("b_ts"), F.col("_b.id").alias("b_id"),
         F.col("_b.lat").alias("b_lat"), F.col("_b.lon").alias("b_lon"),
     ).select(*ALERT_COLUMNS)
+
+
+def alert_incidents(alerts: DataFrame, within: int = 21600, pause: int = 3600, chunk_seconds: int = DEFAULT_CHUNK_SECONDS * 4) -> DataFrame:
+    """Alerts merged into one incident per vessel and occasion, as a work list for the watch.
+
+    An alert lasts from its first event to its second, at most `within` seconds; longer ones and those of vessel 0, a lost id,
+    are left out.  Alerts that overlap or lie at most `pause` seconds apart belong to one incident.  They are merged within time
+    chunks first, and the merged spans once more across chunks.
+    """
+    first = F.struct("ts_start", "a_id", "alert_type", "lat", "lon")
+    spans = alerts.where((F.col("b_ts") - F.col("a_ts") <= within) & (F.col("mmsi") != 0)).select(
+        "mmsi", "alert_type", "a_id", F.col("a_ts").alias("ts_start"), F.col("b_ts").alias("ts_end"), F.col("a_lat").alias("lat"), F.col("a_lon").alias("lon")
+    ).select("mmsi", "ts_start", "ts_end", F.lit(1).cast("long").alias("n_alerts"), F.array("alert_type").alias("types"), first.alias("first"))
+
+    def merged(df: DataFrame, *keys: str) -> DataFrame:
+        w = Window.partitionBy(*keys).orderBy("ts_start", "first")
+        apart = F.col("ts_start") - F.max("ts_end").over(w.rowsBetween(_UP, -1)) > pause
+        numbered = df.withColumn("_new", F.coalesce(apart, F.lit(True)).cast("int")).withColumn("_n", F.sum("_new").over(w.rowsBetween(_UP, 0)))
+        return numbered.groupBy(*keys, "_n").agg(
+            F.min("ts_start").alias("ts_start"), F.max("ts_end").alias("ts_end"), F.sum("n_alerts").alias("n_alerts"),
+            F.array_distinct(F.flatten(F.collect_set("types"))).alias("types"), F.min("first").alias("first"),
+        ).drop("_n")
+
+    in_chunks = merged(spans.withColumn("_chunk", chunk_of(F.col("ts_start"), chunk_seconds)), "mmsi", "_chunk").drop("_chunk")
+    return merged(in_chunks, "mmsi").select(
+        "mmsi", "ts_start", "ts_end", "n_alerts", F.array_join(F.array_sort("types"), ",").alias("alert_types"), "first.lat", "first.lon"
+    )

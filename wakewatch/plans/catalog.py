@@ -20,6 +20,7 @@ from wakewatch.operators import spatial as SP
 from wakewatch.operators import static as ST
 from wakewatch.operators import voyages as V
 from wakewatch.operators.alerts import ALERT_PAIRS, followed_by, union_events
+from wakewatch.operators.alerts import alert_incidents as _incidents
 from wakewatch.operators.graph import encounter_groups as _groups
 from wakewatch.operators.inference import vessel_type_inference as _infer
 from wakewatch.operators.matches import match_points as _match_points
@@ -273,6 +274,11 @@ def alerts_per_day(spark, folder):
     )
 
 
+def alert_incidents(spark, folder, within: int = 21600):
+    """Work list for the watch: alerts close in time merged into one incident per vessel and occasion."""
+    return _incidents(all_alerts(spark, folder), within)
+
+
 def alerts_with_vessel_profile(spark, folder):
     """Every alert with the vessel's name, type, type name and flag country."""
     a = all_alerts(spark, folder)
