@@ -39,7 +39,12 @@ from wakewatch.schema import EVENT_COLUMNS, EVENT_SCHEMA
 
 
 def prepare_reports(pos: DataFrame) -> DataFrame:
-    """Reports with their grid cell and null speed, course and heading read as 0; a stream's `event_time` stays."""
+    """Reports with their grid cell and null speed, course and heading read as 0.
+
+    A stream's `event_time` stays, and so does the order of reports from `sequenced`.
+    """
+    if "_ghost" in pos.columns:
+        return pos
     return pos.select(
         *[c for c in pos.columns if c == "event_time"],
         "id", "mmsi", "ts", "lat", "lon",
@@ -309,11 +314,12 @@ def increasing_speed(pos: DataFrame, n: int = 5, chunk_seconds: int = DEFAULT_CH
     distinct speeds; they are handed from chunk to chunk, and no task holds more than a chunk of a track.  The output
     grows with the square of a sequence's length.
     """
-    rep = prepare_reports(pos).select("mmsi", *_FIRST)
+    rep = prepare_reports(pos)
+    rep = rep.select("mmsi", *_FIRST, *[c for c in ("_chunk", "_ghost") if c in rep.columns])
     rows = numbered_with_previous(rep, "mmsi", _FIRST, chunk_seconds)
     # Python would turn a column of ids with nulls into floats, so missing ids and times are 0; nothing reads those.
     first = [F.coalesce(F.col("prev")[c], F.lit(0)).alias(f"first_{c}") if c in ("id", "ts") else F.col("prev")[c].alias(f"first_{c}") for c in _FIRST]
-    rows = rows.select("mmsi", "_chunk", "_g", "id", "ts", "speed", *first)
+    rows = rows.select("mmsi", "_chunk", "_rn", "_g", "id", "ts", "speed", *first)
     later = Window.partitionBy("mmsi", "_chunk").orderBy(F.desc("_g")).rowsBetween(Window.unboundedPreceding, -1)
     is_open = (F.col("first_speed") > 0) & (F.col("speed") > F.col("first_speed")) & F.coalesce(F.min("speed").over(later) > F.col("speed"), F.lit(True))
     opened = rows.withColumn("is_open", is_open)
@@ -322,9 +328,14 @@ def increasing_speed(pos: DataFrame, n: int = 5, chunk_seconds: int = DEFAULT_CH
         F.min("speed").alias("lowest"), F.sort_array(F.collect_list(F.when(F.col("is_open"), F.struct(*fields)))).alias("open")
     )
     schema = T.StructType([summary.schema[c] for c in ("mmsi", "_chunk", "open")])
-    carried = fold_by_key(summary, "mmsi", _carry_open, list, schema).select("mmsi", "_chunk", F.inline("open"))
+    carried = fold_by_key(summary, "mmsi", _carry_open, list, schema).where(F.size("open") > 0)
+    # A chunk's first row brings along the starts that earlier chunks have left open.
     none = F.lit(0).cast("bigint")
-    both = rows.withColumn("_carried", F.lit(False)).unionByName(carried.select("*", none.alias("id"), none.alias("ts"), F.lit(True).alias("_carried")))
+    own = F.struct(*[F.col(c) for c in fields], "id", "ts", F.lit(False).alias("_carried"))
+    earlier = F.transform("open", lambda o: F.struct(*[o[c].alias(c) for c in fields], none.alias("id"), none.alias("ts"), F.lit(True).alias("_carried")))
+    both = rows.join(carried, ["mmsi", "_chunk"], "left").select(
+        "mmsi", "_chunk", F.inline(F.when(F.col("_rn") == 1, F.concat(F.coalesce(earlier, F.array()), F.array(own))).otherwise(F.array(own)))
+    )
     return map_sorted_groups(both, ["mmsi", "_chunk"], ["_g"], _increasing_in_chunks(n), EVENT_SCHEMA)
 
 

@@ -20,10 +20,12 @@ reports never moves after the single `(key, _chunk)` exchange.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 import pyarrow as pa
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,7 +44,12 @@ def chunk_of(ts: Column, chunk_seconds: int) -> Column:
 
 
 def with_ghosts(df: DataFrame, key: str, chunk_seconds: int) -> DataFrame:
-    """Rows plus, per non-first chunk of a key, the key's previous row as a leading `_ghost` row."""
+    """Rows plus, per non-first chunk of a key, the key's previous row as a leading `_ghost` row.
+
+    Rows that come from `sequenced` have theirs already.
+    """
+    if "_ghost" in df.columns:
+        return df
     cols = [c for c in df.columns]
     base = df.withColumn("_chunk", chunk_of(F.col("ts"), chunk_seconds)).withColumn("_ghost", F.lit(False))
     last = base.groupBy(key, "_chunk").agg(
@@ -58,6 +65,27 @@ def with_ghosts(df: DataFrame, key: str, chunk_seconds: int) -> DataFrame:
     return base.unionByName(ghosts.select(*base.columns))
 
 
+@contextmanager
+def sequenced(df: DataFrame, key: str, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> Iterator[DataFrame]:
+    """The sequences of `key`, dealt out and sorted once for all detectors that run inside the `with` block.
+
+    Detectors take the result in place of reports; their windows then need no exchange of their own.  Executors keep it on
+    disk until the block ends, so results must be written within it.
+    """
+    rows = with_ghosts(df, key, chunk_seconds).repartition(key, "_chunk").sortWithinPartitions(key, "_chunk", "ts", "id")
+    rows = rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        rows.count()  # later plans can rely on the partitions that this leaves
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def in_chunks(df: DataFrame, chunk_seconds: int) -> DataFrame:
+    """Rows with their `_chunk`, without ghosts."""
+    return df.where(~F.col("_ghost")) if "_ghost" in df.columns else df.withColumn("_chunk", chunk_of(F.col("ts"), chunk_seconds))
+
+
 def local_window(key: str) -> Window:
     return Window.partitionBy(key, "_chunk").orderBy("ts", "id")
 
@@ -96,14 +124,14 @@ def with_latest(df: DataFrame, facts: DataFrame, key: str, chunk_seconds: int =
 
 
 def numbered_with_previous(df: DataFrame, key: str, cols: Iterable[str], chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
-    """Every row with `prev` (see `with_previous`), `_chunk` and `_g`, its 1-based place in its key's sequence."""
+    """Every row with `prev` (see `with_previous`), `_chunk`, and its 1-based places `_rn` in the chunk and `_g` in its key's sequence."""
     w, g = local_window(key), with_ghosts(df, key, chunk_seconds)
     real = ~F.col("_ghost")
     rows = g.select(
         "*", F.lag(F.struct(*[F.col(c) for c in cols])).over(w).alias("prev"), F.sum(real.cast("long")).over(w.rowsBetween(_UP, 0)).alias("_rn"),
     ).where(real)
-    base = df.withColumn("_chunk", chunk_of(F.col("ts"), chunk_seconds))
-    return rows.join(chunk_offsets(base, key), [key, "_chunk"]).withColumn("_g", F.col("_offset") + F.col("_rn")).drop("_ghost", "_rn", "_offset")
+    base = in_chunks(df, chunk_seconds)
+    return rows.join(chunk_offsets(base, key), [key, "_chunk"]).withColumn("_g", F.col("_offset") + F.col("_rn")).drop("_ghost", "_offset")
 
 
 def fold_by_key(summary: DataFrame, key: str, step, init, schema: T.StructType) -> DataFrame:
@@ -274,6 +302,7 @@ def run_matches(
     marked = (
         g.withColumn("_is_last", is_last)
         .where(F.col("_is_last") | F.col("_acc_n") | F.col("_acc_o"))
+        .select(*dict.fromkeys([key, "_chunk", *_START_FIELDS]), "_rn", "_P", "_R", "_acc_n", "_acc_o", "_start_n", "_start_o", "_first", "_is_last")
     )
     marked = stored(marked, "marked_reports")
     last_rows = marked.where("_is_last")
@@ -412,7 +441,7 @@ def streak_rows(
 def global_row_numbers(df: DataFrame, key: str, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Every row with `_g`, its 1-based place in its key's `(ts, id)` order, without a per-key window."""
     w = local_window(key)
-    base = df.withColumn("_chunk", chunk_of(F.col("ts"), chunk_seconds))
+    base = in_chunks(df, chunk_seconds)
     return (
         base.withColumn("_rn", F.row_number().over(w))
         .join(chunk_offsets(base, key), [key, "_chunk"], "inner")
@@ -452,7 +481,9 @@ def map_sorted_groups(df: DataFrame, keys: list[str], order: list[str], fn, sche
             if len(out):
                 yield out[names]
 
-    return df.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
+    # The window brings complete groups together, with an exchange only if the rows need one.
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("_place", place).mapInPandas(run, schema)
 
 
 def group_bounds(pdf: pd.DataFrame, keys: list[str]):
