@@ -6,6 +6,7 @@ from positions import make_positions
 from wakewatch.operators import detectors as D
 from wakewatch.operators import encounters as E
 from wakewatch.operators.tracks import sequenced
+from wakewatch.plans import catalog
 
 VESSEL = (D.acceleration, D.speed_change, D.reporting_gap, D.sharp_turn, D.stopped, D.low_speed, D.drift, D.slow_motion, D.increasing_speed)
 
@@ -33,3 +34,11 @@ def test_shared_tracks_are_dealt_out_once(spark):
         plan = D.sharp_turn(shared)._jdf.queryExecution().executedPlan()
         assert "Exchange" not in plan.toString().split("InMemoryTableScan")[0]
     assert not shared.is_cached
+
+
+def test_summaries_keep_no_tracks(spark, data_dir):
+    """A profile of vessels is complete when it is returned: it reads one small table and leaves nothing cached."""
+    profile = catalog.events_per_vessel(spark, f"{data_dir}/sf0.001")
+    plan = profile._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "InMemoryTableScan" not in plan
+    assert profile.count() > 0
