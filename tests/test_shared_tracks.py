@@ -42,3 +42,8 @@ def test_summaries_keep_no_tracks(spark, data_dir):
     plan = profile._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "InMemoryTableScan" not in plan
     assert profile.count() > 0
+
+
+def test_match_points_are_written_once(spark, data_dir):
+    plan = catalog.match_points(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "InMemoryTableScan" not in plan
