@@ -1,6 +1,7 @@
 """Output folders: a retried write never repeats rows, and the newest complete run of a job counts."""
 
 import os
+from pathlib import Path
 
 from positions import make_positions
 from wakewatch.plans import jobs
@@ -44,3 +45,24 @@ def test_texts_of_detectors_on_pairs(spark):
         "acceleration": "1acceleration,,48.3,-4.5acceleration,,48.4,-4.5\n",
         "speed_change": "Speed Change,1,   1.0,   100,   48.3,   -4.5Speed Change,1,   9.0,   110,   48.4,   -4.5",
     }
+
+
+def test_texts_of_matches_that_begin_alike(spark):
+    """Each start and length of a speed-up has its own text, made from one row per start and member."""
+    speeds = [1, 2, 3, 4, 5, 6, 7, 8]
+    pos = make_positions(spark, [{"speed": s} for s in speeds])
+    found = jobs.detector_texts(pos).where("detector = 'increasing_speed'").select("id_end", "text")
+    lines = [f"Increasing speed,1,   {s}.0,   {10 * i}\n" for i, s in enumerate(speeds)]
+    expected = [(end, "".join(lines[start:end + 1]) + "\n") for start in range(3) for end in range(start + 5, 8)]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def test_reports_that_repeat_each_other_take_little_space(spark, tmp_path):
+    """A long speed-up has a match for every start and length; its text files stay small and readable."""
+    pos = make_positions(spark, [{"speed": 1 + i / 10} for i in range(90)])
+    ports = spark.createDataFrame([(1, 10.0, 10.0)], "port_id int, lat double, lon double")
+    table = jobs.detector_reports_job(spark, pos, ports, str(tmp_path))
+    written = Path(latest_run_folder(spark, str(tmp_path)), "increasing_speed")
+    size = table.where("detector = 'increasing_speed'").selectExpr("sum(length(text) + 1)").first()[0]
+    assert sum(p.stat().st_size for p in written.glob("part-*")) < size / 20
+    assert spark.read.text(str(written)).selectExpr("sum(length(value) + 1)").first()[0] == size
