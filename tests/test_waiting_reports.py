@@ -1,5 +1,6 @@
 """Reports of a stream that wait for the watermark: they go out in order, and few are in memory at once."""
 
+import json
 import random
 from types import SimpleNamespace
 
@@ -60,3 +61,17 @@ def test_late_reports_find_their_place_and_later_ones_wait(monkeypatch):
     assert [r.id for r in release(processor, 20)] == list(range(42))
     assert timers[-1] == 21_000 and pieces
     assert [r.id for r in release(processor, 60)] == list(range(42, 100))
+
+
+def test_reports_travel_in_packs(spark):
+    """A busy key's made-up reports reach its state in few rows, and those that the watermark has passed are left out."""
+    reports = spark.range(3000).selectExpr("3000 - id as ts", "id", "cast(id % 3 as int) as mmsi").coalesce(1)
+    packs = ordered.packed(ordered.with_event_time(reports), "mmsi", REPORTS.names).collect()
+    assert sorted(pack.mmsi for pack in packs) == [0, 1, 2]
+    assert {tuple(r) for pack in packs for r in json.loads(pack.reports)} == {tuple(r) for r in reports.collect()}
+    kept, timers = Kept(), []
+    processor = ordered.PackedInOrder(lambda memory, r: ([], r), REPORTS, REPORTS)
+    processor.init(SimpleNamespace(registerTimer=timers.append, getMapState=lambda *_: kept, getValueState=lambda *_: Kept()))
+    processor.handleInputRows((0,), iter(pack for pack in packs if pack.mmsi == 0), SimpleNamespace(getCurrentWatermarkInMs=lambda: 2_000_000))
+    waiting_now = [r for (text,) in kept.values() for r in json.loads(text)]
+    assert [r[0] for r in waiting_now] == [ts for ts in range(2001, 3001) if (3000 - ts) % 3 == 0] and timers == [1000 * waiting_now[0][0]]

@@ -103,7 +103,7 @@ def _flagged(stream: DataFrame, cells: DataFrame, flag: str) -> DataFrame:
 def stream_port_calls(pos_stream: DataFrame, ports: DataFrame, allowance_s: int = DAY) -> DataFrame:
     """Continuous `port_calls`: an arrival appears once the watermark has passed it."""
     reports = _flagged(with_event_time(pos_stream, allowance_s), port_cells(ports), "in_port")
-    return in_order(reports, "mmsi", port_arrivals, ARRIVAL_SCHEMA)
+    return in_order(reports.select("event_time", "ts", "id", "mmsi", "grid_id", "in_port"), "mmsi", port_arrivals, ARRIVAL_SCHEMA)
 
 
 def stream_vessel_events(pos_stream: DataFrame, sites: DataFrame, kinds: set[str] = frozenset(VESSEL_KINDS), allowance_s: int = DAY) -> DataFrame:
