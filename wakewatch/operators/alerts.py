@@ -41,42 +41,40 @@ def followed_by(a: DataFrame, b: DataFrame, alert_type: str,
 
     With `within`, an A whose B comes more than so many seconds later gives no row.
     """
-    def side(df: DataFrame, s: int) -> DataFrame:
-        return df.select(
-            "mmsi", "ts_end", "id_end", "lat", "lon", F.lit(s).alias("_side"),
-            chunk_of(F.col("ts_end"), chunk_seconds).alias("_chunk"),
-        )
-
-    both = side(a, 1).unionByName(side(b, 0))
-    bstruct = F.struct(F.col("ts_end").alias("ts"), F.col("id_end").alias("id"), "lat", "lon")
-    w = Window.partitionBy("mmsi", "_chunk").orderBy(F.desc("ts_end"), F.desc("id_end"), F.desc("_side"))
-    local = both.withColumn(
-        "_b", F.last(F.when(F.col("_side") == 0, bstruct), ignorenulls=True).over(w.rowsBetween(_UP, -1))
-    ).where(F.col("_side") == 1)
-    firsts = (
-        side(b, 0)
-        .groupBy("mmsi", "_chunk")
-        .agg(F.min_by(bstruct, F.struct("ts_end", "id_end")).alias("_fb"))
-    )
-    wc = Window.partitionBy("mmsi").orderBy(F.desc("_chunk"))
-    resolved = local.where(F.col("_b").isNotNull())
-    pending = local.where(F.col("_b").isNull()).drop("_b")
-    # Nearest later chunk with a B: union the A chunks into the summary and carry over it.
-    marks = pending.select("mmsi", "_chunk").distinct().withColumn("_fb", F.lit(None).cast(firsts.schema["_fb"].dataType))
-    summary = firsts.unionByName(marks).groupBy("mmsi", "_chunk").agg(F.first("_fb", ignorenulls=True).alias("_fb"))
-    summary = summary.withColumn("_b", F.last("_fb", ignorenulls=True).over(wc.rowsBetween(_UP, -1))).select(
-        "mmsi", "_chunk", "_b"
+    cols = ["mmsi", "ts_end", "id_end", "lat", "lon"]
+    events = a.select(F.lit("a").alias("event_type"), *cols).unionByName(b.select(F.lit("b").alias("event_type"), *cols))
+    return all_followed_by(events, {alert_type: ("a", "b")}, chunk_seconds, within)
+
+
+def all_followed_by(events: DataFrame, pairs: dict[str, tuple[str, str]], chunk_seconds: int = DEFAULT_CHUNK_SECONDS * 4,
+                    within: int | None = None) -> DataFrame:
+    """`followed_by` for every alert of `pairs` (kinds of its A and its B), with all events dealt out once."""
+    seconds = sorted({b for _, b in pairs.values()})
+    is_first = F.col("event_type").isin([a for a, _ in pairs.values()])
+    is_second = F.col("event_type").isin(seconds)
+    # A kind that is A of one alert and B of another takes part as both.
+    roles = F.array_compact(F.array(F.when(is_first, F.lit(1)), F.when(is_second, F.lit(0))))
+    rows = events.select(
+        "event_type", "mmsi", "ts_end", "id_end", "lat", "lon", chunk_of(F.col("ts_end"), chunk_seconds).alias("_chunk"), F.explode(roles).alias("_side")
     )
-    pending = pending.join(summary, ["mmsi", "_chunk"], "inner").where(F.col("_b").isNotNull())
-    out = resolved.unionByName(pending.select(*resolved.columns))
+    place = F.struct(F.col("ts_end").alias("ts"), F.col("id_end").alias("id"), "lat", "lon")
+    found = {k: F.when((F.col("_side") == 0) & (F.col("event_type") == k), place) for k in seconds}
+    w = Window.partitionBy("mmsi", "_chunk").orderBy(F.desc("ts_end"), F.desc("id_end"), F.desc("_side"))
+    local = rows.select("*", *[F.last(found[k], ignorenulls=True).over(w.rowsBetween(_UP, -1)).alias(f"_next_{k}") for k in seconds]).where("_side = 1")
+    # What later chunks hold first of each kind.
+    firsts = rows.groupBy("mmsi", "_chunk").agg(*[F.min_by(found[k], F.when(found[k].isNotNull(), F.struct("ts_end", "id_end"))).alias(k) for k in seconds])
+    later = Window.partitionBy("mmsi").orderBy(F.desc("_chunk")).rowsBetween(_UP, -1)
+    carried = firsts.select("mmsi", "_chunk", *[F.last(k, ignorenulls=True).over(later).alias(f"_later_{k}") for k in seconds])
+    alerts = F.array(*[
+        F.when(F.col("event_type") == a, F.struct(F.lit(name).alias("alert_type"), F.coalesce(f"_next_{b}", f"_later_{b}").alias("b"))) for name, (a, b) in pairs.items()
+    ])
+    out = local.join(carried, ["mmsi", "_chunk"], "left").withColumn("_alert", F.explode(alerts)).where("_alert.b is not null")
     if within is not None:
-        out = out.where(F.col("_b.ts") - F.col("ts_end") <= within)
+        out = out.where(F.col("_alert.b.ts") - F.col("ts_end") <= within)
     return out.select(
-        F.lit(alert_type).alias("alert_type"), "mmsi",
-        F.col("ts_end").alias("a_ts"), F.col("id_end").alias("a_id"),
-        F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"),
-        F.col("_b.ts").alias("b_ts"), F.col("_b.id").alias("b_id"),
-        F.col("_b.lat").alias("b_lat"), F.col("_b.lon").alias("b_lon"),
+        "_alert.alert_type", "mmsi",
+        F.col("ts_end").alias("a_ts"), F.col("id_end").alias("a_id"), F.col("lat").alias("a_lat"), F.col("lon").alias("a_lon"),
+        *[F.col(f"_alert.b.{c}").alias(f"b_{c}") for c in ("ts", "id", "lat", "lon")],
     ).select(*ALERT_COLUMNS)
 
 
