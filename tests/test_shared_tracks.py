@@ -36,6 +36,12 @@ def test_shared_tracks_are_dealt_out_once(spark):
     assert not shared.is_cached
 
 
+def test_only_runs_across_chunks_leave_them(spark):
+    """Stops within a time chunk are complete there: no step goes through all chunks of a track."""
+    plan = D.stopped(made_up_reports(spark))._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" not in plan
+
+
 def test_summaries_keep_no_tracks(spark, data_dir):
     """A profile of vessels is complete when it is returned: it reads one small table and leaves nothing cached."""
     profile = catalog.events_per_vessel(spark, f"{data_dir}/sf0.001")

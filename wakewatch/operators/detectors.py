@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 from wakewatch.functions.grid import grid_id
 from wakewatch.operators.tracks import (
     DEFAULT_CHUNK_SECONDS,
+    exclusive_matches,
     fold_by_key,
     group_bounds,
     map_sorted_groups,
@@ -132,9 +133,10 @@ def sharp_turn(pos: DataFrame, degrees: int = 15, circular: bool = False, skip_u
 
 
 def _run_events(pos: DataFrame, event_type: str, key: str, run: Column, close: Column, m0: Column,
-                measure: str, chunk_seconds: int, value: Column | None = None) -> DataFrame:
+                measure: str, chunk_seconds: int, value: Column | None = None, exclusive: bool = False) -> DataFrame:
+    """Events of a run pattern; `exclusive` says that no report can both belong to a run and close one."""
     rep = prepare_reports(pos)
-    m = run_matches(rep, key, run, close, m0, value=value, chunk_seconds=chunk_seconds)
+    m = (exclusive_matches if exclusive else run_matches)(rep, key, run, close, m0, value=value, chunk_seconds=chunk_seconds)
     if measure == "first":
         meas = F.col("s_m0")
     elif measure == "mean":
@@ -159,14 +161,14 @@ def _run_events(pos: DataFrame, event_type: str, key: str, run: Column, close: C
 def stopped(pos: DataFrame, below: float = 0.5, chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Stops: reports below `below` knots closed by one above it (exactly `below` breaks the run)."""
     s = F.col("speed")
-    return _run_events(pos, "stopped", "mmsi", s < below, s > below, s, "first", chunk_seconds)
+    return _run_events(pos, "stopped", "mmsi", s < below, s > below, s, "first", chunk_seconds, exclusive=True)
 
 
 def stopped_after_moving(pos: DataFrame, moving: float = 5.0, below: float = 0.5,
                          chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> DataFrame:
     """Abrupt stops: reports above `moving` knots followed directly by one below `below`."""
     s = F.col("speed")
-    return _run_events(pos, "stopped_after_moving", "mmsi", s > moving, s < below, s, "first", chunk_seconds)
+    return _run_events(pos, "stopped_after_moving", "mmsi", s > moving, s < below, s, "first", chunk_seconds, exclusive=below <= moving)
 
 
 def low_speed(pos: DataFrame, lo: float = 0.5, hi: float = 5.0,
@@ -174,7 +176,7 @@ def low_speed(pos: DataFrame, lo: float = 0.5, hi: float = 5.0,
     """Low-speed periods in [lo, hi), closed below `lo` or above `hi`; measure is the mean speed incl. close."""
     s = F.col("speed")
     return _run_events(pos, "low_speed", "mmsi", (s >= lo) & (s < hi), (s < lo) | (s > hi), s, "mean",
-                       chunk_seconds, value=s)
+                       chunk_seconds, value=s, exclusive=True)
 
 
 def under_way(pos: DataFrame, lo: float = 2.7, hi: float = 50.0,
@@ -182,7 +184,7 @@ def under_way(pos: DataFrame, lo: float = 2.7, hi: float = 50.0,
     """Passages under way: runs in [lo, hi) knots closed when the speed leaves that band."""
     s = F.col("speed")
     return _run_events(pos, "under_way", "mmsi", (s >= lo) & (s < hi), (s < lo) | (s > hi), s, "first",
-                       chunk_seconds)
+                       chunk_seconds, exclusive=True)
 
 
 def drift_angle() -> Column:

@@ -349,6 +349,54 @@ def run_matches(
     return out
 
 
+def exclusive_matches(
+    df: DataFrame, key: str, run: Column, close: Column, m0: Column, value: Column | None = None, chunk_seconds: int = DEFAULT_CHUNK_SECONDS
+) -> DataFrame:
+    """`run_matches` for patterns whose `close` never holds for a `run` report.
+
+    Then every closing report right after a run ends a match, whatever came before, and only runs that cross a chunk's
+    boundary leave their chunk.
+    """
+    w, real = local_window(key), ~F.col("_ghost")
+    upto = w.rowsBetween(_UP, 0)
+    prepared = df.select(
+        "*", m0.cast("double").alias("m0"), F.coalesce(value.cast("double") if value is not None else F.lit(0.0), F.lit(0.0)).alias("_v"),
+        F.coalesce(run, F.lit(False)).alias("_R"),
+    )
+    g = with_ghosts(prepared, key, chunk_seconds).select(
+        "*", F.sum(real.cast("long")).over(upto).alias("_rn"), F.sum(F.when(real, F.col("_v")).otherwise(0.0)).over(upto).alias("_P"),
+        F.lag(F.struct("mmsi", "ts", "_R")).over(w).alias("prev"), F.lead(F.lit(1)).over(w).isNull().alias("_is_last"),
+    ).withColumn("_pb", F.col("_P") - F.col("_v"))
+    after_run = F.coalesce(F.col("prev._R"), F.lit(False))
+    begins = real & F.col("_R") & ~after_run
+    g = g.select("*", F.last(F.when(begins, _start_struct()), ignorenulls=True).over(upto).alias("_start"), (after_run & F.coalesce(close, F.lit(False))).alias("_closes"))
+    known = F.col(key).isNotNull() & F.col("_chunk").isNotNull()  # a report without key or time belongs to no sequence
+    marked = g.where(known & real & (F.col("_closes") | F.col("_is_last") & F.col("_R"))).select(
+        *dict.fromkeys([key, "_chunk", *_START_FIELDS]), "_rn", "_P", "_closes", "_start"
+    )
+    marked = stored(marked, "marked_reports")
+
+    # A run that crosses boundaries: its first chunk has its start, and its later ones belong to it up to the closing report.
+    local = F.col("_start").isNotNull()
+    w = Window.partitionBy(key).orderBy("_chunk", "_rn")
+    crossing = marked.where(~F.col("_closes") | ~local).withColumn("_run", F.count(F.when(~F.col("_closes"), F.col("_start"))).over(w))
+    earlier = Window.partitionBy(key, "_run").orderBy("_chunk", "_rn").rowsBetween(_UP, -1)
+    crossing = crossing.select(
+        "*", F.first("_start").over(earlier).alias("_s"),
+        F.sum(F.when(local, F.col("_rn") - F.col("_start.rn") + 1).otherwise(F.col("_rn"))).over(earlier).alias("_n_before"),
+        F.sum(F.when(local, F.col("_P") - F.col("_start.pb")).otherwise(F.col("_P"))).over(earlier).alias("_v_before"),
+    ).where("_closes")
+
+    def result(rows: DataFrame, start: str, n: Column, total: Column) -> DataFrame:
+        return rows.select(
+            *[F.col(f"{start}.{c}").alias(f"s_{c}") for c in _START_FIELDS], *[c for c in _START_FIELDS if c != "m0"],
+            F.col("m0").alias("m_end"), n.cast("int").alias("n_points"), total.alias("v_sum"),
+        )
+
+    within = result(marked.where(F.col("_closes") & local), "_start", F.col("_rn") - F.col("_start.rn") + 1, F.col("_P") - F.col("_start.pb"))
+    return within.unionByName(result(crossing, "_s", F.col("_n_before") + F.col("_rn"), F.col("_v_before") + F.col("_P")))
+
+
 # ---------------------------------------------------------------------------------------------------------
 # Streaks: maximal runs of adjacent rows meeting a predicate.
 # ---------------------------------------------------------------------------------------------------------
