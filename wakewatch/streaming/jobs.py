@@ -114,7 +114,7 @@ def stream_vessel_events(pos_stream: DataFrame, sites: DataFrame, kinds: set[str
 
 def stream_encounters(pos_stream: DataFrame, allowance_s: int = DAY) -> DataFrame:
     """Continuous meetings and followings in each grid cell."""
-    return in_order(D.prepare_reports(with_event_time(pos_stream, allowance_s)), "grid_id", cell_encounters, ENCOUNTER_SCHEMA)
+    return in_order(D.prepare_reports(with_event_time(pos_stream, allowance_s)).drop("heading"), "grid_id", cell_encounters, ENCOUNTER_SCHEMA)
 
 
 def stream_alerts(pos_stream: DataFrame, ports: DataFrame, sites: DataFrame, within: int | None = None, allowance_s: int = DAY) -> DataFrame:
