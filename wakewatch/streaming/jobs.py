@@ -120,4 +120,4 @@ def stream_encounters(pos_stream: DataFrame, allowance_s: int = DAY) -> DataFram
 def stream_alerts(pos_stream: DataFrame, ports: DataFrame, sites: DataFrame, within: int | None = None, allowance_s: int = DAY) -> DataFrame:
     """Continuous composite alerts on the reports outside port cells."""
     open_sea = far_from_ports(with_event_time(pos_stream, allowance_s), port_cells(ports)).drop("grid_id")
-    return in_order(_flagged(open_sea, protected_area_cells(sites), "in_area"), "mmsi", vessel_alerts(within), ALERT_SCHEMA)
+    return in_order(_flagged(open_sea, protected_area_cells(sites), "in_area").drop("course"), "mmsi", vessel_alerts(within), ALERT_SCHEMA)
