@@ -34,3 +34,17 @@ def test_without_both_classes(spark):
     for rows in (clean, clean.limit(0)):
         model = toxicity.train(rows, tasks=2)
         assert all(0 < r[0] <= 0.5 for r in clean.select(toxicity.toxicity(F.col("text"), model)).collect())
+
+
+def test_fit_gets_no_table_of_counts(spark, monkeypatch):
+    frame, received = type(spark.range(0)), []
+    collect = frame.collect
+
+    def measured(self):
+        rows = collect(self)
+        received.append(sum(len(v) if isinstance(v, (bytes, bytearray)) else 8 for r in rows for v in r))
+        return rows
+
+    monkeypatch.setattr(frame, "collect", measured)
+    toxicity.train(labelled(spark, 300, 1), tasks=4)
+    assert 0 < sum(received) < 200_000
