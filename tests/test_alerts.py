@@ -26,3 +26,11 @@ def test_every_alert_in_one_pass(spark):
     events = spark.createDataFrame(rows, "event_type string, mmsi int, ts_end long, id_end long, lat double, lon double")
     for chunk_seconds in (700, 10**6):
         assert sorted(map(tuple, all_followed_by(events, pairs, chunk_seconds).collect())) == sorted(expected)
+
+
+def test_events_are_sorted_once(spark, tmp_path):
+    schema = "event_type string, mmsi int, ts_end long, id_end long, lat double, lon double"
+    spark.createDataFrame(made_up_events(), schema).write.parquet(f"{tmp_path}/events")
+    alerts = all_followed_by(spark.read.parquet(f"{tmp_path}/events"), ALERT_PAIRS)
+    assert alerts.count() > 0
+    assert not [f for f in alerts.inputFiles() if str(tmp_path) in f]  # pairs come from the few rows kept, not from all events again

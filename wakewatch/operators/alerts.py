@@ -3,7 +3,7 @@
 `followed_by` is a forward as-of join: each A pairs with the same vessel's first B whose closing report
 `(ts_end, id_end)` comes strictly after A's.  Several As can share one B; an A without a later B gives no
 row; a time limit is optional.  It runs per `(mmsi, time chunk of ts_end)` with a descending window that
-carries the nearest later B, and a one-row-per-chunk summary supplies the nearest B of later chunks, so a
+carries the nearest later B, and each chunk's earliest event supplies the nearest B of later chunks, so a
 vessel with very many events is still spread over many tasks.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wakewatch.operators.tracks import DEFAULT_CHUNK_SECONDS, chunk_of
 from wakewatch.schema import ALERT_COLUMNS
+from wakewatch.session import stored
 
 _UP = Window.unboundedPreceding
 
@@ -49,22 +50,23 @@ def followed_by(a: DataFrame, b: DataFrame, alert_type: str,
 def all_followed_by(events: DataFrame, pairs: dict[str, tuple[str, str]], chunk_seconds: int = DEFAULT_CHUNK_SECONDS * 4,
                     within: int | None = None) -> DataFrame:
     """`followed_by` for every alert of `pairs` (kinds of its A and its B), with all events dealt out once."""
-    seconds = sorted({b for _, b in pairs.values()})
-    is_first = F.col("event_type").isin([a for a, _ in pairs.values()])
+    firsts, seconds = {a for a, _ in pairs.values()}, sorted({b for _, b in pairs.values()})
+    events = events.select("event_type", "mmsi", "ts_end", "id_end", "lat", "lon", chunk_of(F.col("ts_end"), chunk_seconds).alias("_chunk"))
     is_second = F.col("event_type").isin(seconds)
-    # A kind that is A of one alert and B of another takes part as both.
-    roles = F.array_compact(F.array(F.when(is_first, F.lit(1)), F.when(is_second, F.lit(0))))
-    rows = events.select(
-        "event_type", "mmsi", "ts_end", "id_end", "lat", "lon", chunk_of(F.col("ts_end"), chunk_seconds).alias("_chunk"), F.explode(roles).alias("_side")
-    )
+    rows = events.where(is_second | F.col("event_type").isin(list(firsts))).withColumn("_side", F.when(is_second, 0).otherwise(1))
+    if both := firsts.intersection(seconds):  # a kind that is A of one alert and B of another takes part as both
+        rows = rows.union(events.where(F.col("event_type").isin(list(both))).withColumn("_side", F.lit(1)))
     place = F.struct(F.col("ts_end").alias("ts"), F.col("id_end").alias("id"), "lat", "lon")
     found = {k: F.when((F.col("_side") == 0) & (F.col("event_type") == k), place) for k in seconds}
     w = Window.partitionBy("mmsi", "_chunk").orderBy(F.desc("ts_end"), F.desc("id_end"), F.desc("_side"))
-    local = rows.select("*", *[F.last(found[k], ignorenulls=True).over(w.rowsBetween(_UP, -1)).alias(f"_next_{k}") for k in seconds]).where("_side = 1")
+    # A events and each chunk's earliest event are written to the shared folder, so all events are sorted only once.
+    nearest = [F.last(found[k], ignorenulls=True).over(w.rowsBetween(_UP, -1)).alias(f"_next_{k}") for k in seconds]
+    marked = stored(rows.select("*", *nearest, F.lead(F.lit(1)).over(w).isNull().alias("_earliest")).where("_side = 1 or _earliest"), "paired_events")
+    local = marked.where("_side = 1")
     # What later chunks hold first of each kind.
-    firsts = rows.groupBy("mmsi", "_chunk").agg(*[F.min_by(found[k], F.when(found[k].isNotNull(), F.struct("ts_end", "id_end"))).alias(k) for k in seconds])
+    opening = marked.where("_earliest").select("mmsi", "_chunk", *[F.coalesce(found[k], f"_next_{k}").alias(k) for k in seconds])
     later = Window.partitionBy("mmsi").orderBy(F.desc("_chunk")).rowsBetween(_UP, -1)
-    carried = firsts.select("mmsi", "_chunk", *[F.last(k, ignorenulls=True).over(later).alias(f"_later_{k}") for k in seconds])
+    carried = opening.select("mmsi", "_chunk", *[F.last(k, ignorenulls=True).over(later).alias(f"_later_{k}") for k in seconds])
     alerts = F.array(*[
         F.when(F.col("event_type") == a, F.struct(F.lit(name).alias("alert_type"), F.coalesce(f"_next_{b}", f"_later_{b}").alias("b"))) for name, (a, b) in pairs.items()
     ])
